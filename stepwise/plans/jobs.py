@@ -8,12 +8,28 @@ shared folder (see :func:`stepwise.session.table_path`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.operators import cleaning, funnels, profile
-from stepwise.session import prepare
+from stepwise.operators import (
+    activity,
+    cleaning,
+    cohorts,
+    engagement,
+    funnels,
+    paths,
+    profile,
+    resumption,
+    segments,
+    timing,
+)
+from stepwise.session import prepare, table_path
 from stepwise.sources.tables import read_from
 
+# The audience is computed as of this instant (UTC) unless a caller passes another.
+AUDIENCE_AS_OF = dt.datetime(2026, 3, 31, 0, 0, tzinfo=dt.timezone.utc)
+
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_from(prepare(spark), folder, "track_events")
@@ -40,13 +56,27 @@ def event_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.event_sequence(_events(spark, folder))
 
 
+def clean_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the numbered clean log and store it as the table the analyses read."""
+    path = table_path(spark, "clean_events")
+    cleaning.clean_events(_events(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _numbered(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_events(_events(spark, folder))
+
+
 def event_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.event_detail(cleaning.clean_events(_events(spark, folder)))
+    return cleaning.event_detail(_numbered(spark, folder))
 
 
 # Visitor facts.
 def visitor_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.visitor_profile(_events(spark, folder))
+    """Compute the per-visitor profile of the whole log and store it."""
+    path = table_path(spark, "visitor_profile")
+    profile.visitor_profile(_events(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stage_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +138,169 @@ def funnel_within_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_by_device(_log(spark, folder))
+
+
+# Timing.
+def time_to_start(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.time_to_start(_summary(spark, folder))
+
+
+def abandoned_events(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.abandoned_events(_numbered(spark, folder), _summary(spark, folder))
+
+
+def abandon_duration(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.abandon_duration(_summary(spark, folder))
+
+
+def abandon_duration_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.abandon_duration_mean(timing.abandon_duration(_summary(spark, folder), sort=False))
+
+
+def abandon_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.abandon_histogram(timing.abandon_duration(_summary(spark, folder), sort=False), 60)
+
+
+def completion_delay(spark: SparkSession, folder: str) -> DataFrame:
+    events = _events(spark, folder)
+    return timing.completion_delay(cleaning.clean_log(events), cleaning.clean_summary(events))
+
+
+def approx_time_to_start_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return timing.approx_time_to_start_quantiles(_summary(spark, folder))
+
+
+# Engagement.
+def answer_buckets_finishers(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.answer_buckets(_summary(spark, folder), finished=1, low=10, high=28, cap=55)
+
+
+def answer_buckets_nonfinishers(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.answer_buckets(_summary(spark, folder), finished=0, low=10, high=28, cap=55)
+
+
+def answer_depth_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.answer_depth_detail(_summary(spark, folder), cap=55)
+
+
+def answer_depth_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.answer_depth_mean(engagement.answer_depth_population(_summary(spark, folder), 1, 55))
+
+
+def bounce_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.bounce_visitors(_summary(spark, folder))
+
+
+def bounce_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.bounce_histogram(engagement.bounce_visitors(_summary(spark, folder)))
+
+
+def milestone_completion(spark: SparkSession, folder: str) -> DataFrame:
+    events = _events(spark, folder)
+    return engagement.milestone_completion(
+        cleaning.clean_log(events), cleaning.clean_summary(events), milestones=(1, 14, 28, 42, 56)
+    )
+
+
+def section_completion(spark: SparkSession, folder: str) -> DataFrame:
+    events = _events(spark, folder)
+    questions = read_from(spark, folder, "questions")
+    return engagement.section_completion(cleaning.clean_log(events), cleaning.clean_summary(events), questions)
+
+
+def interaction_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.interaction_rates(_log(spark, folder))
+
+
+def question_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.question_dropoff(_summary(spark, folder), read_from(spark, folder, "questions"))
+
+
+def question_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.question_timing(_log(spark, folder), read_from(spark, folder, "questions"))
+
+
+# Devices.
+def device_class(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.device_class(_log(spark, folder))
+
+
+def segment_members(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_members(_log(spark, folder), "pc")
+
+
+def device_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.device_accounts(_log(spark, folder))
+
+
+def device_accounts_single(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.device_accounts_single(_log(spark, folder), "smart_phone")
+
+
+def approx_device_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.approx_device_accounts(_log(spark, folder))
+
+
+def cross_device_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cross_device_accounts(_log(spark, folder))
+
+
+# Cohorts and activity.
+def action_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.action_cohorts(_summary(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    events = _events(spark, folder)
+    return cohorts.cohort_retention(cleaning.clean_log(events), cohorts.action_cohorts(cleaning.clean_summary(events)))
+
+
+def daily_step_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.daily_step_activity(_events(spark, folder))
+
+
+def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.approx_daily_visitors(_events(spark, folder))
+
+
+# Resumption.
+def resumed_finished(spark: SparkSession, folder: str) -> DataFrame:
+    return resumption.resumed_finished(profile.attempt_status(_summary(spark, folder)))
+
+
+def resumed_unfinished(spark: SparkSession, folder: str) -> DataFrame:
+    return resumption.resumed_unfinished(profile.attempt_status(_summary(spark, folder)))
+
+
+def resumption_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return resumption.resumption_rate(profile.attempt_status(_summary(spark, folder)))
+
+
+def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
+    reminders = read_from(spark, folder, "reminders")
+    return resumption.reminder_effect(reminders, _log(spark, folder), horizon_hours=48)
+
+
+def reengagement_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute who to remind now and store the audience for the messaging team."""
+    path = table_path(spark, "reengagement_audience")
+    audience = resumption.reengagement_audience(_log(spark, folder), AUDIENCE_AS_OF, idle_hours=24)
+    audience.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# Paths.
+def user_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.user_journeys(_events(spark, folder))
+
+
+def top_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.top_journeys(_log(spark, folder), 20)
+
+
+def step_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.step_transitions(_numbered(spark, folder))
+
+
+def finish_probability_by_step(spark: SparkSession, folder: str) -> DataFrame:
+    return paths.finish_probability_by_step(_numbered(spark, folder))
