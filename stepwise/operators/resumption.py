@@ -11,6 +11,7 @@ from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import order_key, ratio
 from stepwise.operators.profile import with_visitor_tables
+from stepwise.sources.ingest import load_reminders
 
 
 def _lifecycle_totals(status: DataFrame) -> DataFrame:
@@ -49,11 +50,6 @@ def resumption_rate(status: DataFrame) -> DataFrame:
     )
 
 
-def clean_reminders(reminders: DataFrame) -> DataFrame:
-    """One row per reminder id (repeats are identical), channel trimmed and lower-cased."""
-    return reminders.dropDuplicates(["reminder_id"]).withColumn("channel", F.lower(F.trim("channel")))
-
-
 def reminder_effect(
     reminders: DataFrame, log: DataFrame, horizon_hours: int = 48, roles: Roles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -62,7 +58,7 @@ def reminder_effect(
     Resume events sit on the left of the range join, so a busy account's events can
     be split by adaptive skew handling; only matching reminder ids survive it.
     """
-    rem = clean_reminders(reminders).select("reminder_id", C.ACCOUNT, "variant", "channel", "sent_at")
+    rem = load_reminders(reminders).select("reminder_id", C.ACCOUNT, "variant", "channel", "sent_at")
     resumes = log.filter(
         (F.col(C.STEP) == roles.resume) & F.col(C.ACCOUNT).isNotNull() & F.col(C.TS).isNotNull()
     ).select(F.col(C.ACCOUNT).alias("_acct"), C.TS)

@@ -21,11 +21,13 @@ from stepwise.operators import (
     paths,
     profile,
     resumption,
+    schedules,
     segments,
     timing,
 )
 from stepwise.session import prepare, table_path
-from stepwise.sources.tables import read_from
+from stepwise.sources import ingest
+from stepwise.sources.tables import SCHEMAS, read_from
 
 # The audience is computed as of this instant (UTC) unless a caller passes another.
 AUDIENCE_AS_OF = dt.datetime(2026, 3, 31, 0, 0, tzinfo=dt.timezone.utc)
@@ -58,7 +60,7 @@ def event_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """Build the numbered clean log and store it as the table the analyses read."""
-    path = table_path(spark, "clean_events")
+    path = table_path(spark, "clean_events", folder)
     cleaning.clean_events(_events(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -74,7 +76,7 @@ def event_detail(spark: SparkSession, folder: str) -> DataFrame:
 # Visitor facts.
 def visitor_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the per-visitor profile of the whole log and store it."""
-    path = table_path(spark, "visitor_profile")
+    path = table_path(spark, "visitor_profile", folder)
     profile.visitor_profile(_events(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -283,7 +285,7 @@ def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def reengagement_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Compute who to remind now and store the audience for the messaging team."""
-    path = table_path(spark, "reengagement_audience")
+    path = table_path(spark, "reengagement_audience", folder)
     audience = resumption.reengagement_audience(_log(spark, folder), AUDIENCE_AS_OF, idle_hours=24)
     audience.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -304,3 +306,40 @@ def step_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def finish_probability_by_step(spark: SparkSession, folder: str) -> DataFrame:
     return paths.finish_probability_by_step(_numbered(spark, folder))
+
+
+# Loading and merging.
+def ingest_track_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw tracking file into the partitioned event table (and quarantine)."""
+    raw = _events(spark, folder)
+    return ingest.ingest_track_events(
+        spark, raw, table_path(spark, "track_events_ingested", folder), table_path(spark, "track_events_quarantine", folder)
+    )
+
+
+def quarantine_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return every raw row that fails validation, with its reason."""
+    path = table_path(spark, "quarantine_invalid_events", folder)
+    ingest.quarantine_rows(_events(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(ingest.QUARANTINE_SCHEMA).parquet(path)
+
+
+def load_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the reminder log as one clean row per message."""
+    path = table_path(spark, "reminders", folder)
+    ingest.load_reminders(read_from(spark, folder, "reminders")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(SCHEMAS["reminders"]).parquet(path)
+
+
+def upsert_test_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the booking change log into the stored booking state; return live bookings."""
+    path = table_path(spark, "test_schedules_state", folder)
+    changes = read_from(spark, folder, "test_schedules")
+    state = schedules.merge_bookings(None, changes)
+    state.write.mode("overwrite").parquet(path)
+    return schedules.current_bookings(spark.read.schema(SCHEMAS["test_schedules"]).parquet(path))
+
+
+def schedule_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    bookings = schedules.current_bookings(schedules.merge_bookings(None, read_from(spark, folder, "test_schedules")))
+    return schedules.schedule_attendance(bookings, _events(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -45,6 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Where a job stores the table ``name`` inside the shared folder."""
-    return os.path.join(shared_dir(spark), "tables", name)
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Where a job stores the table ``name`` inside the shared folder.
+
+    With ``source`` (the input folder a job reads), tables derived from different
+    inputs live apart, so loading one extract never merges into another's tables.
+    """
+    parts = [shared_dir(spark), "tables"]
+    if source is not None:
+        parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16])
+    return os.path.join(*parts, name)
