@@ -20,12 +20,17 @@ from stepwise.operators import (
     funnels,
     paths,
     profile,
+    profile_upsert,
     resumption,
     schedules,
     segments,
     timing,
 )
 from stepwise.session import prepare, table_path
+from stepwise.streaming import alerts as stream_alerts
+from stepwise.streaming import hourly as stream_hourly
+from stepwise.streaming import ingest as stream_ingest
+from stepwise.streaming import profile as stream_profile
 from stepwise.sources import ingest
 from stepwise.sources.tables import SCHEMAS, read_from
 
@@ -343,3 +348,47 @@ def upsert_test_schedules(spark: SparkSession, folder: str) -> DataFrame:
 def schedule_attendance(spark: SparkSession, folder: str) -> DataFrame:
     bookings = schedules.current_bookings(schedules.merge_bookings(None, read_from(spark, folder, "test_schedules")))
     return schedules.schedule_attendance(bookings, _events(spark, folder))
+
+
+# Incremental and streaming maintenance.
+def visitor_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the log day by day of arrival into the stored profile; replays change nothing."""
+    root = table_path(spark, "visitor_profile_upsert", folder)
+    return profile_upsert.upsert_by_arrival_day(spark, _events(spark, folder), root)
+
+
+def stream_ingest_track_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the tracking log as a stream into the event and quarantine tables."""
+    prepare(spark)
+    root = table_path(spark, "stream_ingest", folder)
+    return stream_ingest.stream_ingest(spark, folder, f"{root}/events", f"{root}/quarantine", f"{root}/checkpoint")
+
+
+def stream_visitor_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the visitor profile from the event stream; return it after all input."""
+    prepare(spark)
+    root = table_path(spark, "stream_visitor_profile", folder)
+    stream_profile.run_profile_stream(spark, folder, root)
+    return stream_profile.current_profile(spark, root)
+
+
+def stream_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the funnel totals current from the event stream; return the latest totals."""
+    prepare(spark)
+    root = table_path(spark, "stream_funnel_totals", folder)
+    stream_profile.run_profile_stream(spark, folder, root, publish_totals=True)
+    return stream_profile.published_totals(spark, root)
+
+
+def stream_hourly_step_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts per event name from the stream, closing each hour two hours after it ends."""
+    prepare(spark)
+    root = table_path(spark, "stream_hourly_step_counts", folder)
+    return stream_hourly.run_hourly_counts(spark, folder, root)
+
+
+def stream_reengagement_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert once an unfinished test taker has been idle for a day (event time)."""
+    prepare(spark)
+    root = table_path(spark, "stream_reengagement_alerts", folder)
+    return stream_alerts.run_alerts(spark, folder, root)
