@@ -47,6 +47,10 @@ _STATE_SCHEMA = T.StructType(
 
 
 def _tracker(roles: Roles, idle_us: int):
+    # The closure runs in Python workers: capture plain values, not package objects.
+    start, resume, answer, finish = roles.start, roles.resume, roles.answer, roles.finish
+    step, account = C.STEP, C.ACCOUNT
+
     def alert(key: tuple, values: tuple) -> pd.DataFrame:
         starts, _, answers, _, last_us, user, _ = values
         stage = "start" if not starts else ("answer" if not answers else "finish")
@@ -72,15 +76,15 @@ def _tracker(roles: Roles, idle_us: int):
             state.get if state.exists else (0, 0, 0, 0, None, None, None)
         )
         for pdf in batches:
-            ev = pdf[C.STEP]
-            starts += int((ev == roles.start).sum())
-            resumes += int((ev == roles.resume).sum())
-            answers += int((ev == roles.answer).sum())
-            finishes += int((ev == roles.finish).sum())
-            named = pdf[pdf[C.ACCOUNT].notna()]
+            ev = pdf[step]
+            starts += int((ev == start).sum())
+            resumes += int((ev == resume).sum())
+            answers += int((ev == answer).sum())
+            finishes += int((ev == finish).sum())
+            named = pdf[pdf[account].notna()]
             latest = int(pdf["_ts_us"].max())
             if len(named) and (last_us is None or int(named["_ts_us"].max()) >= last_us):
-                user = int(named.loc[named["_ts_us"].idxmax(), C.ACCOUNT])
+                user = int(named.loc[named["_ts_us"].idxmax(), account])
             last_us = latest if last_us is None else max(last_us, latest)
         state.update((starts, resumes, answers, finishes, last_us, user, alerted))
         if (starts or resumes) and not finishes:
