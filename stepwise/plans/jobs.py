@@ -21,11 +21,13 @@ from stepwise.operators import (
     paths,
     profile,
     profile_upsert,
+    propensity,
     resumption,
     schedules,
     segments,
     timing,
 )
+from stepwise.plans import report
 from stepwise.session import prepare, table_path
 from stepwise.streaming import alerts as stream_alerts
 from stepwise.streaming import hourly as stream_hourly
@@ -392,3 +394,19 @@ def stream_reengagement_alerts(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     root = table_path(spark, "stream_reengagement_alerts", folder)
     return stream_alerts.run_alerts(spark, folder, root)
+
+
+# Scoring.
+PROPENSITY_SPLIT = dt.datetime(2026, 3, 21, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def finish_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on starters before the split day, score those entering from it on."""
+    events = _events(spark, folder)
+    return propensity.finish_propensity(cleaning.clean_log(events), cleaning.clean_summary(events), PROPENSITY_SPLIT)
+
+
+def behaviour_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly run: store the clean log and every funnel, timing, depth, bounce and device result."""
+    out = table_path(spark, "behaviour_report", folder)
+    return report.behaviour_report(spark, _events(spark, folder), read_from(spark, folder, "questions"), out)
