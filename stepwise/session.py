@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Version of the folder layout of stored tables; a new layout never reads an old one.
+TABLE_LAYOUT = "layout-2"
 _private_dirs: dict[str, str] = {}
 
 
@@ -52,7 +54,7 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     With ``source`` (the input folder a job reads), tables derived from different
     inputs live apart, so loading one extract never merges into another's tables.
     """
-    parts = [shared_dir(spark), "tables"]
+    parts = [shared_dir(spark), "tables", TABLE_LAYOUT]
     if source is not None:
         parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16])
     return os.path.join(*parts, name)
