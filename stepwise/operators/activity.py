@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.functions.columns import utc_date
-from stepwise.operators.events import first_copies, first_copies_sql
+from stepwise.operators.events import first_copies, first_copies_sql, narrowed
 
 
 def _timed(raw: DataFrame) -> DataFrame:
-    return first_copies(raw).filter(F.col(C.TS).isNotNull())
+    return first_copies(narrowed(raw, [C.VISITOR, C.STEP, C.TS])).filter(F.col(C.TS).isNotNull())
 
 
 def daily_step_activity(raw: DataFrame) -> DataFrame:

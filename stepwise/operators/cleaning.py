@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import order_key, sort_columns
-from stepwise.operators.events import first_copies, first_copies_sql, with_visitor
+from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed, with_visitor
 from stepwise.operators.sequence import number_rows
 
 LOG_COLUMNS = [
@@ -73,18 +73,23 @@ def visitor_summary(events: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
             F.min(F.when(is_role, ts)).alias(f"{role}_first"),
             F.max(F.when(is_role, ts)).alias(f"{role}_last"),
         ]
-    ref = F.col("context_page_initial_referring_domain")
-    agent = F.col("context_user_agent")
-    reason = F.col("candidate_reason_to_join")
-    answer = ev == F.lit(roles.answer)
     aggs += [
         F.count(ev).alias("named_events"),
         F.count(F.when((ev == F.lit(roles.land)) & ts.isNotNull(), F.lit(1))).alias("timed_landings"),
-        _first_where(ref, ref.isNotNull()).alias("first_referrer"),
-        _first_where(agent, agent.isNotNull()).alias("first_agent"),
-        _first_where(reason, (ev == F.lit(roles.start)) & reason.isNotNull()).alias("first_reason"),
-        _last_where(F.col("question_sequence"), answer).alias("last_question"),
     ]
+    # Labels are summarised only when the input carries their columns.
+    present = set(events.columns)
+    if "context_page_initial_referring_domain" in present:
+        ref = F.col("context_page_initial_referring_domain")
+        aggs.append(_first_where(ref, ref.isNotNull()).alias("first_referrer"))
+    if "context_user_agent" in present:
+        agent = F.col("context_user_agent")
+        aggs.append(_first_where(agent, agent.isNotNull()).alias("first_agent"))
+    if "candidate_reason_to_join" in present:
+        reason = F.col("candidate_reason_to_join")
+        aggs.append(_first_where(reason, (ev == F.lit(roles.start)) & reason.isNotNull()).alias("first_reason"))
+    if "question_sequence" in present:
+        aggs.append(_last_where(F.col("question_sequence"), ev == F.lit(roles.answer)).alias("last_question"))
     return (
         with_visitor(events)
         .groupBy(C.VISITOR)
@@ -102,27 +107,45 @@ def is_new_visitor(roles: Roles = DEFAULT_ROLES) -> Column:
     return entered & ~carried_over
 
 
-def clean_summary(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Visitor summaries of the visitors kept by cleaning."""
-    return visitor_summary(first_copies(raw), roles).filter(is_new_visitor(roles))
+# Columns behind the per-visitor labels (first referrer, agent, reason; last question).
+LABEL_COLUMNS = [
+    "candidate_reason_to_join",
+    "question_sequence",
+    "context_page_initial_referring_domain",
+    "context_user_agent",
+]
+
+
+def clean_summary(raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] | None = None) -> DataFrame:
+    """Visitor summaries of the visitors kept by cleaning.
+
+    ``columns`` are the raw columns summarised (``CORE_COLUMNS`` plus
+    ``LABEL_COLUMNS`` by default); pass ``CORE_COLUMNS`` alone when the per-visitor
+    labels are not needed, so the scan skips the wide text columns.
+    """
+    columns = columns if columns is not None else CORE_COLUMNS + LABEL_COLUMNS
+    return visitor_summary(first_copies(narrowed(raw, columns)), roles).filter(is_new_visitor(roles))
 
 
 def entry_cohort(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Visitors whose very first event is a landing-page view or a test start."""
-    summary = visitor_summary(first_copies(raw), roles)
+    summary = visitor_summary(first_copies(narrowed(raw, CORE_COLUMNS)), roles)
     return summary.filter(F.col("first_event").isin(*roles.entry)).select(C.VISITOR)
 
 
 def carryover_visitors(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Visitors with a finish but no start anywhere in the input, whatever the order."""
-    summary = visitor_summary(first_copies(raw), roles)
+    summary = visitor_summary(first_copies(narrowed(raw, CORE_COLUMNS)), roles)
     return summary.filter((F.col("finish_count") > 0) & (F.col("start_count") == 0)).select(C.VISITOR)
 
 
-def clean_log(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Every event of the kept visitors, one row per event id, without numbering."""
-    events = with_visitor(first_copies(raw))
-    kept = clean_summary(raw, roles).select(C.VISITOR)
+def clean_log(raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] | None = None) -> DataFrame:
+    """Every event of the kept visitors, one row per event id, without numbering.
+
+    ``columns`` limits the raw columns read (all by default).
+    """
+    events = with_visitor(first_copies(narrowed(raw, columns) if columns else raw))
+    kept = clean_summary(raw, roles, CORE_COLUMNS).select(C.VISITOR)
     return events.join(kept, C.VISITOR, "left_semi")
 
 
@@ -134,7 +157,7 @@ def clean_events(raw: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int |
 
 def event_sequence(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every event (one per event id) numbered within its visitor; NULL visitors form one group."""
-    events = first_copies(raw).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
+    events = first_copies(narrowed(raw, CORE_COLUMNS)).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
     return number_rows(events, C.VISITOR, sort_columns(), "event_order", partitions)
 
 

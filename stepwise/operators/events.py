@@ -9,7 +9,9 @@ from stepwise import config as C
 
 
 # Tie-break among copies that arrived at the same instant but differ in content:
-# every other column of the log, ascending with NULLs first, in this order.
+# every other column of the log in table order, ascending with NULLs first.  A query
+# only has to read the prefix up to the last column it uses (see ``narrowed``); the
+# wide text columns come last.
 COPY_TIEBREAK = [
     "anonymous_id",
     "user_id",
@@ -29,6 +31,22 @@ COPY_TIEBREAK = [
     "context_page_url",
 ]
 
+# The columns every visitor-level analysis reads.
+CORE_COLUMNS = [C.VISITOR, C.ACCOUNT, C.STEP, C.TS]
+
+
+def narrowed(raw: DataFrame, needed: list[str]) -> DataFrame:
+    """The columns a query needs, plus the tie-break prefix that decides its copies.
+
+    Among copies that tie on arrival, the full tie-break and its prefix up to the
+    last needed column pick copies that agree on every needed column, so results are
+    the same while the scan skips the remaining (often wide) columns.
+    """
+    last = max((COPY_TIEBREAK.index(c) for c in needed if c in COPY_TIEBREAK), default=-1)
+    extra = [c for c in needed if c not in COPY_TIEBREAK]
+    cols = [C.EVENT_ID, C.RECEIVED, *COPY_TIEBREAK[: last + 1], *extra]
+    return raw.select(*dict.fromkeys(cols))
+
 
 def first_copies(raw: DataFrame, key: str = C.EVENT_ID, arrival: str = C.RECEIVED) -> DataFrame:
     """One row per ``key``: the copy that arrived first.

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio
-from stepwise.operators.events import first_copies, first_copies_sql
+from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed
 from stepwise.operators.profile import with_visitor_tables
 
 ARROW = " → "
@@ -62,7 +62,7 @@ def user_journeys(raw: DataFrame) -> DataFrame:
     skipped and a journey of only NULL names is NULL.  ``event_count`` counts events
     with a visitor (0 for the NULL group).  Sorted by ``event_count``, largest first.
     """
-    events = first_copies(raw).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
+    events = first_copies(narrowed(raw, CORE_COLUMNS)).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
     pieces = _names_in_order(events).withColumn("names", F.filter("names", lambda x: x.isNotNull()))
     per_visitor = pieces.groupBy(C.VISITOR).agg(
         _join_pieces(pieces, "names").alias("names"), F.sum("n").alias("event_count")

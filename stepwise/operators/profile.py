@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import flag
-from stepwise.operators.events import first_copies_sql
 from stepwise.operators.cleaning import CLEAN_LOG_CTES, visitor_summary, with_clean_log
-from stepwise.operators.events import first_copies
+from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed
 
 PROFILE_COLUMNS = ["anonymous_id", "first_event", "first_time", "event_count"] + [
     f"{role}_{part}"
@@ -24,7 +23,7 @@ _STAGE_FLAGS = ["started", "attempted_questions", "finished", "viewed_overview",
 
 def visitor_profile(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """The stored per-visitor summary: first event, and count/first/last time per role."""
-    return visitor_summary(first_copies(raw), roles).select(*PROFILE_COLUMNS)
+    return visitor_summary(first_copies(narrowed(raw, CORE_COLUMNS)), roles).select(*PROFILE_COLUMNS)
 
 
 def stage_flags(summary: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

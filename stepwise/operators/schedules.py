@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio
-from stepwise.operators.events import first_copies, first_copies_sql
+from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed
 
 SCHEDULE_COLUMNS = [
     "schedule_id",
@@ -57,7 +57,7 @@ def schedule_attendance(bookings: DataFrame, raw: DataFrame, roles: Roles = DEFA
     live = bookings.filter(F.col("status") != "cancelled").select(
         "schedule_id", C.ACCOUNT, "scheduled_for", "phone_reminder"
     )
-    events = first_copies(raw).filter(
+    events = first_copies(narrowed(raw, CORE_COLUMNS)).filter(
         F.col(C.STEP).isin(roles.start, roles.resume) & F.col(C.ACCOUNT).isNotNull() & F.col(C.TS).isNotNull()
     ).select(F.col(C.ACCOUNT).alias("_acct"), C.TS)
     before = F.make_dt_interval(hours=F.lit(1))

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stepwise.operators.events import CORE_COLUMNS
 from stepwise.operators import (
     activity,
     cleaning,
@@ -44,12 +45,15 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_from(prepare(spark), folder, "track_events")
 
 
-def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_summary(_events(spark, folder))
+def _summary(spark: SparkSession, folder: str, labels: bool = False) -> DataFrame:
+    """Clean visitor summaries; ``labels`` adds first referrer, agent, reason and last question."""
+    columns = CORE_COLUMNS + (cleaning.LABEL_COLUMNS if labels else [])
+    return cleaning.clean_summary(_events(spark, folder), columns=columns)
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_log(_events(spark, folder))
+def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The clean log restricted to ``columns`` (besides the visitor columns) so scans are pruned."""
+    return cleaning.clean_log(_events(spark, folder), columns=CORE_COLUMNS + list(columns))
 
 
 # Cleaning.
@@ -122,15 +126,15 @@ def dropoff_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_referrer(_summary(spark, folder))
+    return funnels.funnel_by_referrer(_summary(spark, folder, labels=True))
 
 
 def funnel_by_user_agent(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_user_agent(_summary(spark, folder))
+    return funnels.funnel_by_user_agent(_summary(spark, folder, labels=True))
 
 
 def funnel_by_join_reason(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_join_reason(_summary(spark, folder))
+    return funnels.funnel_by_join_reason(_summary(spark, folder, labels=True))
 
 
 def account_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,15 +142,15 @@ def account_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_excluding_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_excluding_segment(_log(spark, folder))
+    return funnels.funnel_excluding_segment(_log(spark, folder, "context_screen_width"))
 
 
 def funnel_within_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_within_segment(_log(spark, folder))
+    return funnels.funnel_within_segment(_log(spark, folder, "context_screen_width"))
 
 
 def funnel_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_device(_log(spark, folder))
+    return funnels.funnel_by_device(_log(spark, folder, "context_screen_width"))
 
 
 # Timing.
@@ -171,8 +175,7 @@ def abandon_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_delay(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder)
-    return timing.completion_delay(cleaning.clean_log(events), cleaning.clean_summary(events))
+    return timing.completion_delay(_log(spark, folder), _summary(spark, folder))
 
 
 def approx_time_to_start_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,53 +208,50 @@ def bounce_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def milestone_completion(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder)
-    return engagement.milestone_completion(
-        cleaning.clean_log(events), cleaning.clean_summary(events), milestones=(1, 14, 28, 42, 56)
-    )
+    log = _log(spark, folder, "question_sequence")
+    return engagement.milestone_completion(log, _summary(spark, folder), milestones=(1, 14, 28, 42, 56))
 
 
 def section_completion(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder)
     questions = read_from(spark, folder, "questions")
-    return engagement.section_completion(cleaning.clean_log(events), cleaning.clean_summary(events), questions)
+    return engagement.section_completion(_log(spark, folder, "question_sequence"), _summary(spark, folder), questions)
 
 
 def interaction_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement.interaction_rates(_log(spark, folder))
+    return engagement.interaction_rates(_log(spark, folder, "question_type"))
 
 
 def question_dropoff(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement.question_dropoff(_summary(spark, folder), read_from(spark, folder, "questions"))
+    return engagement.question_dropoff(_summary(spark, folder, labels=True), read_from(spark, folder, "questions"))
 
 
 def question_timing(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement.question_timing(_log(spark, folder), read_from(spark, folder, "questions"))
+    return engagement.question_timing(_log(spark, folder, "question_sequence", "time_taken", "is_retrying"), read_from(spark, folder, "questions"))
 
 
 # Devices.
 def device_class(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.device_class(_log(spark, folder))
+    return segments.device_class(_log(spark, folder, "context_screen_width"))
 
 
 def segment_members(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.segment_members(_log(spark, folder), "pc")
+    return segments.segment_members(_log(spark, folder, "context_screen_width"), "pc")
 
 
 def device_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.device_accounts(_log(spark, folder))
+    return segments.device_accounts(_log(spark, folder, "context_screen_width"))
 
 
 def device_accounts_single(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.device_accounts_single(_log(spark, folder), "smart_phone")
+    return segments.device_accounts_single(_log(spark, folder, "context_screen_width"), "smart_phone")
 
 
 def approx_device_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.approx_device_accounts(_log(spark, folder))
+    return segments.approx_device_accounts(_log(spark, folder, "context_screen_width"))
 
 
 def cross_device_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.cross_device_accounts(_log(spark, folder))
+    return segments.cross_device_accounts(_log(spark, folder, "context_screen_width"))
 
 
 # Cohorts and activity.
@@ -260,8 +260,7 @@ def action_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder)
-    return cohorts.cohort_retention(cleaning.clean_log(events), cohorts.action_cohorts(cleaning.clean_summary(events)))
+    return cohorts.cohort_retention(_log(spark, folder), cohorts.action_cohorts(_summary(spark, folder)))
 
 
 def daily_step_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,8 +401,8 @@ PROPENSITY_SPLIT = dt.datetime(2026, 3, 21, 0, 0, tzinfo=dt.timezone.utc)
 
 def finish_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Train on starters before the split day, score those entering from it on."""
-    events = _events(spark, folder)
-    return propensity.finish_propensity(cleaning.clean_log(events), cleaning.clean_summary(events), PROPENSITY_SPLIT)
+    log = _log(spark, folder, "question_sequence", "time_taken", "is_retrying", "action", "context_screen_width")
+    return propensity.finish_propensity(log, _summary(spark, folder), PROPENSITY_SPLIT)
 
 
 def behaviour_report(spark: SparkSession, folder: str) -> DataFrame:
