@@ -117,6 +117,22 @@ def normalise_reason(reason: str | Column) -> Column:
     return F.when(r.startswith("other:"), F.lit("other")).otherwise(r)
 
 
+def locale_parts(locale: str | Column) -> tuple[Column, Column]:
+    """Language and region of a browser locale such as ``en-IN``, ``en_in`` or ``EN``.
+
+    The language is the lower-cased leading letters, the region the upper-cased
+    letters after the first ``-`` or ``_``; a missing part is ``unknown``.
+    """
+    loc = F.trim(col(locale))
+    lang = F.lower(F.regexp_extract(loc, r"^([A-Za-z]+)", 1))
+    region = F.upper(F.regexp_extract(loc, r"^[A-Za-z]+[-_]([A-Za-z]+)", 1))
+    unknown = F.lit("unknown")
+    return (
+        F.when(lang.isNull() | (lang == ""), unknown).otherwise(lang),
+        F.when(region.isNull() | (region == ""), unknown).otherwise(region),
+    )
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as DOUBLE, NULL when den is 0 or NULL."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))

@@ -85,6 +85,9 @@ def visitor_summary(events: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
     if "context_user_agent" in present:
         agent = F.col("context_user_agent")
         aggs.append(_first_where(agent, agent.isNotNull()).alias("first_agent"))
+    if "context_locale" in present:
+        loc = F.col("context_locale")
+        aggs.append(_first_where(loc, loc.isNotNull()).alias("first_locale"))
     if "candidate_reason_to_join" in present:
         reason = F.col("candidate_reason_to_join")
         aggs.append(_first_where(reason, (ev == F.lit(roles.start)) & reason.isNotNull()).alias("first_reason"))
@@ -107,12 +110,13 @@ def is_new_visitor(roles: Roles = DEFAULT_ROLES) -> Column:
     return entered & ~carried_over
 
 
-# Columns behind the per-visitor labels (first referrer, agent, reason; last question).
+# Columns behind the per-visitor labels (first referrer, agent, locale, reason; last question).
 LABEL_COLUMNS = [
     "candidate_reason_to_join",
     "question_sequence",
     "context_page_initial_referring_domain",
     "context_user_agent",
+    "context_locale",
 ]
 
 

@@ -179,6 +179,100 @@ def question_timing(log: DataFrame, questions: DataFrame, roles: Roles = DEFAULT
     )
 
 
+def question_abandon_rate(log: DataFrame, summary: DataFrame, questions: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Per catalogued question: who answered it, and who stopped there.
+
+    ``answered`` counts clean visitors with an answer to the question; ``stopped``
+    counts visitors who never finished and whose last answer in history order was
+    to it.  ``abandon_rate`` is stopped / answered, so questions that lose people
+    stand out whatever their position.  Both counts are grouped by question after
+    a map-side partial count, so a question every visitor answers is no hot key.
+    """
+    q = F.col("question_sequence")
+    answered = (
+        log.filter((F.col(C.STEP) == roles.answer) & q.isNotNull())
+        .select(C.VISITOR, q)
+        .distinct()
+        .groupBy(q)
+        .agg(F.count(F.lit(1)).alias("answered"))
+    )
+    stopped = (
+        summary.filter((F.col("finish_count") == 0) & F.col("last_question").isNotNull())
+        .groupBy(F.col("last_question").alias("question_sequence"))
+        .agg(F.count(F.lit(1)).alias("stopped"))
+    )
+    return (
+        questions.select("question_sequence", "section")
+        .join(answered, "question_sequence", "left")
+        .join(stopped, "question_sequence", "left")
+        .select(
+            q.cast("int"),
+            F.col("section").cast("int"),
+            F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
+            F.coalesce("stopped", F.lit(0)).cast("long").alias("stopped"),
+        )
+        .withColumn("abandon_rate", ratio("stopped", "answered"))
+    )
+
+
+def section_breaks(questions: DataFrame) -> DataFrame:
+    """Each section with a following one: its last question and the next section's first."""
+    bounds = questions.groupBy("section").agg(
+        F.max("question_sequence").alias("last_question"), F.min("question_sequence").alias("first_question")
+    )
+    following = Window.orderBy("section")
+    # One row per section of the catalogue, so the ordering window is tiny.
+    return (
+        bounds.withColumn("next_question", F.lead("first_question").over(following))
+        .filter(F.col("next_question").isNotNull())
+        .select("section", "last_question", "next_question")
+    )
+
+
+def section_break_dropoff(log: DataFrame, summary: DataFrame, questions: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """At each section break: starters who answered the section's last question, and
+    how many of them left without answering the next section's first question.
+
+    The break points come from the (small, fixed) question catalogue and are
+    broadcast into the answer scan; answers are reduced to one flag pair per
+    (visitor, break) before the join with the starters.
+    """
+    breaks = section_breaks(questions)
+    points = breaks.select(
+        "section", F.col("last_question").alias("question_sequence"), F.lit(True).alias("is_last")
+    ).unionByName(
+        breaks.select("section", F.col("next_question").alias("question_sequence"), F.lit(False).alias("is_last"))
+    )
+    starters = _starters(summary)
+    per_visitor = (
+        log.filter(F.col(C.STEP) == roles.answer)
+        .select(C.VISITOR, "question_sequence")
+        .join(F.broadcast(points), "question_sequence")
+        .groupBy(C.VISITOR, "section")
+        .agg(F.max(F.col("is_last")).alias("reached"), F.max(~F.col("is_last")).alias("continued"))
+        .join(starters, C.VISITOR, "left_semi")
+    )
+    counts = per_visitor.groupBy("section").agg(
+        F.count_if("reached").alias("reached"), F.count_if(F.col("reached") & F.col("continued")).alias("continued")
+    )
+    n_starters = starters.select(F.count(F.lit(1))).scalar()
+    reached = F.coalesce("reached", F.lit(0)).cast("long")
+    continued = F.coalesce("continued", F.lit(0)).cast("long")
+    return (
+        breaks.join(counts, "section", "left")
+        .select(
+            F.col("section").cast("int"),
+            F.col("last_question").cast("int"),
+            F.col("next_question").cast("int"),
+            n_starters.cast("long").alias("starters"),
+            reached.alias("reached"),
+            (reached - continued).alias("left"),
+        )
+        .withColumn("reach_rate", ratio("reached", "starters"))
+        .withColumn("left_rate", ratio("left", "reached"))
+    )
+
+
 # Reference SQL (DuckDB).
 def _buckets_sql(finished: int) -> str:
     return with_visitor_tables(
@@ -272,3 +366,45 @@ FROM questions q
 LEFT JOIN clean c ON c.question_sequence = q.question_sequence AND c.event = 'attempted_question'
 GROUP BY q.question_sequence, q.question_type"""
 )
+QUESTION_ABANDON_RATE_SQL = with_visitor_tables(
+    """SELECT *, CASE WHEN answered = 0 THEN NULL ELSE stopped / answered END AS abandon_rate
+FROM (
+  SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, CAST(q.section AS INTEGER) AS section,
+    (SELECT count(DISTINCT c.anonymous_id) FROM clean c
+     WHERE c.event = 'attempted_question' AND c.question_sequence = q.question_sequence) AS answered,
+    (SELECT count(*) FROM last_answer l WHERE l.question_sequence = q.question_sequence) AS stopped
+  FROM questions q)""",
+    """last_answer AS (
+  SELECT a.anonymous_id,
+    (SELECT c.question_sequence FROM clean c
+     WHERE c.anonymous_id = a.anonymous_id AND c.event = 'attempted_question'
+     ORDER BY c.event_order DESC LIMIT 1) AS question_sequence
+  FROM (SELECT DISTINCT anonymous_id FROM clean) a
+  WHERE a.anonymous_id NOT IN (SELECT anonymous_id FROM clean WHERE event = 'attempted_finishing_test')
+)""",
+)
+SECTION_BREAK_DROPOFF_SQL = with_visitor_tables(
+    """SELECT *, CASE WHEN starters = 0 THEN NULL ELSE reached / starters END AS reach_rate,
+  CASE WHEN reached = 0 THEN NULL ELSE "left" / reached END AS left_rate
+FROM (
+SELECT CAST(b.section AS INTEGER) AS section, CAST(b.last_question AS INTEGER) AS last_question,
+  CAST(b.next_question AS INTEGER) AS next_question,
+  (SELECT count(*) FROM attempt_status WHERE started = 1) AS starters,
+  count(r.anonymous_id) AS reached,
+  count(r.anonymous_id) - count(n.anonymous_id) AS "left"
+FROM breaks b
+LEFT JOIN (SELECT DISTINCT c.anonymous_id, c.question_sequence FROM clean c
+           JOIN attempt_status a ON a.anonymous_id = c.anonymous_id AND a.started = 1
+           WHERE c.event = 'attempted_question') r ON r.question_sequence = b.last_question
+LEFT JOIN (SELECT DISTINCT anonymous_id, question_sequence FROM clean WHERE event = 'attempted_question') n
+  ON n.anonymous_id = r.anonymous_id AND n.question_sequence = b.next_question
+GROUP BY b.section, b.last_question, b.next_question)""",
+    """bounds AS (
+  SELECT section, max(question_sequence) AS last_question, min(question_sequence) AS first_question
+  FROM questions GROUP BY section
+),
+breaks AS (
+  SELECT * FROM (SELECT section, last_question, lead(first_question) OVER (ORDER BY section) AS next_question
+                 FROM bounds) WHERE next_question IS NOT NULL
+)""",
+)

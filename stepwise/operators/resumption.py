@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
-from stepwise.functions.columns import order_key, ratio
+from stepwise.functions.columns import order_key, ratio, seconds_between
 from stepwise.operators.profile import with_visitor_tables
+from stepwise.operators.timing import epoch_seconds_sql
 from stepwise.sources.ingest import load_reminders
 
 
@@ -113,6 +114,44 @@ def reengagement_audience(
     ).select(C.VISITOR, C.ACCOUNT, stage.alias("dropoff_stage"), "last_seen")
 
 
+def resume_gap(log: DataFrame, edges: tuple[int, ...] = (3600, 86400, 604800), roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Per resumer: how long they were away before their first resume.
+
+    The first resume is the earliest in history order; the gap runs from the event
+    just before it to the resume, in whole seconds, and is banded by ``edges``
+    (``none`` when the resume is the visitor's first event, ``unknown`` when either
+    time is missing).  The first-resume key is one row per resumer, joined back to
+    the visitor's events; the previous event is a ``max_by`` that Spark
+    pre-aggregates on the map side, so a visitor with a long history adds rows to
+    many tasks rather than one.
+    """
+    key = order_key()
+    first = (
+        log.filter(F.col(C.STEP) == roles.resume)
+        .groupBy(C.VISITOR)
+        .agg(F.min(key).alias("_first"))
+    )
+    before = (
+        log.select(C.VISITOR, key.alias("_key"))
+        .join(first, C.VISITOR)
+        .filter(F.col("_key") < F.col("_first"))
+        .groupBy(C.VISITOR)
+        .agg(F.max("_key").alias("_prev"))
+    )
+    gaps = first.join(before, C.VISITOR, "left").select(
+        C.VISITOR,
+        F.col("_first.time").alias("resume_time"),
+        F.col("_prev.time").alias("previous_time"),
+        F.col("_prev").isNotNull().alias("_has_prev"),
+    )
+    gap = seconds_between("previous_time", "resume_time")
+    band = F.when(~F.col("_has_prev"), F.lit("none")).when(gap.isNull(), F.lit("unknown"))
+    for lo, hi in zip([0, *edges], edges):
+        band = band.when(gap < F.lit(hi), F.lit(f"[{lo},{hi})"))
+    band = band.otherwise(F.lit(f"[{edges[-1]},inf)"))
+    return gaps.select(C.VISITOR, "resume_time", "previous_time", gap.alias("gap_seconds"), band.alias("gap_band"))
+
+
 # Reference SQL (DuckDB).
 _TOTALS = """SELECT count(*) AS total_users, CAST(sum(started) AS BIGINT) AS started_count,
   CAST(sum(resumed) AS BIGINT) AS resumed_count, CAST(sum(finished) AS BIGINT) AS finished_count
@@ -162,3 +201,17 @@ FROM (
 WHERE (starts > 0 OR resumes > 0) AND finishes = 0
   AND last_seen <= TIMESTAMPTZ '2026-03-30 00:00:00+00'"""
 )
+RESUME_GAP_SQL = with_visitor_tables(
+    f"""SELECT f.anonymous_id, r.original_timestamp AS resume_time, p.original_timestamp AS previous_time,
+  {epoch_seconds_sql("r.original_timestamp")} - {epoch_seconds_sql("p.original_timestamp")} AS gap_seconds,
+  CASE WHEN p.event_id IS NULL THEN 'none'
+       WHEN gap_seconds IS NULL THEN 'unknown'
+       WHEN gap_seconds < 3600 THEN '[0,3600)'
+       WHEN gap_seconds < 86400 THEN '[3600,86400)'
+       WHEN gap_seconds < 604800 THEN '[86400,604800)'
+       ELSE '[604800,inf)' END AS gap_band
+FROM (SELECT anonymous_id, min(event_order) AS k FROM clean
+      WHERE event = 'attempted_resuming_test' GROUP BY anonymous_id) f
+JOIN clean r ON r.anonymous_id = f.anonymous_id AND r.event_order = f.k
+LEFT JOIN clean p ON p.anonymous_id = f.anonymous_id AND p.event_order = f.k - 1"""
+)

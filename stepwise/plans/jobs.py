@@ -137,6 +137,10 @@ def funnel_by_join_reason(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_by_join_reason(_summary(spark, folder, labels=True))
 
 
+def funnel_by_locale(spark: SparkSession, folder: str) -> DataFrame:
+    return funnels.funnel_by_locale(_summary(spark, folder, labels=True))
+
+
 def account_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.account_funnel_totals(_log(spark, folder))
 
@@ -229,6 +233,18 @@ def question_timing(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.question_timing(_log(spark, folder, "question_sequence", "time_taken", "is_retrying"), read_from(spark, folder, "questions"))
 
 
+def question_abandon_rate(spark: SparkSession, folder: str) -> DataFrame:
+    questions = read_from(spark, folder, "questions")
+    return engagement.question_abandon_rate(
+        _log(spark, folder, "question_sequence"), _summary(spark, folder, labels=True), questions
+    )
+
+
+def section_break_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    questions = read_from(spark, folder, "questions")
+    return engagement.section_break_dropoff(_log(spark, folder, "question_sequence"), _summary(spark, folder), questions)
+
+
 # Devices.
 def device_class(spark: SparkSession, folder: str) -> DataFrame:
     return segments.device_class(_log(spark, folder, "context_screen_width"))
@@ -284,6 +300,10 @@ def resumption_rate(spark: SparkSession, folder: str) -> DataFrame:
     return resumption.resumption_rate(profile.attempt_status(_summary(spark, folder)))
 
 
+def resume_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return resumption.resume_gap(_log(spark, folder))
+
+
 def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
     reminders = read_from(spark, folder, "reminders")
     return resumption.reminder_effect(reminders, _log(spark, folder), horizon_hours=48)

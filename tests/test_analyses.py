@@ -120,3 +120,48 @@ def test_step_transitions_law(spark):
     log = cleaning.clean_events(edge_log(spark))
     total = paths.step_transitions(log).agg(F.sum("transitions")).first()[0]
     assert total == log.count() - log.select("anonymous_id").distinct().count()
+
+
+def test_resume_gap_bands(spark):
+    got = {r.anonymous_id: (r.gap_seconds, r.gap_band) for r in resumption.resume_gap(cleaning.clean_log(edge_log(spark))).collect()}
+    assert got == {"v5": (100, "[0,3600)"), "v6": (5, "[0,3600)")}
+    # Made-up raw rows: a resume as first event, a resume after an untimed event,
+    # and a second resume that must not replace the first.
+    rows = [
+        event_row(1, "r1", None, 0, "resume"),
+        event_row(2, "r2", None, None, "land"),
+        event_row(3, "r2", None, 10, "resume"),
+        event_row(4, "r3", None, 0, "land"),
+        event_row(5, "r3", None, 90000, "resume"),
+        event_row(6, "r3", None, 90001, "resume"),
+    ]
+    got = {r.anonymous_id: (r.gap_seconds, r.gap_band) for r in resumption.resume_gap(frame(spark, rows)).collect()}
+    assert got == {"r1": (None, "none"), "r2": (None, "unknown"), "r3": (90000, "[86400,604800)")}
+
+
+def test_locale_parts(spark):
+    from stepwise.functions.columns import locale_parts
+
+    values = ["en_in", " EN-us ", "fr", "", None, "12-x"]
+    df = spark.createDataFrame([(v,) for v in values], "loc string")
+    lang, region = locale_parts("loc")
+    got = [tuple(r) for r in df.select(lang, region).collect()]
+    unknown = "unknown"
+    assert got == [("en", "IN"), ("en", "US"), ("fr", unknown), (unknown, unknown), (unknown, unknown), (unknown, unknown)]
+
+
+def test_section_break_counts_only_starters(spark):
+    questions = spark.createDataFrame(
+        [(1, 1), (2, 1), (3, 2), (4, 3)], "question_sequence int, section int"
+    )
+    # Made-up rows: a answers through the first break and stops; b crosses both
+    # breaks; c answers question 2 without ever starting.
+    rows = [event_row(1, "a", None, 0, "start")]
+    rows += [event_row(1 + i, "a", None, i, "answer", question_sequence=q) for i, q in [(1, 1), (2, 2)]]
+    rows += [event_row(10, "b", None, 0, "start")]
+    rows += [event_row(10 + i, "b", None, i, "answer", question_sequence=q) for i, q in [(1, 2), (2, 3), (3, 4)]]
+    rows += [event_row(20, "c", None, 0, "land"), event_row(21, "c", None, 1, "answer", question_sequence=2)]
+    log = cleaning.clean_log(frame(spark, rows))
+    out = engagement.section_break_dropoff(log, cleaning.clean_summary(frame(spark, rows)), questions)
+    got = {r.section: (r.last_question, r.next_question, r.starters, r.reached, r.left) for r in out.collect()}
+    assert got == {1: (2, 3, 2, 2, 1), 2: (3, 4, 2, 1, 0)}
