@@ -1 +1 @@
-"""Column expressions shared by the operators; all are built-in Spark functions."""
+"""Column expressions and DataFrame helpers shared by the operators."""

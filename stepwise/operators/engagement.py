@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio
+from stepwise.functions.frames import broadcast_if_small
 from stepwise.operators.profile import with_visitor_tables
 from stepwise.operators.timing import abandoners, integer_mean
 
@@ -101,8 +102,8 @@ def milestone_completion(
 def section_completion(log: DataFrame, summary: DataFrame, questions: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Starters who answered every question of each section.
 
-    The question catalogue is small and fixed, so it is broadcast into the answer
-    scan; per-visitor coverage is pre-aggregated before any join on visitors.
+    The question catalogue is broadcast into the answer scan when its size check
+    passes; per-visitor coverage is pre-aggregated before any join on visitors.
     """
     catalogue = questions.select("question_sequence", "section").distinct()
     sizes = catalogue.groupBy("section").agg(F.count(F.lit(1)).alias("questions"))
@@ -110,14 +111,14 @@ def section_completion(log: DataFrame, summary: DataFrame, questions: DataFrame,
         log.filter(F.col(C.STEP) == roles.answer)
         .select(C.VISITOR, "question_sequence")
         .distinct()
-        .join(F.broadcast(catalogue), "question_sequence")
+        .join(broadcast_if_small(catalogue), "question_sequence")
         .groupBy(C.VISITOR, "section")
         .agg(F.count(F.lit(1)).alias("covered"))
     )
     starters = _starters(summary)
     completed = (
         answered.join(starters, C.VISITOR, "left_semi")
-        .join(F.broadcast(sizes), "section")
+        .join(broadcast_if_small(sizes), "section")
         .filter(F.col("covered") == F.col("questions"))
         .groupBy("section")
         .agg(F.count(F.lit(1)).alias("completed"))
@@ -153,7 +154,7 @@ def question_dropoff(summary: DataFrame, questions: DataFrame) -> DataFrame:
     sections = questions.select("question_sequence", "section")
     # At most one row per question number remains, so the total is a window over it.
     share = ratio(F.col("visitors"), F.sum("visitors").over(Window.partitionBy()))
-    return last.join(F.broadcast(sections), "question_sequence", "left").select(
+    return last.join(broadcast_if_small(sections), "question_sequence", "left").select(
         F.col("question_sequence").cast("int"), F.col("section").cast("int"), "visitors", share.alias("share")
     )
 
@@ -233,8 +234,8 @@ def section_break_dropoff(log: DataFrame, summary: DataFrame, questions: DataFra
     """At each section break: starters who answered the section's last question, and
     how many of them left without answering the next section's first question.
 
-    The break points come from the (small, fixed) question catalogue and are
-    broadcast into the answer scan; answers are reduced to one flag pair per
+    The break points come from the question catalogue and are broadcast into the
+    answer scan when their size check passes; answers are reduced to one flag pair per
     (visitor, break) before the join with the starters.
     """
     breaks = section_breaks(questions)
@@ -247,7 +248,7 @@ def section_break_dropoff(log: DataFrame, summary: DataFrame, questions: DataFra
     per_visitor = (
         log.filter(F.col(C.STEP) == roles.answer)
         .select(C.VISITOR, "question_sequence")
-        .join(F.broadcast(points), "question_sequence")
+        .join(broadcast_if_small(points), "question_sequence")
         .groupBy(C.VISITOR, "section")
         .agg(F.max(F.col("is_last")).alias("reached"), F.max(~F.col("is_last")).alias("continued"))
         .join(starters, C.VISITOR, "left_semi")

@@ -57,3 +57,20 @@ def test_account_funnel_keeps_null_group(spark, sf001):
     log = cleaning.clean_log(read_from(spark, sf001, "track_events"))
     flags = funnels.account_flags(log)
     assert flags.filter(F.col("user_id").isNull()).count() == 1
+
+
+def test_lookup_is_broadcast_only_within_its_bound(spark):
+    from stepwise.functions.frames import broadcast_if_small
+
+    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+    lookup = spark.range(0, 10).withColumnRenamed("id", "k")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = big.join(broadcast_if_small(lookup, max_rows=10), "k")
+        over = big.join(broadcast_if_small(lookup, max_rows=9), "k")
+        assert "BroadcastHashJoin" in plan(small)
+        assert "BroadcastHashJoin" not in plan(over)
+        assert small.count() == over.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
