@@ -143,14 +143,26 @@ def carryover_visitors(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
     return summary.filter((F.col("finish_count") > 0) & (F.col("start_count") == 0)).select(C.VISITOR)
 
 
+def clean_tables(
+    raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The clean log and the clean visitor summaries, from one de-duplication of ``raw``.
+
+    Both come from the same de-duplicated events, so a query that reads both
+    shuffles the raw log once (the plan reuses that exchange).  ``columns`` limits
+    the raw columns read (all by default).
+    """
+    events = with_visitor(first_copies(narrowed(raw, columns) if columns else raw))
+    summary = visitor_summary(events, roles).filter(is_new_visitor(roles))
+    return events.join(summary.select(C.VISITOR), C.VISITOR, "left_semi"), summary
+
+
 def clean_log(raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] | None = None) -> DataFrame:
     """Every event of the kept visitors, one row per event id, without numbering.
 
     ``columns`` limits the raw columns read (all by default).
     """
-    events = with_visitor(first_copies(narrowed(raw, columns) if columns else raw))
-    kept = clean_summary(raw, roles, CORE_COLUMNS).select(C.VISITOR)
-    return events.join(kept, C.VISITOR, "left_semi")
+    return clean_tables(raw, roles, columns)[0]
 
 
 def clean_events(raw: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int | None = None) -> DataFrame:

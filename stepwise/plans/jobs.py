@@ -56,6 +56,12 @@ def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return cleaning.clean_log(_events(spark, folder), columns=CORE_COLUMNS + list(columns))
 
 
+def _clean(spark: SparkSession, folder: str, *columns: str, labels: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Clean log and clean summaries sharing one de-duplication of the raw log."""
+    wanted = CORE_COLUMNS + list(columns) + (cleaning.LABEL_COLUMNS if labels else [])
+    return cleaning.clean_tables(_events(spark, folder), columns=list(dict.fromkeys(wanted)))
+
+
 # Cleaning.
 def entry_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.entry_cohort(_events(spark, folder))
@@ -179,7 +185,7 @@ def abandon_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_delay(spark: SparkSession, folder: str) -> DataFrame:
-    return timing.completion_delay(_log(spark, folder), _summary(spark, folder))
+    return timing.completion_delay(*_clean(spark, folder))
 
 
 def approx_time_to_start_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,13 +218,13 @@ def bounce_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def milestone_completion(spark: SparkSession, folder: str) -> DataFrame:
-    log = _log(spark, folder, "question_sequence")
-    return engagement.milestone_completion(log, _summary(spark, folder), milestones=(1, 14, 28, 42, 56))
+    log, summary = _clean(spark, folder, "question_sequence")
+    return engagement.milestone_completion(log, summary, milestones=(1, 14, 28, 42, 56))
 
 
 def section_completion(spark: SparkSession, folder: str) -> DataFrame:
     questions = read_from(spark, folder, "questions")
-    return engagement.section_completion(_log(spark, folder, "question_sequence"), _summary(spark, folder), questions)
+    return engagement.section_completion(*_clean(spark, folder, "question_sequence"), questions)
 
 
 def interaction_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,14 +241,12 @@ def question_timing(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_abandon_rate(spark: SparkSession, folder: str) -> DataFrame:
     questions = read_from(spark, folder, "questions")
-    return engagement.question_abandon_rate(
-        _log(spark, folder, "question_sequence"), _summary(spark, folder, labels=True), questions
-    )
+    return engagement.question_abandon_rate(*_clean(spark, folder, "question_sequence"), questions)
 
 
 def section_break_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     questions = read_from(spark, folder, "questions")
-    return engagement.section_break_dropoff(_log(spark, folder, "question_sequence"), _summary(spark, folder), questions)
+    return engagement.section_break_dropoff(*_clean(spark, folder, "question_sequence"), questions)
 
 
 # Devices.
@@ -276,7 +280,8 @@ def action_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_retention(_log(spark, folder), cohorts.action_cohorts(_summary(spark, folder)))
+    log, summary = _clean(spark, folder)
+    return cohorts.cohort_retention(log, cohorts.action_cohorts(summary))
 
 
 def daily_step_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,8 +426,8 @@ PROPENSITY_SPLIT = dt.datetime(2026, 3, 21, 0, 0, tzinfo=dt.timezone.utc)
 
 def finish_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Train on starters before the split day, score those entering from it on."""
-    log = _log(spark, folder, "question_sequence", "time_taken", "is_retrying", "action", "context_screen_width")
-    return propensity.finish_propensity(log, _summary(spark, folder), PROPENSITY_SPLIT)
+    log, summary = _clean(spark, folder, "question_sequence", "time_taken", "is_retrying", "action", "context_screen_width")
+    return propensity.finish_propensity(log, summary, PROPENSITY_SPLIT)
 
 
 def behaviour_report(spark: SparkSession, folder: str) -> DataFrame:
