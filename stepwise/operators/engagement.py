@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
-from stepwise.functions.columns import ratio
+from stepwise.functions.columns import ratio, seconds_between, sort_columns
 from stepwise.functions.frames import broadcast_if_small
 from stepwise.operators.profile import with_visitor_tables
-from stepwise.operators.timing import abandoners, integer_mean
+from stepwise.operators.sequence import number_rows
+from stepwise.operators.timing import abandoners, epoch_seconds_sql, integer_mean
 
 
 def _has_lifecycle():
@@ -274,6 +275,51 @@ def section_break_dropoff(log: DataFrame, summary: DataFrame, questions: DataFra
     )
 
 
+def answer_gaps(log: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int | None = None) -> DataFrame:
+    """Each answer that follows an earlier answer of the same visitor, with the whole
+    seconds since that previous answer (history order; NULL if either time is missing).
+
+    Answers are numbered per visitor with the skew-safe numbering, and each is paired
+    with its predecessor by a join on (visitor, position), which is unique per
+    answer, so a visitor with thousands of answers is spread over many tasks.
+    """
+    answers = log.filter(F.col(C.STEP) == roles.answer).select(C.EVENT_ID, C.VISITOR, C.TS, "question_sequence")
+    numbered = number_rows(answers, C.VISITOR, sort_columns(), "_n", partitions)
+    previous = numbered.select(
+        C.VISITOR, (F.col("_n") + 1).alias("_n"), F.col(C.TS).alias("previous_time")
+    )
+    return numbered.join(previous, [C.VISITOR, "_n"]).select(
+        C.EVENT_ID, C.VISITOR, "question_sequence", seconds_between("previous_time", C.TS).alias("gap_seconds")
+    )
+
+
+def time_between_questions(log: DataFrame, questions: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Per catalogued question: how long after the previous answer it is answered.
+
+    ``follow_ups`` counts answers to the question that come after another answer
+    of the same visitor; the median and mean are over their known gaps in whole
+    seconds.  Unlike ``time_taken`` this needs nothing from the client but event
+    times, so it is a pacing signal that survives client changes.
+    """
+    gap = F.col("gap_seconds")
+    stats = answer_gaps(log, roles).groupBy("question_sequence").agg(
+        F.count(F.lit(1)).alias("follow_ups"),
+        F.percentile(gap, 0.5).alias("median_gap_seconds"),
+        F.avg(gap).alias("mean_gap_seconds"),
+    )
+    return (
+        questions.select("question_sequence", "section")
+        .join(stats, "question_sequence", "left")
+        .select(
+            F.col("question_sequence").cast("int"),
+            F.col("section").cast("int"),
+            F.coalesce("follow_ups", F.lit(0)).cast("long").alias("follow_ups"),
+            F.col("median_gap_seconds").cast("double"),
+            F.col("mean_gap_seconds").cast("double"),
+        )
+    )
+
+
 # Reference SQL (DuckDB).
 def _buckets_sql(finished: int) -> str:
     return with_visitor_tables(
@@ -409,3 +455,21 @@ breaks AS (
                  FROM bounds) WHERE next_question IS NOT NULL
 )""",
 )
+TIME_BETWEEN_QUESTIONS_SQL = with_visitor_tables(
+    f"""SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, CAST(q.section AS INTEGER) AS section,
+  count(g.n) AS follow_ups,
+  CAST(median(g.gap) AS DOUBLE) AS median_gap_seconds,
+  CAST(avg(g.gap) AS DOUBLE) AS mean_gap_seconds
+FROM questions q
+LEFT JOIN (
+  SELECT a.question_sequence, a.n,
+    {epoch_seconds_sql("a.original_timestamp")} - {epoch_seconds_sql("p.original_timestamp")} AS gap
+  FROM answers a JOIN answers p ON p.anonymous_id = a.anonymous_id AND p.n = a.n - 1
+) g ON g.question_sequence = q.question_sequence
+GROUP BY q.question_sequence, q.section""",
+    """answers AS (
+  SELECT anonymous_id, original_timestamp, question_sequence,
+    row_number() OVER (PARTITION BY anonymous_id ORDER BY event_order) AS n
+  FROM clean WHERE event = 'attempted_question'
+)""",
+)

@@ -239,6 +239,11 @@ def question_timing(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.question_timing(_log(spark, folder, "question_sequence", "time_taken", "is_retrying"), read_from(spark, folder, "questions"))
 
 
+def time_between_questions(spark: SparkSession, folder: str) -> DataFrame:
+    questions = read_from(spark, folder, "questions")
+    return engagement.time_between_questions(_log(spark, folder, "question_sequence"), questions)
+
+
 def question_abandon_rate(spark: SparkSession, folder: str) -> DataFrame:
     questions = read_from(spark, folder, "questions")
     return engagement.question_abandon_rate(*_clean(spark, folder, "question_sequence"), questions)

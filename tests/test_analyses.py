@@ -165,3 +165,18 @@ def test_section_break_counts_only_starters(spark):
     out = engagement.section_break_dropoff(log, cleaning.clean_summary(frame(spark, rows)), questions)
     got = {r.section: (r.last_question, r.next_question, r.starters, r.reached, r.left) for r in out.collect()}
     assert got == {1: (2, 3, 2, 2, 1), 2: (3, 4, 2, 1, 0)}
+
+
+def test_answer_gaps_pair_each_answer_with_the_previous_one(spark):
+    # Made-up rows: x answers three questions, the middle one without a time; y one.
+    rows = [event_row(1, "x", None, 0, "start")]
+    rows += [
+        event_row(2, "x", None, 10, "answer", question_sequence=1),
+        event_row(3, "x", None, None, "answer", question_sequence=2),
+        event_row(4, "x", None, 25, "answer", question_sequence=3),
+        event_row(5, "x", None, 31, "answer", question_sequence=2),
+        event_row(6, "y", None, 3, "answer", question_sequence=1),
+    ]
+    gaps = {r.event_id: r.gap_seconds for r in engagement.answer_gaps(frame(spark, rows), partitions=3).collect()}
+    # The untimed answer sorts first in x's history, so it precedes question 1.
+    assert gaps == {2: None, 4: 15, 5: 6}
