@@ -26,10 +26,11 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 
 def whole_seconds(ts: str | Column) -> Column:
     """Whole seconds since the epoch, rounded toward minus infinity, as BIGINT."""
-    return _floor_div(F.unix_micros(col(ts)), 1_000_000)
+    return floor_div(F.unix_micros(col(ts)), 1_000_000)
 
 
-def _floor_div(value: Column, divisor: int) -> Column:
+def floor_div(value: Column, divisor: int) -> Column:
+    """``value`` divided by ``divisor``, rounded toward minus infinity, as BIGINT."""
     # (v - pmod(v, d)) is an exact multiple of d, so integral division is exact.
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepwise.functions.columns import floor_div
+
 # Largest lookup table that an operator marks for broadcast (rows).
 BROADCAST_MAX_ROWS = 100_000
 
@@ -17,3 +21,46 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     which adaptive execution may still turn into a broadcast after measuring it.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def flag_match_within(
+    points: DataFrame,
+    key: str,
+    start: Column,
+    span: dt.timedelta,
+    others: DataFrame,
+    other_key: str,
+    other_time: str,
+    out: str,
+    include_start: bool = True,
+) -> DataFrame:
+    """``points`` plus a boolean ``out``: does ``others`` hold a row with the same key
+    and a time in the window from ``start`` to ``start + span``?
+
+    The window's end is inclusive, its start only with ``include_start``.  Exact
+    without pairing rows: time is cut into buckets of width ``span``, so a window
+    starting in bucket b lies in buckets b and b + 1.  ``others`` is reduced to the
+    earliest and latest time per (key, bucket) on the map side; a point matches if
+    the latest time in its own bucket is at or after its start, or the earliest in
+    the next bucket is at or before its end.  Each point joins at most one row per
+    bucket, so a key with millions of rows costs two rows per bucket, not a cross
+    product.
+    """
+    width = span // dt.timedelta(microseconds=1)
+    t = F.unix_micros(F.col(other_time))
+    buckets = (
+        others.filter(F.col(other_key).isNotNull() & F.col(other_time).isNotNull())
+        .groupBy(F.col(other_key).alias("_mk"), floor_div(t, width).alias("_mb"))
+        .agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    )
+    s = F.unix_micros(start)
+    marked = points.withColumn("_ms", s).withColumn("_mb0", floor_div(F.col("_ms"), width))
+    same = buckets.select(F.col("_mk").alias("_mk0"), F.col("_mb").alias("_mbs"), "_hi")
+    following = buckets.select(F.col("_mk").alias("_mk1"), (F.col("_mb") - 1).alias("_mbn"), "_lo")
+    joined = marked.join(
+        same, (marked[key] == same["_mk0"]) & (marked["_mb0"] == same["_mbs"]), "left"
+    ).join(following, (marked[key] == following["_mk1"]) & (marked["_mb0"] == following["_mbn"]), "left")
+    in_same = (F.col("_hi") >= F.col("_ms")) if include_start else (F.col("_hi") > F.col("_ms"))
+    in_next = F.col("_lo") <= F.col("_ms") + F.lit(width)
+    flag = F.coalesce(in_same, F.lit(False)) | F.coalesce(in_next, F.lit(False))
+    return joined.withColumn(out, flag).drop("_ms", "_mb0", "_mk0", "_mbs", "_hi", "_mk1", "_mbn", "_lo")

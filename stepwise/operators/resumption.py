@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import order_key, ratio, seconds_between
+from stepwise.functions.frames import flag_match_within
 from stepwise.operators.profile import with_visitor_tables
 from stepwise.operators.timing import epoch_seconds_sql
 from stepwise.sources.ingest import load_reminders
@@ -56,26 +57,19 @@ def reminder_effect(
 ) -> DataFrame:
     """Share of reminded accounts that resume within the horizon after a reminder.
 
-    Resume events sit on the left of the range join, so a busy account's events can
-    be split by adaptive skew handling; only matching reminder ids survive it.
+    Whether a reminder is followed is an exact bucketed range check
+    (``flag_match_within``): resume times are reduced to their earliest and latest
+    per (account, horizon-wide bucket) before the join, so an account with many
+    resumes and many reminders never pairs them all.
     """
     rem = load_reminders(reminders).select("reminder_id", C.ACCOUNT, "variant", "channel", "sent_at")
     resumes = log.filter(
         (F.col(C.STEP) == roles.resume) & F.col(C.ACCOUNT).isNotNull() & F.col(C.TS).isNotNull()
     ).select(F.col(C.ACCOUNT).alias("_acct"), C.TS)
-    horizon = F.make_dt_interval(hours=F.lit(horizon_hours))
-    followed = (
-        resumes.join(
-            rem.select("reminder_id", C.ACCOUNT, "sent_at"),
-            (resumes["_acct"] == rem[C.ACCOUNT])
-            & (resumes[C.TS] > rem["sent_at"])
-            & (resumes[C.TS] <= rem["sent_at"] + horizon),
-        )
-        .select("reminder_id")
-        .distinct()
-        .withColumn("_followed", F.lit(True))
+    marked = flag_match_within(
+        rem, C.ACCOUNT, F.col("sent_at"), dt.timedelta(hours=horizon_hours), resumes, "_acct", C.TS,
+        "_followed", include_start=False,
     )
-    marked = rem.join(followed, "reminder_id", "left")
     return (
         marked.groupBy("variant", "channel")
         .agg(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio
+from stepwise.functions.frames import flag_match_within
 from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed
 
 SCHEDULE_COLUMNS = [
@@ -51,8 +54,9 @@ def schedule_attendance(bookings: DataFrame, raw: DataFrame, roles: Roles = DEFA
     """Share of non-cancelled bookings where the account started or resumed near the slot.
 
     A booking is attended with a start or resume from one hour before the slot to
-    two hours after it.  Events sit on the left of the range join so that a busy
-    account's events can be split by adaptive skew handling.
+    two hours after it.  The check is an exact bucketed range match
+    (``flag_match_within``), so an account with many events and many bookings is
+    reduced to two rows per three-hour bucket rather than paired event by booking.
     """
     live = bookings.filter(F.col("status") != "cancelled").select(
         "schedule_id", C.ACCOUNT, "scheduled_for", "phone_reminder"
@@ -60,23 +64,13 @@ def schedule_attendance(bookings: DataFrame, raw: DataFrame, roles: Roles = DEFA
     events = first_copies(narrowed(raw, CORE_COLUMNS)).filter(
         F.col(C.STEP).isin(roles.start, roles.resume) & F.col(C.ACCOUNT).isNotNull() & F.col(C.TS).isNotNull()
     ).select(F.col(C.ACCOUNT).alias("_acct"), C.TS)
-    before = F.make_dt_interval(hours=F.lit(1))
-    after = F.make_dt_interval(hours=F.lit(2))
-    attended = (
-        events.join(
-            live.select("schedule_id", C.ACCOUNT, "scheduled_for"),
-            (events["_acct"] == live[C.ACCOUNT])
-            & (events[C.TS] >= live["scheduled_for"] - before)
-            & (events[C.TS] <= live["scheduled_for"] + after),
-        )
-        .select("schedule_id")
-        .distinct()
-        .withColumn("_attended", F.lit(1))
+    opens = F.col("scheduled_for") - F.make_dt_interval(hours=F.lit(1))
+    marked = flag_match_within(
+        live, C.ACCOUNT, opens, dt.timedelta(hours=3), events, "_acct", C.TS, "_attended", include_start=True
     )
     return (
-        live.join(attended, "schedule_id", "left")
-        .groupBy("phone_reminder")
-        .agg(F.count(F.lit(1)).alias("bookings"), F.count("_attended").alias("attended"))
+        marked.groupBy("phone_reminder")
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count_if("_attended").alias("attended"))
         .withColumn("attendance_rate", ratio("attended", "bookings"))
     )
 

@@ -74,3 +74,45 @@ def test_lookup_is_broadcast_only_within_its_bound(spark):
         assert small.count() == over.count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_window_match_equals_a_pairwise_check(spark):
+    import datetime as dt
+    import random
+
+    from stepwise.functions.frames import flag_match_within
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    span = dt.timedelta(hours=2)
+    # Made-up points and event times, with times placed exactly on window edges and
+    # bucket boundaries, a hot key, NULL keys and NULL times.
+    points, others = [], []
+    for i in range(300):
+        key = rng.choice([None, 1, 2, 3, 3, 3])
+        start = None if rng.random() < 0.05 else base + dt.timedelta(minutes=rng.randrange(0, 2000))
+        points.append((i, key, start))
+    for j in range(400):
+        key = rng.choice([None, 1, 2, 3, 3, 3, 3])
+        ref = rng.choice(points)[2] or base
+        offset = rng.choice([dt.timedelta(0), span, -dt.timedelta(microseconds=1), span + dt.timedelta(microseconds=1)])
+        t = ref + offset if rng.random() < 0.5 else base + dt.timedelta(seconds=rng.randrange(0, 130000))
+        others.append((key, None if rng.random() < 0.05 else t))
+    p = spark.createDataFrame(points, "id int, k int, s timestamp")
+    o = spark.createDataFrame(others, "ok int, t timestamp")
+    for include_start in (True, False):
+        got = {
+            r.id: r.hit
+            for r in flag_match_within(p, "k", F.col("s"), span, o, "ok", "t", "hit", include_start).collect()
+        }
+        want = {}
+        for i, key, start in points:
+            hit = False
+            if key is not None and start is not None:
+                for ok, t in others:
+                    if ok == key and t is not None and (t >= start if include_start else t > start) and t <= start + span:
+                        hit = True
+                        break
+            want[i] = hit
+        assert any(want.values()) and not all(want.values())
+        assert got == want
