@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise.functions.columns import floor_div
@@ -64,3 +64,80 @@ def flag_match_within(
     in_next = F.col("_lo") <= F.col("_ms") + F.lit(width)
     flag = F.coalesce(in_same, F.lit(False)) | F.coalesce(in_next, F.lit(False))
     return joined.withColumn(out, flag).drop("_ms", "_mb0", "_mk0", "_mbs", "_hi", "_mk1", "_mbn", "_lo")
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other (one copy of each key kept)."""
+    tags = [f"_key{i}" for i in range(len(keys))]
+    renamed = right.select(
+        *[F.col(k).alias(t) for k, t in zip(keys, tags)], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[t]) for k, t in zip(keys, tags)]
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*tags)
+
+
+def exact_median(
+    values: DataFrame, groups: list[str], value: str, accuracy: int = 100_000, margin: float | None = None
+) -> DataFrame:
+    """Exact median of ``value`` per group (Spark's ``percentile(value, 0.5)``), in
+    memory bounded by the sketch accuracy rather than by the group's size.
+
+    One row per group with at least one non-NULL value: ``groups`` and ``median``.
+    A mergeable quantile sketch brackets the two middle ranks of each group; values
+    below the bracket are only counted, and the distinct values inside it (about
+    ``4 n / accuracy`` of them, however often each repeats) are ranked exactly.  A
+    group whose bracket misses a middle rank falls back to ``percentile`` for that
+    group alone, so the answer is exact in every case.  ``margin`` widens the
+    bracket on each side, as a fraction of the group (default twice the sketch's
+    rank error).
+    """
+    v = F.col(value)
+    eps = 2.0 / accuracy if margin is None else margin
+    vals = values.filter(v.isNotNull()).select(*groups, v.cast("double").alias("_v"))
+    sketch = (
+        vals.groupBy(*groups)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
+        )
+        .select(
+            *groups,
+            "_n",
+            F.col("_b")[0].alias("_lo"),
+            F.col("_b")[1].alias("_hi"),
+            F.floor((F.col("_n") - 1) * F.lit(0.5)).cast("long").alias("_r0"),
+            F.ceil((F.col("_n") - 1) * F.lit(0.5)).cast("long").alias("_r1"),
+        )
+    )
+    placed = join_on_keys(vals, sketch, groups)
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    bounds = placed.groupBy(*groups).agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
+    )
+    checked = join_on_keys(sketch, bounds, groups).withColumn(
+        "_ok", (F.col("_below") <= F.col("_r0")) & (F.col("_upto") > F.col("_r1"))
+    )
+    ok = checked.filter("_ok")
+    # Distinct values inside the bracket with their multiplicities, ranked by a
+    # running total over a bounded number of rows per group.
+    counted = placed.filter(inside).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = join_on_keys(counted, ok.select(*groups, "_below", "_r0", "_r1"), groups).withColumn(
+        "_end", F.col("_below") + F.sum("_c").over(running)
+    )
+    start = F.col("_end") - F.col("_c")
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((start <= F.col(rank)) & (F.col(rank) < F.col("_end")), F.col("_v")))
+
+    picked = ranked.groupBy(*groups).agg(at("_r0").alias("_x0"), at("_r1").alias("_x1"))
+    position = (F.col("_n") - 1) * F.lit(0.5)
+    blend = F.when(F.col("_r0") == F.col("_r1"), F.col("_x0")).otherwise(
+        (F.col("_r1") - position) * F.col("_x0") + (position - F.col("_r0")) * F.col("_x1")
+    )
+    exact = join_on_keys(picked, ok.select(*groups, "_n", "_r0", "_r1"), groups).select(*groups, blend.alias("median"))
+    missed = checked.filter(~F.col("_ok")).select(*groups)
+    fallback = join_on_keys(vals, missed, groups, "left_semi").groupBy(*groups).agg(F.percentile("_v", 0.5).alias("median"))
+    return exact.unionByName(fallback)

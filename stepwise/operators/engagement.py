@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio, seconds_between, sort_columns
-from stepwise.functions.frames import broadcast_if_small
+from stepwise.functions.frames import broadcast_if_small, exact_median
 from stepwise.operators.profile import with_visitor_tables
 from stepwise.operators.sequence import number_rows
 from stepwise.operators.timing import abandoners, epoch_seconds_sql, integer_mean
@@ -163,15 +163,13 @@ def question_dropoff(summary: DataFrame, questions: DataFrame) -> DataFrame:
 def question_timing(log: DataFrame, questions: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Per catalogued question: answers, median time taken, and share of re-submissions."""
     t = F.col("time_taken")
-    stats = (
-        log.filter(F.col(C.STEP) == roles.answer)
-        .groupBy("question_sequence")
-        .agg(
-            F.count(F.lit(1)).alias("answers"),
-            F.percentile(F.when(t >= 0, t), 0.5).alias("median_time_taken"),
-            F.avg(F.col("is_retrying").cast("double")).alias("retry_rate"),
-        )
+    answers = log.filter(F.col(C.STEP) == roles.answer)
+    stats = answers.groupBy("question_sequence").agg(
+        F.count(F.lit(1)).alias("answers"), F.avg(F.col("is_retrying").cast("double")).alias("retry_rate")
     )
+    timed = answers.select("question_sequence", F.when(t >= 0, t).alias("t"))
+    medians = exact_median(timed, ["question_sequence"], "t").withColumnRenamed("median", "median_time_taken")
+    stats = stats.join(medians, "question_sequence", "left")
     return questions.select("question_sequence", "question_type").join(stats, "question_sequence", "left").select(
         F.col("question_sequence").cast("int"),
         "question_type",
@@ -301,12 +299,12 @@ def time_between_questions(log: DataFrame, questions: DataFrame, roles: Roles =
     seconds.  Unlike ``time_taken`` this needs nothing from the client but event
     times, so it is a pacing signal that survives client changes.
     """
-    gap = F.col("gap_seconds")
-    stats = answer_gaps(log, roles).groupBy("question_sequence").agg(
-        F.count(F.lit(1)).alias("follow_ups"),
-        F.percentile(gap, 0.5).alias("median_gap_seconds"),
-        F.avg(gap).alias("mean_gap_seconds"),
+    gaps = answer_gaps(log, roles)
+    stats = gaps.groupBy("question_sequence").agg(
+        F.count(F.lit(1)).alias("follow_ups"), F.avg("gap_seconds").alias("mean_gap_seconds")
     )
+    medians = exact_median(gaps, ["question_sequence"], "gap_seconds").withColumnRenamed("median", "median_gap_seconds")
+    stats = stats.join(medians, "question_sequence", "left")
     return (
         questions.select("question_sequence", "section")
         .join(stats, "question_sequence", "left")

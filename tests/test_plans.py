@@ -116,3 +116,26 @@ def test_window_match_equals_a_pairwise_check(spark):
             want[i] = hit
         assert any(want.values()) and not all(want.values())
         assert got == want
+
+
+def test_exact_median_equals_percentile(spark):
+    import random
+
+    from stepwise.functions.frames import exact_median
+
+    rng = random.Random(11)
+    # Made-up values: a hot group, heavy ties on one value, NULL values, a NULL
+    # group, and groups of one and two values.
+    rows = [("hot", float(rng.choice([5, 5, 5, 7, rng.randrange(0, 50)]))) for _ in range(3000)]
+    rows += [("wide", rng.uniform(-100, 100)) for _ in range(501)]
+    rows += [("even", float(i)) for i in range(10)]
+    rows += [("one", 3.5), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 2.0), (None, 9.0), (None, 1.0)]
+    rows += [("only_null", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("v", 0.5).alias("m")).collect() if r.m is not None}
+    # A zero margin leaves one middle rank of even groups outside the bracket, which
+    # exercises the per-group fallback.
+    for accuracy, margin in ((100, None), (10_000, None), (10_000, 0.0)):
+        got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy, margin).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
