@@ -1,10 +1,14 @@
 """Live visitor profile and live funnel totals from the event stream.
 
-The per-visitor state lives in Spark's streaming state store (a streaming
-aggregation in update mode), so each micro-batch only touches the visitors it
-carries.  Every batch appends the new state of those visitors to a change log,
-``changes/batch_id=<n>``, overwriting its own folder so a replayed batch writes the
-same rows; the current profile is the latest row of each visitor in that log.
+Each micro-batch (``foreachBatch``) keeps the first-arrived copy of every event id
+it carries (the batch rule of ``first_copies``), skips ids that earlier batches
+already applied, and merges the per-visitor state of the rest into the visitors'
+previous state.  The profile state is mergeable (counts, minima, maxima), so only
+the visitors a batch touches are rewritten: their new state is appended to a change
+log, ``changes/batch_id=<n>``, and the applied ids to ``ids/batch_id=<n>``.  Both
+folders are overwritten by a replay of the same batch, which reads only earlier
+batches, so a replayed batch writes the same rows.  The current profile is the
+latest row of each visitor in the change log.
 """
 
 from __future__ import annotations
@@ -17,28 +21,47 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.operators.cleaning import is_new_visitor
+from stepwise.operators.events import CORE_COLUMNS, first_copies, narrowed
 from stepwise.operators.funnels import FUNNEL_TOTALS_SQL, funnel_totals
 from stepwise.operators.profile import VISITOR_PROFILE_SQL, stage_flags
-from stepwise.operators.profile_state import state_aggregates, state_to_profile
+from stepwise.operators.profile_state import merge_states, partial_state, state_to_profile
 from stepwise.streaming.source import event_stream, run_until_done
 
 
-def profile_updates(events: DataFrame, roles: Roles = DEFAULT_ROLES, dedup_horizon: str | None = None) -> DataFrame:
-    """Streaming per-visitor state, each event id counted once across batches."""
-    if dedup_horizon:
-        once = events.withWatermark(C.RECEIVED, dedup_horizon).dropDuplicatesWithinWatermark([C.EVENT_ID])
-    else:
-        once = events.dropDuplicates([C.EVENT_ID])
-    return once.filter(F.col(C.VISITOR).isNotNull()).groupBy(C.VISITOR).agg(*state_aggregates(roles))
-
-
-def latest_state(spark: SparkSession, changes: str) -> DataFrame:
-    """Latest state row of each visitor in the change log (at most one row per batch each)."""
+def latest_state(spark: SparkSession, changes: str, before: int | None = None) -> DataFrame:
+    """Latest state row of each visitor in the change log, from batches before ``before``."""
     log = spark.read.parquet(changes)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
     w = Window.partitionBy(C.VISITOR).orderBy(F.col("batch_id").desc())
     return log.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k", "batch_id")
 
 
+def _stored(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def apply_profile_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, roles: Roles = DEFAULT_ROLES) -> None:
+    """Merge one micro-batch of raw arrivals into the change log under ``root``."""
+    changes, ids = os.path.join(root, "changes"), os.path.join(root, "ids")
+    fresh = first_copies(narrowed(batch, CORE_COLUMNS)).filter(F.col(C.VISITOR).isNotNull())
+    if _stored(spark, ids):
+        applied = spark.read.parquet(ids).filter(F.col("batch_id") < batch_id).select(C.EVENT_ID)
+        fresh = fresh.join(applied, C.EVENT_ID, "left_anti")
+    # Pinned once, so the ids and the state written below come from the same rows.
+    fresh = fresh.select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS).checkpoint(eager=True)
+    update = partial_state(fresh, roles)
+    if _stored(spark, changes):
+        previous = latest_state(spark, changes, before=batch_id).join(update.select(C.VISITOR), C.VISITOR, "left_semi")
+        update = merge_states(previous, update, roles)
+    fresh.select(C.EVENT_ID).write.mode("overwrite").parquet(os.path.join(ids, f"batch_id={batch_id}"))
+    update.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        os.path.join(changes, f"batch_id={batch_id}")
+    )
+
+
 def current_profile(spark: SparkSession, root: str) -> DataFrame:
     return state_to_profile(latest_state(spark, os.path.join(root, "changes")))
 
@@ -61,20 +84,15 @@ def run_profile_stream(
     With ``publish_totals`` every batch also writes the funnel totals of the
     profile as it stands after that batch to ``totals/batch_id=<n>``.
     """
-    changes = os.path.join(root, "changes")
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(changes, f"batch_id={batch_id}")
-        )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_profile_batch(spark, root, batch, batch_id, roles)
         if publish_totals:
             totals = live_funnel_totals(current_profile(spark, root), roles)
             totals.write.mode("overwrite").parquet(os.path.join(root, "totals", f"batch_id={batch_id}"))
 
-    updates = profile_updates(event_stream(spark, folder, files_per_batch=files_per_batch), roles)
-    run_until_done(
-        updates.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(root, "checkpoint")
-    )
+    stream = event_stream(spark, folder, files_per_batch=files_per_batch)
+    run_until_done(stream.writeStream.foreachBatch(write_batch), os.path.join(root, "checkpoint"))
 
 
 def published_totals(spark: SparkSession, root: str) -> DataFrame:

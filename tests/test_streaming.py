@@ -101,3 +101,27 @@ def test_alerts_fire_for_idle_unfinished(spark, tmp_path):
 def test_first_copies_used_by_ingest(spark, sf0001):
     raw = read_from(spark, sf0001, "track_events")
     assert ingest.valid_events(raw).count() == first_copies(raw.filter(ingest.rejection_reason().isNull())).count()
+
+
+def test_profile_batch_replay_and_differing_copies(spark, tmp_path):
+    from tests.fixtures import event_row, frame
+
+    # Made-up rows: event 1 has two copies that differ in name and time; the copy that
+    # arrived first (a start) must be the one counted.  Event 2 repeats in batch 1.
+    first = frame(
+        spark,
+        [
+            event_row(1, "a", None, 50, "answer", received_delay=9.0),
+            event_row(1, "a", None, 10, "start", received_delay=1.0),
+            event_row(2, "a", None, 20, "answer"),
+        ],
+    )
+    second = frame(spark, [event_row(2, "a", None, 20, "answer"), event_row(3, "a", None, 30, "finish")])
+    root = str(tmp_path / "profile")
+    stream_profile.apply_profile_batch(spark, root, first, 0)
+    stream_profile.apply_profile_batch(spark, root, second, 1)
+    stream_profile.apply_profile_batch(spark, root, second, 1)  # a replayed batch changes nothing
+    got = stream_profile.current_profile(spark, root).collect()
+    want = profile.visitor_profile(first.unionByName(second))
+    assert sorted_rows(stream_profile.current_profile(spark, root)) == sorted_rows(want)
+    assert len(got) == 1 and got[0].event_count == 3 and got[0].start_count == 1 and got[0].answer_count == 1
