@@ -1,16 +1,16 @@
 """Hourly event counts per event name from the live stream.
 
-An event belongs to the UTC hour of its timestamp and counts only if some copy of it
-arrived by two hours after that hour ends.  Because that rule looks at each copy's
-own arrival time, it can be applied row by row, before de-duplication, and the
-result does not depend on the order in which copies are processed.
-
-Each micro-batch (``foreachBatch``) stores its newly accepted events under
-``accepted/batch_id=<n>`` (ids already accepted by earlier batches are skipped),
-then rewrites the counts of the affected days under ``hourly/``.  An hour is
-published once the arrivals have moved past its closing time; at the end of a run
-the remaining open hours are published too.  Replaying a batch rewrites the same
-folders with the same rows.
+An event is its first-arrived copy (the batch rule of ``first_copies``).  It
+belongs to the UTC hour of that copy's timestamp and counts only if that copy
+arrived by two hours after the hour ends.
+
+Each micro-batch (``foreachBatch``) stores the first-arrived copy of every event id
+it carries under ``copies/batch_id=<n>``.  The event's copy is then the first
+arrived over all batches so far, whatever order the copies came in, and the days
+whose counts that can change (the hours of any copy of an id in the batch) are
+recounted and rewritten under ``hourly/``.  An hour is published once the
+arrivals have moved past its closing time; at the end of a run every hour is
+published.  Replaying a batch rewrites the same folders with the same rows.
 """
 
 from __future__ import annotations
@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise import config as C
-from stepwise.operators.events import first_copies
+from stepwise.operators.events import first_copies, first_copies_sql, narrowed
 from stepwise.streaming.source import event_stream, run_until_done
 
 
-def accepted_rows(batch: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Timed rows that arrived in time for their hour, one per event id."""
+def accepted_rows(events: DataFrame, lateness_hours: int = 2) -> DataFrame:
+    """Events (one row per event id) with a time that arrived in time for their hour."""
     start = F.date_trunc("hour", C.TS)
     close = start + F.make_dt_interval(hours=F.lit(1 + lateness_hours))
-    timed = batch.filter(F.col(C.TS).isNotNull()).withColumn("window_start", start).withColumn("_close", close)
-    on_time = timed.filter(F.col(C.RECEIVED) <= F.col("_close"))
-    return first_copies(on_time).select(C.EVENT_ID, "window_start", "_close", C.STEP, C.VISITOR, C.RECEIVED)
+    timed = events.filter(F.col(C.TS).isNotNull()).withColumn("window_start", start).withColumn("_close", close)
+    return timed.filter(F.col(C.RECEIVED) <= F.col("_close")).select(
+        C.EVENT_ID, "window_start", "_close", C.STEP, C.VISITOR, C.RECEIVED
+    )
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -40,11 +41,12 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _write_days(rows: DataFrame, out: str) -> None:
+def _write_days(rows: DataFrame, out: str, only_days: bool = True) -> None:
+    """Write the counts of ``rows`` by day; ``only_days`` replaces just the days present."""
     spark = rows.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, "dynamic" if only_days else "static")
     try:
         hourly_counts(rows).withColumn("window_day", F.to_date("window_start")).write.mode("overwrite").partitionBy(
             "window_day"
@@ -57,29 +59,29 @@ def run_hourly_counts(
     spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None, lateness_hours: int = 2
 ) -> DataFrame:
     """Process all input available now, publish closed hours per batch, then the rest."""
-    accepted_dir = os.path.join(root, "accepted")
+    copies_dir = os.path.join(root, "copies")
     out = os.path.join(root, "hourly")
 
-    def earlier(batch_id: int) -> DataFrame | None:
-        try:
-            acc = spark.read.parquet(accepted_dir)
-        except Exception:
-            return None
-        return acc.filter(F.col("batch_id") < batch_id)
+    def events_up_to(batch_id: int) -> DataFrame:
+        stored = spark.read.parquet(copies_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        return first_copies(stored)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = accepted_rows(batch, lateness_hours)
-        seen = earlier(batch_id)
-        if seen is not None:
-            rows = rows.join(seen.select(C.EVENT_ID), C.EVENT_ID, "left_anti")
-        rows.write.mode("overwrite").parquet(os.path.join(accepted_dir, f"batch_id={batch_id}"))
-        every = spark.read.parquet(accepted_dir).filter(F.col("batch_id") <= batch_id)
-        arrived = every.select(F.max(C.RECEIVED)).scalar()
-        days = spark.read.parquet(os.path.join(accepted_dir, f"batch_id={batch_id}")).select(
-            F.to_date("window_start").alias("d")
-        ).distinct()
-        closed = every.filter(F.col("_close") <= arrived).join(
-            days, F.to_date("window_start") == F.col("d"), "left_semi"
+        first_copies(narrowed(batch, [C.VISITOR, C.STEP, C.TS])).write.mode("overwrite").parquet(
+            os.path.join(copies_dir, f"batch_id={batch_id}")
+        )
+        stored = spark.read.parquet(copies_dir).filter(F.col("batch_id") <= batch_id)
+        mine = stored.filter(F.col("batch_id") == batch_id).select(C.EVENT_ID)
+        touched = (
+            stored.join(mine, C.EVENT_ID, "left_semi")
+            .filter(F.col(C.TS).isNotNull())
+            .select(F.to_date(F.date_trunc("hour", C.TS)).alias("d"))
+            .distinct()
+        )
+        arrived = stored.select(F.max(C.RECEIVED)).scalar()
+        accepted = accepted_rows(events_up_to(batch_id), lateness_hours)
+        closed = accepted.filter(F.col("_close") <= F.lit(arrived)).join(
+            touched, F.to_date("window_start") == F.col("d"), "left_semi"
         )
         _write_days(closed, out)
 
@@ -88,19 +90,16 @@ def run_hourly_counts(
         os.path.join(root, "checkpoint"),
     )
     # End of the available input: publish every hour, open ones included.
-    _write_days(spark.read.parquet(accepted_dir), out)
+    every = spark.read.parquet(copies_dir).drop("batch_id")
+    _write_days(accepted_rows(first_copies(every), lateness_hours), out, only_days=False)
     return spark.read.parquet(out).select("window_start", C.STEP, "events", "visitors")
 
 
 # Reference SQL (DuckDB).
-STREAM_HOURLY_STEP_COUNTS_SQL = """
+STREAM_HOURLY_STEP_COUNTS_SQL = f"""
 SELECT window_start, event, count(*) AS events, count(DISTINCT anonymous_id) AS visitors
 FROM (
-  SELECT event_id, any_value(event) AS event, any_value(anonymous_id) AS anonymous_id,
-    any_value(window_start) AS window_start
-  FROM (
-    SELECT *, date_trunc('hour', original_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start
-    FROM track_events WHERE original_timestamp IS NOT NULL)
-  WHERE received_at <= window_start + INTERVAL 3 HOUR
-  GROUP BY event_id)
+  SELECT *, date_trunc('hour', original_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start
+  FROM ({first_copies_sql()}) WHERE original_timestamp IS NOT NULL)
+WHERE received_at <= window_start + INTERVAL 3 HOUR
 GROUP BY window_start, event"""

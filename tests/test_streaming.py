@@ -62,7 +62,7 @@ def test_stream_profile_and_funnel_equal_batch(spark, split_input, tmp_path):
 def test_hourly_counts_equal_batch(spark, split_input, tmp_path):
     folder, raw = split_input
     out = hourly.run_hourly_counts(spark, folder, str(tmp_path), files_per_batch=2)
-    expected = hourly.hourly_counts(hourly.accepted_rows(raw))
+    expected = hourly.hourly_counts(hourly.accepted_rows(first_copies(raw)))
     assert sorted_rows(out) == sorted_rows(expected)
 
 
