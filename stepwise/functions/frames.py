@@ -111,10 +111,17 @@ def exact_median(
         )
     )
     placed = join_on_keys(vals, sketch, groups)
-    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    bounds = placed.groupBy(*groups).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
+    # One pass: each value is below, inside or above its group's bracket; values
+    # inside keep their identity, the others are only counted.
+    side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+    counted = (
+        placed.withColumn("_side", side)
+        .groupBy(*groups, "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_vin"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    bounds = counted.groupBy(*groups).agg(
+        F.sum(F.when(F.col("_side") < 0, F.col("_c")).otherwise(F.lit(0))).alias("_below"),
+        F.sum(F.when(F.col("_side") <= 0, F.col("_c")).otherwise(F.lit(0))).alias("_upto"),
     )
     checked = join_on_keys(sketch, bounds, groups).withColumn(
         "_ok", (F.col("_below") <= F.col("_r0")) & (F.col("_upto") > F.col("_r1"))
@@ -122,15 +129,15 @@ def exact_median(
     ok = checked.filter("_ok")
     # Distinct values inside the bracket with their multiplicities, ranked by a
     # running total over a bounded number of rows per group.
-    counted = placed.filter(inside).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = join_on_keys(counted, ok.select(*groups, "_below", "_r0", "_r1"), groups).withColumn(
+    running = Window.partitionBy(*groups).orderBy("_vin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = counted.filter(F.col("_side") == 0)
+    ranked = join_on_keys(inside, ok.select(*groups, "_below", "_r0", "_r1"), groups).withColumn(
         "_end", F.col("_below") + F.sum("_c").over(running)
     )
     start = F.col("_end") - F.col("_c")
 
     def at(rank: str) -> Column:
-        return F.max(F.when((start <= F.col(rank)) & (F.col(rank) < F.col("_end")), F.col("_v")))
+        return F.max(F.when((start <= F.col(rank)) & (F.col(rank) < F.col("_end")), F.col("_vin")))
 
     picked = ranked.groupBy(*groups).agg(at("_r0").alias("_x0"), at("_r1").alias("_x1"))
     position = (F.col("_n") - 1) * F.lit(0.5)
@@ -138,6 +145,8 @@ def exact_median(
         (F.col("_r1") - position) * F.col("_x0") + (position - F.col("_r0")) * F.col("_x1")
     )
     exact = join_on_keys(picked, ok.select(*groups, "_n", "_r0", "_r1"), groups).select(*groups, blend.alias("median"))
+    # Groups whose bracket missed; when there are none, adaptive execution sees the
+    # empty side and skips the fallback's scan.
     missed = checked.filter(~F.col("_ok")).select(*groups)
     fallback = join_on_keys(vals, missed, groups, "left_semi").groupBy(*groups).agg(F.percentile("_v", 0.5).alias("median"))
     return exact.unionByName(fallback)
