@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import bpe, secrets, simhash, syncmers
+from stepwise.llm import bpe, lines, passages, secrets, simhash, syncmers
 from stepwise.llm.batches import table
 
 
@@ -33,3 +33,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document, judged by who else in the corpus holds them."""
     return secrets.secret_report(table(spark, folder, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many documents hold."""
+    return lines.line_report(table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document holds."""
+    return passages.passage_report(table(spark, folder, "documents"))
