@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import bpe, lines, passages, secrets, simhash, syncmers
+from stepwise.llm import bpe, lines, packing, passages, secrets, simhash, syncmers, toxicity
 from stepwise.llm.batches import table
 
 
@@ -43,3 +43,13 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier document holds."""
     return passages.passage_report(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences that each hold every source's share."""
+    return packing.pack_by_mixture(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled ones that are not held out."""
+    return toxicity.toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
