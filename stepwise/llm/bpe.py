@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -141,6 +142,12 @@ class BytePairCoder:
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
 
 
+@lru_cache(maxsize=1)
+def coder_of(path: str) -> BytePairCoder:
+    """The coder of this process, so that later tasks know the words of earlier ones."""
+    return BytePairCoder(path)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``ids`` (packed little-endian unsigned 32-bit token ids) per document.
 
@@ -148,7 +155,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     empty and have no ids; repeated rows give repeated results; other columns are not read.
     """
     def make():
-        coder = BytePairCoder(vocabulary)
+        coder = coder_of(vocabulary)
         return lambda ids, texts: (ids, coder.encode(texts))
 
     rows = docs.select(docs[id_col].alias("id"), text_column(docs, text_col).alias("text"))
@@ -158,7 +165,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
 def round_trip_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode every document: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     def make():
-        coder = BytePairCoder(vocabulary)
+        coder = coder_of(vocabulary)
         digest = lambda raw: hashlib.sha256(raw).hexdigest()
 
         def apply(ids, texts):

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from stepwise.llm.batches import _slices, cut, text_column
 
-CACHE_WORDS = 400_000
+# Words that a worker process remembers, at about 200 bytes each.
+CACHE_WORDS = 1_200_000
 # Queue starts (one per source and task) that are sent to every executor; more are joined.
 BROADCAST_ROWS = 500_000
 _TOKENS = "doc_id long, source string, part int, before long, ids binary"
@@ -57,6 +59,12 @@ class WordTokenizer:
         return [b"".join([known[w] for w in words]) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """The tokenizer of this process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path, end_id)
+
+
 class Shares:
     """Closed form of the round robin for one source.
 
@@ -108,7 +116,7 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text_c
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[source_col].cast("string"), F.lit("")).alias("source"), text_column(docs, text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, queue, part = WordTokenizer(vocabulary, end_id), defaultdict(int), TaskContext.get().partitionId()
+        coder, queue, part = word_tokenizer(vocabulary, end_id), defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             for piece in _slices(batch):
                 ids, before = coder.encode(piece.column(2).to_pylist()), []

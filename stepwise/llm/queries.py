@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import bpe, lines, packing, passages, secrets, simhash, syncmers, toxicity
+from stepwise.llm import bpe, lines, packing, pages, passages, secrets, simhash, syncmers, toxicity
 from stepwise.llm.batches import table
 
 
@@ -53,3 +53,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones that are not held out."""
     return toxicity.toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, without its site's template."""
+    return pages.extract_pages(table(spark, folder, "pages"))

@@ -27,13 +27,18 @@ FILLERS = " .-_*'~^"
 _SUBSTITUTE, _FILLER, _DROPPED, _REPEAT = math.log(0.05), math.log(0.05), math.log(0.0005), math.log(0.2)
 _MARKS = re.escape("".join(STANDS_FOR) + FILLERS.strip())
 WORD = re.compile(r"[^\W\d_]+")
-# Letters mixed with stand-ins or fillers, a letter three times running, or lone letters in a row.
+HELD = re.compile(r"([^\W\d_])\1\1")
+# Letters mixed with stand-ins or fillers, or a letter three times running.
 DISGUISED = re.compile(
-    rf"(?<![^\s])(?=[{_MARKS}]*[^\W\d_])[^\W\d_{_MARKS}]*(?:[{_MARKS}]+[^\W\d_]+)+[{_MARKS}]*(?=[\s,;:?.]|$)"
+    rf"[{_MARKS}]*[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]+)+[{_MARKS}]*|[{_MARKS}]+[^\W\d_]+|[^\W\d_]+[{_MARKS}]+"
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
-    r"|(?<!\w)[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?!\w)"
 )
+# Punctuation around a word, and any sign repeated there, disguises nothing.
+EDGES = re.compile(r"""^(?:(\W)\1\1+|[!*.,;:?|"'(~^+_-]+)|(?:(\W)\2\2+|[!*.,;:?|"')~^+_-]+)+$""")
+# Lone letters in a row.
+SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 LONGEST = 60
+_NOTHING: dict[str, float] = {}
 STEMS = (4, 5, 6)
 
 
@@ -45,7 +50,8 @@ class CharacterModel:
         pairs = counts.sum(0) + 0.1
         backed = pairs / pairs.sum(1, keepdims=True)
         table = (counts + 5 * backed[None]) / (counts.sum(2, keepdims=True) + 5)
-        self.log = np.log(table).tolist()
+        # Half weight: rare words are what matters here, and the corpus hardly has them.
+        self.log = (0.5 * np.log(table)).tolist()
 
     @staticmethod
     def count(texts: list[str]) -> np.ndarray:
@@ -80,24 +86,26 @@ class CharacterModel:
 
 
 class Restorer:
-    """Distinct plain and restored words of a text."""
+    """Reads a text as tokens, and each token as plain and restored words."""
 
     def __init__(self, counts: np.ndarray):
-        self.model, self.known = CharacterModel(counts), {}
+        self.model = CharacterModel(counts)
 
-    def words(self, text: str) -> list[str]:
-        """Lower-case words in order, then those restored from disguises."""
+    @staticmethod
+    def tokens(text: str) -> list[str]:
+        """Lower-case tokens in order, then runs of letters that stand apart."""
         text = text.lower()
-        return WORD.findall(text) + [w for m in DISGUISED.finditer(text) for w in self._restored(m[0])]
+        return text.split() + [m[0] for m in SPACED.finditer(text)]
 
-    def _restored(self, seen: str) -> list[str]:
-        if seen not in self.known:
-            if len(self.known) > 200_000:
-                self.known = {}
-            # Longer runs are several words: each is restored by itself.
-            parts = [seen] if len(seen) <= LONGEST else [p for p in re.split(r"\s+", seen) if len(p) <= LONGEST]
-            self.known[seen] = [w for p in parts if (w := self.model.restore(p))]
-        return self.known[seen]
+    def words(self, token: str) -> list[str]:
+        """The words in a token, and those restored from its disguises."""
+        found = WORD.findall(token)
+        core = EDGES.sub("", token)
+        if len(found) == 1 and found[0] == core and not HELD.search(core):
+            return found
+        parts = [m[0] for m in DISGUISED.finditer(core)] if token[1:2] != " " else [token]
+        # No word is longer than LONGEST; a longer run is no disguise of one.
+        return found + [w for p in parts if len(p) <= LONGEST and (w := self.model.restore(p))]
 
 
 def stems(word: str) -> list[str]:
@@ -134,18 +142,18 @@ class Scorer:
         self.restorer, self.odds, self.weights, self.known = Restorer(counts), odds, weights, {}
 
     def features(self, text: str) -> list[float]:
-        words = self.restorer.words(text)
-        told = []
-        for word in set(words):
-            value = self.known.get(word)
-            if value is None:
+        tokens, told = self.restorer.tokens(text), {}
+        for token in set(tokens):
+            known = self.known.get(token)
+            if known is None:
                 if len(self.known) > 500_000:
                     self.known = {}
-                value = self.known[word] = max([self.odds.get(s, 0.0) for s in stems(word)])
-            if value:
-                told.append(value)
-        total = sum(told)
-        return [math.log1p(total), math.log1p(100 * total / (len(words) + 20)), max(told, default=0.0), 1.0]
+                known = {w: max([self.odds.get(s, 0.0) for s in stems(w)]) for w in self.restorer.words(token)}
+                known = self.known[token] = {w: o for w, o in known.items() if o} or _NOTHING
+            if known:
+                told.update(known)
+        total = sum(told.values())
+        return [math.log1p(total), math.log1p(100 * total / (len(tokens) + 20)), max(told.values(), default=0.0), 1.0]
 
     def __call__(self, text: str) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, float(np.dot(self.features(text), self.weights))))))
@@ -162,19 +170,20 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, importance: np.ndarray
     return weights
 
 
-def learn(labelled: DataFrame, counts: np.ndarray, sample: int, most: int) -> tuple[dict[str, float], np.ndarray]:
+def learn(rows: DataFrame, marks: DataFrame, counts: np.ndarray, sample: int, most: int) -> tuple[dict[str, float], np.ndarray]:
     """Log odds of telling stems, and the weights of a text's features.
 
-    ``labelled`` has id, text and toxic (0 or 1).  At most ``sample`` documents of each
+    ``rows`` has id and text, ``marks`` id and toxic (0 or 1).  At most ``sample`` documents of each
     label are read, chosen by a hash of the id.  Evidence counts the distinct words before
     a stem, so copies of one document add nothing.  The ``most`` strongest stems are kept.
     """
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
         return {}, np.array([0.0, 0.0, 0.0, 5.0 if sizes.get(1) else -5.0])
-    chosen = labelled.select("id", "toxic", F.xxhash64("id").alias("rank"))
-    picked = [chosen.where(F.col("toxic") == label).orderBy("rank", "id").limit(sample).select("id") for label in (0, 1)]
-    texts = labelled.join(F.broadcast(cut(picked[0].union(picked[1]).distinct())), "id").select("toxic", "text")
+    ranked = marks.withColumn("rank", F.xxhash64("id"))
+    picked = [ranked.where(F.col("toxic") == label).orderBy("rank", "id").limit(sample).select("id", "toxic") for label in (0, 1)]
+    # At most two samples of ids: small enough for every executor, so no text is moved.
+    texts = rows.join(F.broadcast(cut(picked[0].union(picked[1]))), "id").select("toxic", "text")
 
     def find():
         restorer = Restorer(counts)
@@ -182,8 +191,10 @@ def learn(labelled: DataFrame, counts: np.ndarray, sample: int, most: int) -> tu
         def apply(labels, texts):
             rows = set()
             for label, text in zip(labels, texts, strict=True):
-                words = restorer.words(text)
-                rows.update((stem, hash_of(before), label) for before, word in zip(["", *words], words) for stem in stems(word))
+                tokens = restorer.tokens(text)
+                for before, token in set(zip(["", *tokens], tokens)):
+                    place = hash_of(before)
+                    rows.update((stem, place, label) for word in restorer.words(token) for stem in stems(word))
             return [list(c) for c in zip(*rows, strict=True)] or [[], [], []]
 
         return apply
@@ -200,10 +211,10 @@ def learn(labelled: DataFrame, counts: np.ndarray, sample: int, most: int) -> tu
         scorer = Scorer(counts, odds, np.zeros(4))
         return lambda labels, texts: (labels, [scorer.features(t) for t in texts])
 
-    rows = map_slices(texts, measure, "toxic int, features array<double>").collect()
-    labels = np.array([r["toxic"] for r in rows], float)
+    measured = map_slices(texts, measure, "toxic int, features array<double>").collect()
+    labels = np.array([r["toxic"] for r in measured], float)
     importance = np.where(labels == 1, sizes[1] / read[1], sizes[0] / read[0])
-    return odds, fit_weights(np.array([r["features"] for r in rows]), labels, importance / importance.mean())
+    return odds, fit_weights(np.array([r["features"] for r in measured]), labels, importance / importance.mean())
 
 
 def hash_of(word: str) -> int:
@@ -231,7 +242,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = letter_counts(docs, text_col)
     rows = docs.select(docs[id_col].alias("id"), text_column(docs, text_col).alias("text"))
     marks = labels.where(~held_out(labels[id_col])).where(F.col("toxic").isin(0, 1)).groupBy(labels[id_col].alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    odds, weights = learn(rows.join(marks, "id").select("id", "text", "toxic"), counts, sample, most)
+    marks = cut(marks.join(rows.select("id").distinct(), "id", "left_semi"))
+    odds, weights = learn(rows, marks, counts, sample, most)
 
     def make():
         scorer = Scorer(counts, odds, weights)
