@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import bpe, lines, packing, pages, passages, secrets, simhash, syncmers, toxicity
+from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, secrets, simhash, syncmers, toxicity
 from stepwise.llm.batches import table
 
 
@@ -58,3 +58,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, without its site's template."""
     return pages.extract_pages(table(spark, folder, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9."""
+    return embeddings.vector_report(table(spark, folder, "embeddings"))
