@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
-from stepwise.operators.events import first_copies
+from stepwise.operators.events import CORE_COLUMNS, first_copies, narrowed
 from stepwise.operators.profile import VISITOR_PROFILE_SQL
 from stepwise.operators.profile_state import merge_states, partial_state, state_to_profile
 
@@ -63,7 +63,7 @@ def apply_batch(spark: SparkSession, root: str, key: str, batch: DataFrame, role
     if key in commits:
         return False
     version = max(commits.values(), default=0) + 1
-    fresh = first_copies(batch).filter(F.col(C.VISITOR).isNotNull())
+    fresh = first_copies(narrowed(batch, CORE_COLUMNS))
     if commits:
         applied = spark.read.parquet(os.path.join(root, "ids")).select(C.EVENT_ID)
         fresh = fresh.join(applied, C.EVENT_ID, "left_anti")
@@ -85,7 +85,9 @@ def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, root: str, roles:
     day = F.to_date(C.RECEIVED)
     days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
-        apply_batch(spark, root, d.isoformat(), raw.filter(day == F.lit(d)), roles)
+        start = F.lit(d).cast("timestamp")
+        within = (F.col(C.RECEIVED) >= start) & (F.col(C.RECEIVED) < start + F.make_dt_interval(days=F.lit(1)))
+        apply_batch(spark, root, d.isoformat(), raw.filter(within), roles)
     return stored_profile(spark, root)
 
 

@@ -1,121 +1,65 @@
 """Re-engagement alerts: flag an unfinished test taker once they have been idle a day.
 
-A custom stateful operator (``applyInPandasWithState``) keeps, per visitor, what
-they have done and when they were last seen, and arms an event-time timer at
-``last_seen + idle``.  When the watermark passes that time and the visitor has
-started or resumed without finishing, one alert is emitted; new activity re-arms
-the timer.  State per visitor is a handful of numbers, so a busy visitor costs the
-same as any other.
+Each micro-batch refreshes the state of the visitors it touches: what they have done, when
+they were last seen, and their latest account.  The clock is the latest arrival so far.  A
+visitor who started or resumed, has not finished, and was last seen ``idle_hours`` before
+the clock gets one alert for that idle spell.  No row is ever too late to count: a finish
+that arrives before the alert is due prevents it, however old it is.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
+from stepwise.streaming.copies import events_of, store_copies, touched_visitors
+from stepwise.streaming.profile import latest_state
 from stepwise.streaming.source import event_stream, run_until_done
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("anonymous_id", T.StringType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("dropoff_stage", T.StringType()),
-        T.StructField("last_seen", T.TimestampType()),
-        T.StructField("alert_at", T.TimestampType()),
-    ]
-)
+ALERT_COLUMNS = ["anonymous_id", "user_id", "dropoff_stage", "last_seen", "alert_at"]
 
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("starts", T.LongType()),
-        T.StructField("resumes", T.LongType()),
-        T.StructField("answers", T.LongType()),
-        T.StructField("finishes", T.LongType()),
-        T.StructField("last_seen_us", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("alerted_us", T.LongType()),
-    ]
-)
 
+def visitor_state(events: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Per visitor: steps done, last time seen and the account of the latest signed-in event."""
+    done = lambda name: F.coalesce(F.bool_or(F.col(C.STEP) == name), F.lit(False))
+    signed_in = F.when(F.col(C.ACCOUNT).isNotNull(), F.struct(C.TS, C.EVENT_ID))
+    return events.filter(F.col(C.TS).isNotNull()).groupBy(C.VISITOR).agg(
+        done(roles.start).alias("started"), done(roles.resume).alias("resumed"), done(roles.answer).alias("answered"),
+        done(roles.finish).alias("finished"), F.max(C.TS).alias("last_seen"), F.max_by(C.ACCOUNT, signed_in).alias("user_id"),
+    )
 
-def _tracker(roles: Roles, idle_us: int):
-    # The closure runs in Python workers: capture plain values, not package objects.
-    start, resume, answer, finish = roles.start, roles.resume, roles.answer, roles.finish
-    step, account = C.STEP, C.ACCOUNT
-
-    def alert(key: tuple, values: tuple) -> pd.DataFrame:
-        starts, _, answers, _, last_us, user, _ = values
-        stage = "start" if not starts else ("answer" if not answers else "finish")
-        return pd.DataFrame(
-            {
-                "anonymous_id": [key[0]],
-                "user_id": pd.array([user], dtype="Int64"),
-                "dropoff_stage": [stage],
-                "last_seen": [pd.Timestamp(last_us, unit="us")],
-                "alert_at": [pd.Timestamp(last_us + idle_us, unit="us")],
-            }
-        )
-
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            values = state.get
-            starts, resumes, answers, finishes, last_us, user, alerted = values
-            if (starts or resumes) and not finishes and alerted != last_us:
-                state.update((starts, resumes, answers, finishes, last_us, user, last_us))
-                yield alert(key, values)
-            return
-        starts, resumes, answers, finishes, last_us, user, alerted = (
-            state.get if state.exists else (0, 0, 0, 0, None, None, None)
-        )
-        for pdf in batches:
-            ev = pdf[step]
-            starts += int((ev == start).sum())
-            resumes += int((ev == resume).sum())
-            answers += int((ev == answer).sum())
-            finishes += int((ev == finish).sum())
-            named = pdf[pdf[account].notna()]
-            latest = int(pdf["_ts_us"].max())
-            if len(named) and (last_us is None or int(named["_ts_us"].max()) >= last_us):
-                user = int(named.loc[named["_ts_us"].idxmax(), account])
-            last_us = latest if last_us is None else max(last_us, latest)
-        state.update((starts, resumes, answers, finishes, last_us, user, alerted))
-        if (starts or resumes) and not finishes:
-            state.setTimeoutTimestamp(int((last_us + idle_us) // 1000))
 
-    return track
+def due_alerts(state: DataFrame, clock, idle_hours: int) -> DataFrame:
+    """Alerts for the unfinished visitors who have been idle long enough by ``clock``."""
+    due = F.col("last_seen") + F.make_dt_interval(hours=F.lit(idle_hours))
+    idle = state.filter((F.col("started") | F.col("resumed")) & ~F.col("finished") & (due <= F.lit(clock)))
+    stage = F.when(~F.col("started"), "start").when(~F.col("answered"), "answer").otherwise("finish")
+    return idle.select(F.col(C.VISITOR).alias("anonymous_id"), "user_id", stage.alias("dropoff_stage"), "last_seen", due.alias("alert_at"))
 
 
-def alert_stream(events: DataFrame, idle_hours: int = 24, delay: str = "3 days", roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Streaming alerts from a stream of events (one per event id)."""
-    timed = (
-        events.filter(F.col(C.VISITOR).isNotNull() & F.col(C.TS).isNotNull())
-        .withColumn("_ts_us", F.unix_micros(C.TS))
-        .select(C.VISITOR, C.ACCOUNT, C.STEP, C.TS, "_ts_us")
-        .withWatermark(C.TS, delay)
-    )
-    return timed.groupBy(C.VISITOR).applyInPandasWithState(
-        _tracker(roles, idle_hours * 3_600_000_000),
-        ALERT_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+def apply_alert_batch(root: str, batch: DataFrame, batch_id: int, idle_hours: int = 24, roles: Roles = DEFAULT_ROLES) -> None:
+    """Refresh the state under ``root`` with one micro-batch and store the alerts now due."""
+    spark, states, alerts = batch.sparkSession, os.path.join(root, "state"), os.path.join(root, "alerts")
+    copies = store_copies(root, batch, batch_id)
+    changed = visitor_state(events_of(copies, touched_visitors(copies, batch_id)), roles)
+    changed.write.mode("overwrite").parquet(os.path.join(states, f"batch_id={batch_id}"))
+    clock = copies.select(F.max(C.RECEIVED)).scalar()
+    due = due_alerts(latest_state(spark, states, before=batch_id + 1), clock, idle_hours)
+    if batch_id:
+        earlier = spark.read.parquet(alerts).filter(F.col("batch_id") < batch_id).select("anonymous_id", "last_seen")
+        due = due.join(earlier, ["anonymous_id", "last_seen"], "left_anti")
+    due.select(ALERT_COLUMNS).write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
 
 
 def run_alerts(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None, idle_hours: int = 24) -> DataFrame:
-    """Process all input available now; alerts are appended to ``root/alerts``."""
-    events = event_stream(spark, folder, files_per_batch=files_per_batch).dropDuplicates([C.EVENT_ID])
-    out = os.path.join(root, "alerts")
+    """Process all input available now; alerts are kept under ``root/alerts``."""
+    stream = event_stream(spark, folder, files_per_batch=files_per_batch)
     run_until_done(
-        alert_stream(events, idle_hours).writeStream.format("parquet").option("path", out),
+        stream.writeStream.foreachBatch(lambda batch, number: apply_alert_batch(root, batch, number, idle_hours)),
         os.path.join(root, "checkpoint"),
     )
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    return spark.read.parquet(os.path.join(root, "alerts")).drop("batch_id")

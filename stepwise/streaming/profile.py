@@ -1,14 +1,11 @@
 """Live visitor profile and live funnel totals from the event stream.
 
-Each micro-batch (``foreachBatch``) keeps the first-arrived copy of every event id
-it carries (the batch rule of ``first_copies``), skips ids that earlier batches
-already applied, and merges the per-visitor state of the rest into the visitors'
-previous state.  The profile state is mergeable (counts, minima, maxima), so only
-the visitors a batch touches are rewritten: their new state is appended to a change
-log, ``changes/batch_id=<n>``, and the applied ids to ``ids/batch_id=<n>``.  Both
-folders are overwritten by a replay of the same batch, which reads only earlier
-batches, so a replayed batch writes the same rows.  The current profile is the
-latest row of each visitor in the change log.
+An event is its first-arrived copy over all batches so far (``streaming.copies``).  Each
+micro-batch recomputes the state of the visitors it touches, those of any copy of its
+event ids included, and appends it to a change log, ``changes/batch_id=<n>``.  So the
+profile equals the batch query whatever order and batch sizes the log arrives in, and a
+replayed batch writes the same rows again.  The current profile is the latest row of each
+visitor in the change log.
 """
 
 from __future__ import annotations
@@ -21,10 +18,10 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.operators.cleaning import is_new_visitor
-from stepwise.operators.events import CORE_COLUMNS, first_copies, narrowed
 from stepwise.operators.funnels import FUNNEL_TOTALS_SQL, funnel_totals
 from stepwise.operators.profile import VISITOR_PROFILE_SQL, stage_flags
-from stepwise.operators.profile_state import merge_states, partial_state, state_to_profile
+from stepwise.operators.profile_state import partial_state, state_to_profile
+from stepwise.streaming.copies import events_of, store_copies, touched_visitors
 from stepwise.streaming.source import event_stream, run_until_done
 
 
@@ -37,33 +34,17 @@ def latest_state(spark: SparkSession, changes: str, before: int | None = None) -
     return log.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") == 1).drop("_k", "batch_id")
 
 
-def _stored(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def apply_profile_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, roles: Roles = DEFAULT_ROLES) -> None:
     """Merge one micro-batch of raw arrivals into the change log under ``root``."""
-    changes, ids = os.path.join(root, "changes"), os.path.join(root, "ids")
-    fresh = first_copies(narrowed(batch, CORE_COLUMNS)).filter(F.col(C.VISITOR).isNotNull())
-    if _stored(spark, ids):
-        applied = spark.read.parquet(ids).filter(F.col("batch_id") < batch_id).select(C.EVENT_ID)
-        fresh = fresh.join(applied, C.EVENT_ID, "left_anti")
-    # Pinned once, so the ids and the state written below come from the same rows.
-    fresh = fresh.select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS).checkpoint(eager=True)
-    update = partial_state(fresh, roles)
-    if _stored(spark, changes):
-        previous = latest_state(spark, changes, before=batch_id).join(update.select(C.VISITOR), C.VISITOR, "left_semi")
-        update = merge_states(previous, update, roles)
-    fresh.select(C.EVENT_ID).write.mode("overwrite").parquet(os.path.join(ids, f"batch_id={batch_id}"))
-    update.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-        os.path.join(changes, f"batch_id={batch_id}")
-    )
+    copies = store_copies(root, batch, batch_id)
+    visitors = touched_visitors(copies, batch_id)
+    # A visitor whose only events turned out to be another's stays in the log with none.
+    update = visitors.join(partial_state(events_of(copies, visitors), roles), C.VISITOR, "left").fillna(0, ["event_count"])
+    update.write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch_id={batch_id}"))
 
 
 def current_profile(spark: SparkSession, root: str) -> DataFrame:
-    return state_to_profile(latest_state(spark, os.path.join(root, "changes")))
+    return state_to_profile(latest_state(spark, os.path.join(root, "changes")).filter("event_count > 0"))
 
 
 def live_funnel_totals(profile: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:

@@ -10,14 +10,15 @@ from stepwise.sources.tables import TRACK_EVENTS
 def event_stream(
     spark: SparkSession, folder: str, pattern: str = "track_events*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files in ``folder`` matching ``pattern`` with the declared schema.
+    """Stream the Parquet tables in ``folder`` matching ``pattern`` with the declared schema.
 
+    A table may be one file, several files, or a folder of part files.
     ``files_per_batch`` caps how many new files one micro-batch takes.
     """
-    reader = spark.readStream.schema(TRACK_EVENTS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(TRACK_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def run_until_done(writer, checkpoint: str) -> None:
