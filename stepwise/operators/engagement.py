@@ -319,30 +319,8 @@ def time_between_questions(log: DataFrame, questions: DataFrame, roles: Roles =
 
 
 # Reference SQL (DuckDB).
-def _buckets_sql(finished: int) -> str:
-    return with_visitor_tables(
-        f"""SELECT CAST(sum(CASE WHEN answer_count < 10 THEN 1 ELSE 0 END) AS BIGINT) AS less_than_10,
-  CAST(sum(CASE WHEN answer_count BETWEEN 10 AND 28 THEN 1 ELSE 0 END) AS BIGINT) AS between_10_28,
-  CAST(sum(CASE WHEN answer_count > 28 THEN 1 ELSE 0 END) AS BIGINT) AS more_than_28
-FROM answer_counts c JOIN attempt_status a USING (anonymous_id)
-WHERE a.finished = {finished} AND c.answer_count < 55"""
-    )
 
 
-ANSWER_BUCKETS_FINISHERS_SQL = _buckets_sql(1)
-ANSWER_BUCKETS_NONFINISHERS_SQL = _buckets_sql(0)
-_DETAIL_CTE = """
-detail AS (
-  SELECT c.anonymous_id, c.answer_count, a.finished
-  FROM answer_counts c JOIN attempt_status a USING (anonymous_id)
-  WHERE a.finished = 1 AND c.answer_count < 55
-)"""
-ANSWER_DEPTH_DETAIL_SQL = with_visitor_tables("SELECT * FROM detail ORDER BY answer_count DESC", _DETAIL_CTE)
-ANSWER_DEPTH_MEAN_SQL = with_visitor_tables(
-    """SELECT CAST(trunc(sum(answer_count) / count(answer_count)) AS BIGINT) AS mean_trunc,
-  CAST(avg(answer_count) AS DOUBLE) AS mean_exact FROM detail""",
-    _DETAIL_CTE,
-)
 _BOUNCE_CTE = """
 bounce AS (
   SELECT l.* FROM landing_counts l
@@ -390,18 +368,6 @@ INTERACTION_RATES_SQL = with_visitor_tables(
   count(DISTINCT anonymous_id) / (SELECT count(DISTINCT anonymous_id) FROM clean) AS visitor_rate
 FROM clean GROUP BY event, question_type"""
 )
-QUESTION_DROPOFF_SQL = with_visitor_tables(
-    """SELECT CAST(l.question_sequence AS INTEGER) AS question_sequence, CAST(q.section AS INTEGER) AS section,
-  count(*) AS visitors, count(*) / sum(count(*)) OVER () AS share
-FROM (
-  SELECT a.anonymous_id,
-    (SELECT c.question_sequence FROM clean c
-     WHERE c.anonymous_id = a.anonymous_id AND c.event = 'attempted_question'
-     ORDER BY c.event_order DESC LIMIT 1) AS question_sequence
-  FROM attempt_status a WHERE a.started = 1 AND a.resumed = 0 AND a.finished = 0) l
-LEFT JOIN questions q ON q.question_sequence = l.question_sequence
-GROUP BY l.question_sequence, q.section"""
-)
 QUESTION_TIMING_SQL = with_visitor_tables(
     """SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, q.question_type,
   count(c.event_id) AS answers,
@@ -428,31 +394,6 @@ FROM (
   WHERE a.anonymous_id NOT IN (SELECT anonymous_id FROM clean WHERE event = 'attempted_finishing_test')
 )""",
 )
-SECTION_BREAK_DROPOFF_SQL = with_visitor_tables(
-    """SELECT *, CASE WHEN starters = 0 THEN NULL ELSE reached / starters END AS reach_rate,
-  CASE WHEN reached = 0 THEN NULL ELSE "left" / reached END AS left_rate
-FROM (
-SELECT CAST(b.section AS INTEGER) AS section, CAST(b.last_question AS INTEGER) AS last_question,
-  CAST(b.next_question AS INTEGER) AS next_question,
-  (SELECT count(*) FROM attempt_status WHERE started = 1) AS starters,
-  count(r.anonymous_id) AS reached,
-  count(r.anonymous_id) - count(n.anonymous_id) AS "left"
-FROM breaks b
-LEFT JOIN (SELECT DISTINCT c.anonymous_id, c.question_sequence FROM clean c
-           JOIN attempt_status a ON a.anonymous_id = c.anonymous_id AND a.started = 1
-           WHERE c.event = 'attempted_question') r ON r.question_sequence = b.last_question
-LEFT JOIN (SELECT DISTINCT anonymous_id, question_sequence FROM clean WHERE event = 'attempted_question') n
-  ON n.anonymous_id = r.anonymous_id AND n.question_sequence = b.next_question
-GROUP BY b.section, b.last_question, b.next_question)""",
-    """bounds AS (
-  SELECT section, max(question_sequence) AS last_question, min(question_sequence) AS first_question
-  FROM questions GROUP BY section
-),
-breaks AS (
-  SELECT * FROM (SELECT section, last_question, lead(first_question) OVER (ORDER BY section) AS next_question
-                 FROM bounds) WHERE next_question IS NOT NULL
-)""",
-)
 TIME_BETWEEN_QUESTIONS_SQL = with_visitor_tables(
     f"""SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, CAST(q.section AS INTEGER) AS section,
   count(g.n) AS follow_ups,

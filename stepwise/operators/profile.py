@@ -107,31 +107,6 @@ FROM firsts f JOIN agg a USING (anonymous_id)
 """
 )
 
-STAGE_FLAGS_BODY = """
-stage_flags AS (
-  SELECT anonymous_id,
-    CAST(max(CASE WHEN event = 'attempted_starting_test' THEN 1 ELSE 0 END) AS INTEGER) AS started,
-    CAST(max(CASE WHEN event = 'attempted_question' THEN 1 ELSE 0 END) AS INTEGER) AS attempted_questions,
-    CAST(max(CASE WHEN event = 'attempted_finishing_test' THEN 1 ELSE 0 END) AS INTEGER) AS finished,
-    CAST(max(CASE WHEN event = 'viewed_report_overview_slide' THEN 1 ELSE 0 END) AS INTEGER) AS viewed_overview,
-    CAST(max(CASE WHEN event = 'viewed_full_report' THEN 1 ELSE 0 END) AS INTEGER) AS viewed_full_report
-  FROM clean
-  WHERE event IN ('attempted_starting_test', 'attempted_question', 'attempted_finishing_test',
-                  'viewed_report_overview_slide', 'viewed_full_report')
-  GROUP BY anonymous_id
-)"""
-
-ATTEMPT_STATUS_BODY = """
-attempt_status AS (
-  SELECT anonymous_id,
-    CAST(max(CASE WHEN event = 'attempted_starting_test' THEN 1 ELSE 0 END) AS INTEGER) AS started,
-    CAST(max(CASE WHEN event = 'attempted_resuming_test' THEN 1 ELSE 0 END) AS INTEGER) AS resumed,
-    CAST(max(CASE WHEN event = 'attempted_finishing_test' THEN 1 ELSE 0 END) AS INTEGER) AS finished
-  FROM clean
-  WHERE event IN ('attempted_starting_test', 'attempted_resuming_test', 'attempted_finishing_test')
-  GROUP BY anonymous_id
-)"""
-
 ANSWER_COUNTS_BODY = """
 answer_counts AS (
   SELECT anonymous_id, count(*) AS answer_count FROM clean
@@ -147,12 +122,10 @@ landing_counts AS (
 
 def with_visitor_tables(body: str, *extra: str) -> str:
     """Clean-log CTEs, the per-visitor tables and ``extra`` CTEs, then ``body``."""
-    ctes = [CLEAN_LOG_CTES, STAGE_FLAGS_BODY, ATTEMPT_STATUS_BODY, ANSWER_COUNTS_BODY, LANDING_COUNTS_BODY, *extra]
+    ctes = [CLEAN_LOG_CTES, ANSWER_COUNTS_BODY, LANDING_COUNTS_BODY, *extra]
     return "WITH " + ",".join(ctes) + "\n" + body
 
 
-STAGE_FLAGS_SQL = with_visitor_tables("SELECT * FROM stage_flags")
-ATTEMPT_STATUS_SQL = with_visitor_tables("SELECT * FROM attempt_status")
 ANSWER_COUNTS_SQL = with_visitor_tables("SELECT * FROM answer_counts")
 LANDING_COUNTS_SQL = with_visitor_tables("SELECT * FROM landing_counts")
 STEP_ACTORS_SQL = with_clean_log(

@@ -150,18 +150,6 @@ def resume_gap(log: DataFrame, edges: tuple[int, ...] = (3600, 86400, 604800), r
 _TOTALS = """SELECT count(*) AS total_users, CAST(sum(started) AS BIGINT) AS started_count,
   CAST(sum(resumed) AS BIGINT) AS resumed_count, CAST(sum(finished) AS BIGINT) AS finished_count
 FROM attempt_status"""
-RESUMED_FINISHED_SQL = with_visitor_tables(_TOTALS + " WHERE resumed = 1 AND finished = 1")
-RESUMED_UNFINISHED_SQL = with_visitor_tables(_TOTALS + " WHERE resumed = 1 AND finished = 0")
-RESUMPTION_RATE_SQL = with_visitor_tables(
-    """SELECT interrupted, resumed, recovered,
-  CASE WHEN interrupted = 0 THEN NULL ELSE resumed / interrupted END AS resume_rate,
-  CASE WHEN resumed = 0 THEN NULL ELSE recovered / resumed END AS recovery_rate
-FROM (
-  SELECT count(*) FILTER (WHERE started = 1 AND (resumed = 1 OR finished = 0)) AS interrupted,
-    count(*) FILTER (WHERE started = 1 AND resumed = 1) AS resumed,
-    count(*) FILTER (WHERE started = 1 AND resumed = 1 AND finished = 1) AS recovered
-  FROM attempt_status)"""
-)
 LOAD_REMINDERS_SQL = """
 SELECT reminder_id, user_id, anonymous_id, variant, lower(trim(channel)) AS channel, dropoff_stage,
   status, sent_at, delivered_at

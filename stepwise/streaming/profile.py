@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.operators.cleaning import is_new_visitor
-from stepwise.operators.funnels import FUNNEL_TOTALS_SQL, funnel_totals
+from stepwise.operators.funnels import funnel_totals
 from stepwise.operators.profile import VISITOR_PROFILE_SQL, stage_flags
 from stepwise.operators.profile_state import partial_state, state_to_profile
 from stepwise.streaming.copies import events_of, store_copies, touched_visitors
@@ -85,4 +85,3 @@ def published_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB): after all input the results equal the batch computations.
 STREAM_VISITOR_PROFILE_SQL = VISITOR_PROFILE_SQL
-STREAM_FUNNEL_TOTALS_SQL = FUNNEL_TOTALS_SQL
