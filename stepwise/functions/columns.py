@@ -114,7 +114,7 @@ def classify_agent(agent: str | Column, rules: list[tuple[str, list[str]]], defa
 
 def normalise_reason(reason: str | Column) -> Column:
     """Trim, lower-case and squeeze white space; free-text ``other: ...`` becomes ``other``."""
-    r = F.lower(F.regexp_replace(F.trim(col(reason)), r"\s+", " "))
+    r = F.lower(F.trim(F.regexp_replace(col(reason), r"\s+", " ")))
     return F.when(r.startswith("other:"), F.lit("other")).otherwise(r)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio
 from stepwise.functions.frames import flag_match_within
+from stepwise.session import file_system
 from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed
 
 SCHEDULE_COLUMNS = [
@@ -50,6 +51,20 @@ def current_bookings(state: DataFrame) -> DataFrame:
     return state.filter(F.col("op") != "delete")
 
 
+def apply_changes(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Merge a batch of changes into the booking state stored under ``root``; return live bookings.
+
+    Every merge writes a new version folder, so a failed one leaves the last state as it was.
+    """
+    path, fs = file_system(spark, root)
+    written = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+    done = [int(p.getName().removeprefix("v=")) for p in written if fs.exists(file_system(spark, f"{p}/_SUCCESS")[0])]
+    state = spark.read.schema(changes.schema).parquet(f"{root}/v={max(done)}") if done else None
+    target = f"{root}/v={max(done, default=0) + 1}"
+    merge_bookings(state, changes).write.mode("overwrite").parquet(target)
+    return current_bookings(spark.read.schema(changes.schema).parquet(target))
+
+
 def schedule_attendance(bookings: DataFrame, raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Share of non-cancelled bookings where the account started or resumed near the slot.
 

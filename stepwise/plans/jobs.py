@@ -369,11 +369,8 @@ def load_reminders(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_test_schedules(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the booking change log into the stored booking state; return live bookings."""
-    path = table_path(spark, "test_schedules_state", folder)
-    changes = read_from(spark, folder, "test_schedules")
-    state = schedules.merge_bookings(None, changes)
-    state.write.mode("overwrite").parquet(path)
-    return schedules.current_bookings(spark.read.schema(SCHEMAS["test_schedules"]).parquet(path))
+    path = table_path(spark, "test_schedules_versions", folder)
+    return schedules.apply_changes(spark, path, read_from(spark, folder, "test_schedules"))
 
 
 def schedule_attendance(spark: SparkSession, folder: str) -> DataFrame:

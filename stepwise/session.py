@@ -58,3 +58,9 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     if source is not None:
         parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16])
     return os.path.join(*parts, name)
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

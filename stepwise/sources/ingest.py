@@ -118,9 +118,13 @@ def ingest_track_events(spark: SparkSession, raw: DataFrame, event_table: str, q
 
     Returns the stored event table.
     """
-    rejected = quarantine_rows(raw).withColumn("received_date", utc_date(C.RECEIVED))
+    rejected = quarantine_rows(raw)
+    # A delivery is named by what it holds: a repeat overwrites itself, never another one.
+    content = F.sum(F.xxhash64(*rejected.columns).cast("decimal(38,0)")).cast("string")
+    delivery = rejected.agg(F.coalesce(content, F.lit("0"))).first()[0]
+    rejected = rejected.withColumn("delivery", F.lit(f"d{delivery}")).withColumn("received_date", utc_date(C.RECEIVED))
     with _dynamic_overwrite(spark):
-        rejected.write.mode("overwrite").partitionBy("received_date").parquet(quarantine_table)
+        rejected.write.mode("overwrite").partitionBy("received_date", "delivery").parquet(quarantine_table)
     merge_partitions(spark, valid_events(raw), event_table, "event_date", first_copies)
     return spark.read.parquet(event_table)
 

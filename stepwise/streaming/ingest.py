@@ -6,7 +6,6 @@ batch), ids already stored by earlier batches are skipped, and the rest is writt
 to ``events/batch_id=<n>/event_date=<d>``; rejected rows go to
 ``quarantine/batch_id=<n>``.  A batch always rewrites its own folders, so a batch
 replayed after a stop writes the same rows again and nothing is lost or doubled.
-The skip looks only at stored partitions of the dates the batch touches.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise import config as C
+from stepwise.session import file_system
 from stepwise.sources.ingest import (
     INGEST_TRACK_EVENTS_SQL,
     QUARANTINE_INVALID_EVENTS_SQL,
@@ -28,21 +28,14 @@ from stepwise.sources.tables import TRACK_EVENTS
 from stepwise.streaming.source import event_stream, run_until_done
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, event_table: str, quarantine_table: str) -> None:
     """Store one micro-batch: new valid events and all rejected rows."""
     spark = batch.sparkSession
     fresh = valid_events(batch)
-    stored = _stored(spark, event_table)
-    if stored is not None:
-        dates = fresh.select("event_date").distinct()
-        earlier = stored.filter(F.col("batch_id") < batch_id).join(dates, "event_date", "left_semi")
+    path, files = file_system(spark, event_table)
+    if files.exists(path):
+        # Copies of an event can differ in date, so ids are looked up in all of them.
+        earlier = spark.read.parquet(event_table).filter(F.col("batch_id") < batch_id)
         fresh = fresh.join(earlier.select(C.EVENT_ID), C.EVENT_ID, "left_anti")
     fresh.write.mode("overwrite").partitionBy("event_date").parquet(os.path.join(event_table, f"batch_id={batch_id}"))
     quarantine_rows(batch).write.mode("overwrite").parquet(os.path.join(quarantine_table, f"batch_id={batch_id}"))
