@@ -12,6 +12,8 @@ which adaptive execution can split when one visitor dominates a partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +55,11 @@ def _last_where(value: Column, cond: Column) -> Column:
     return F.max_by(value, F.when(cond, order_key()))
 
 
-def visitor_summary(events: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+def visitor_summary(events: DataFrame, roles: Roles = DEFAULT_ROLES, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per visitor: first event, and count, first and last time of each role.
 
+    ``by`` names columns that split a visitor's events into separate histories.
+
     ``events`` holds one row per event id.  Beyond the stored profile columns the
     summary carries a few first/last values that several analyses read; Catalyst
     drops the ones a query does not use.
@@ -95,7 +99,7 @@ def visitor_summary(events: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
         aggs.append(_last_where(F.col("question_sequence"), ev == F.lit(roles.answer)).alias("last_question"))
     return (
         with_visitor(events)
-        .groupBy(C.VISITOR)
+        .groupBy(C.VISITOR, *by)
         .agg(*aggs)
         .withColumn("first_event", F.col("_first.event"))
         .withColumn("first_time", F.col("_first.time"))
@@ -143,16 +147,27 @@ def carryover_visitors(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
     return summary.filter((F.col("finish_count") > 0) & (F.col("start_count") == 0)).select(C.VISITOR)
 
 
+Period = tuple[dt.datetime, dt.datetime]
+
+
+def within(events: DataFrame, period: Period | None) -> DataFrame:
+    """Events from the period's start up to, but not at, its end; every event without a period."""
+    if period is None:
+        return events
+    start, end = period
+    return events.filter((F.col(C.TS) >= F.lit(start)) & (F.col(C.TS) < F.lit(end)))
+
+
 def clean_tables(
-    raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] | None = None
+    raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] | None = None, period: Period | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The clean log and the clean visitor summaries, from one de-duplication of ``raw``.
 
     Both come from the same de-duplicated events, so a query that reads both
     shuffles the raw log once (the plan reuses that exchange).  ``columns`` limits
-    the raw columns read (all by default).
+    the raw columns read (all by default); a ``period`` is cleaned as an extract of its own.
     """
-    events = with_visitor(first_copies(narrowed(raw, columns) if columns else raw))
+    events = with_visitor(within(first_copies(narrowed(raw, columns) if columns else raw), period))
     summary = visitor_summary(events, roles).filter(is_new_visitor(roles))
     return events.join(summary.select(C.VISITOR), C.VISITOR, "left_semi"), summary
 
@@ -165,12 +180,34 @@ def clean_log(raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] |
     return clean_tables(raw, roles, columns)[0]
 
 
-def clean_events(raw: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int | None = None) -> DataFrame:
-    """The clean log with ``event_order``, each visitor's events numbered in time order."""
-    log = clean_log(raw, roles).select(*LOG_COLUMNS)
+def clean_steps(
+    raw: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int | None = None, period: Period | None = None
+) -> DataFrame:
+    """Id, visitor, name and time of every clean event with ``event_order``, its place in the
+    visitor's history."""
+    log = clean_tables(raw, roles, CORE_COLUMNS, period)[0].select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
     return number_rows(log, C.VISITOR, sort_columns(), "event_order", partitions)
 
 
+def clean_events(
+    raw: DataFrame,
+    roles: Roles = DEFAULT_ROLES,
+    partitions: int | None = None,
+    period: Period | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """The clean log with ``event_order``, each visitor's events numbered in time order.
+
+    ``period`` (start, end; the end excluded) cuts the log before visitors are judged and
+    events numbered.  Only narrow rows are numbered; the order is joined back to the other
+    ``columns`` (all by default) on the event id, by which they are already partitioned.
+    """
+    columns = columns or LOG_COLUMNS
+    order = clean_steps(raw, roles, partitions, period).select(C.EVENT_ID, "event_order")
+    events = first_copies(narrowed(raw, columns))
+    return events.join(order, C.EVENT_ID).select(*columns, "event_order")
+
+
 def event_sequence(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every event (one per event id) numbered within its visitor; NULL visitors form one group."""
     events = first_copies(narrowed(raw, CORE_COLUMNS)).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)

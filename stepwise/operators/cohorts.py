@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise import config as C
+from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio, utc_date
 from stepwise.operators.profile import with_visitor_tables
 
@@ -42,6 +43,48 @@ def cohort_retention(log: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
 
 
+def _period_number(grain: str, day: Column) -> Column:
+    """Running number of the week (from Monday) or month that holds ``day``."""
+    if grain == "week":
+        return (F.datediff(F.trunc(day, "week"), F.lit("1970-01-05").cast("date")) / 7).cast("int")
+    return F.year(day) * 12 + F.month(day)
+
+
+def cohort_completion(log: DataFrame, summary: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Weekly and monthly start cohorts: members active in each later period, and finished by then.
+
+    Someone's first finish is an activity of its period, so new finishers are counted among the
+    active and summed up over the cohort's few periods.
+    """
+    timed = log.filter(F.col(C.TS).isNotNull())
+    members = action_cohorts(summary).select(C.VISITOR, "entered_at")
+    finishes = (
+        timed.filter(F.col(C.STEP) == roles.finish).select(C.VISITOR, C.TS).join(members, C.VISITOR)
+        .filter(F.col(C.TS) >= F.col("entered_at")).groupBy(C.VISITOR).agg(utc_date(F.min(C.TS)).alias("finished_on"))
+    )
+    days = timed.select(C.VISITOR, utc_date(C.TS).alias("day")).distinct()
+    entered = utc_date("entered_at")
+    spans = F.array(*[
+        F.struct(
+            F.lit(g).alias("grain"), F.trunc(entered, g).alias("cohort"),
+            (_period_number(g, F.col("day")) - _period_number(g, entered)).alias("period_no"),
+            (_period_number(g, F.col("finished_on")) - _period_number(g, entered)).alias("finish_no"),
+        )
+        for g in ("week", "month")
+    ])
+    active = days.join(members.join(finishes, C.VISITOR, "left"), C.VISITOR).select(C.VISITOR, F.inline(spans)).filter("period_no >= 0").distinct()
+    counts = active.groupBy("grain", "cohort", "period_no").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("finish_no") == F.col("period_no")).alias("_new")
+    )
+    cohort = Window.partitionBy("grain", "cohort")
+    so_far = cohort.orderBy("period_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Every member is active in period 0, by their start.
+    return counts.select(
+        "grain", "cohort", "period_no", F.max(F.when(F.col("period_no") == 0, F.col("active"))).over(cohort).alias("cohort_size"),
+        "active", F.sum("_new").over(so_far).alias("finished"),
+    ).withColumns({"active_rate": ratio("active", "cohort_size"), "completion_rate": ratio("finished", "cohort_size")})
+
+
 # Reference SQL (DuckDB).
 _COHORT_CTE = """
 cohorts AS (

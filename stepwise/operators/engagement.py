@@ -299,12 +299,13 @@ def time_between_questions(log: DataFrame, questions: DataFrame, roles: Roles =
     seconds.  Unlike ``time_taken`` this needs nothing from the client but event
     times, so it is a pacing signal that survives client changes.
     """
-    gaps = answer_gaps(log, roles)
-    stats = gaps.groupBy("question_sequence").agg(
-        F.count(F.lit(1)).alias("follow_ups"), F.avg("gap_seconds").alias("mean_gap_seconds")
+    gap, n = F.col("gap_seconds"), F.col("n")
+    counts = answer_gaps(log, roles).groupBy("question_sequence", gap).agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.groupBy("question_sequence").agg(
+        F.sum(n).alias("follow_ups"),
+        ratio(F.sum(gap * n), F.sum(F.when(gap.isNotNull(), n))).alias("mean_gap_seconds"),
+        F.percentile(gap, F.lit(0.5), n).alias("median_gap_seconds"),
     )
-    medians = exact_median(gaps, ["question_sequence"], "gap_seconds").withColumnRenamed("median", "median_gap_seconds")
-    stats = stats.join(medians, "question_sequence", "left")
     return (
         questions.select("question_sequence", "section")
         .join(stats, "question_sequence", "left")

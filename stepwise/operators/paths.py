@@ -44,7 +44,10 @@ def _names_in_order(events: DataFrame) -> DataFrame:
 
 
 def _collapse(names: Column) -> Column:
-    """Drop repeats of the previous element (consecutive duplicates)."""
+    """Drop repeats of the previous element (consecutive duplicates).
+
+    ``names`` must be a stored column: an expression would be evaluated for every element.
+    """
     return F.filter(names, lambda x, i: (i == 0) | (x != F.element_at(names, i)))
 
 
@@ -75,11 +78,10 @@ def user_journeys(raw: DataFrame) -> DataFrame:
 
 def collapsed_paths(log: DataFrame) -> DataFrame:
     """Per clean visitor with a named event: non-NULL names with consecutive repeats collapsed."""
-    pieces = _names_in_order(log.select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)).withColumn(
-        "names", _collapse(F.filter("names", lambda x: x.isNotNull()))
-    )
+    named = log.filter(F.col(C.STEP).isNotNull()).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
+    pieces = _names_in_order(named).withColumn("names", _collapse(F.col("names")))
     per_visitor = pieces.groupBy(C.VISITOR).agg(_join_pieces(pieces, "names").alias("names"))
-    return per_visitor.filter(F.size("names") > 0).select(
+    return per_visitor.select(
         C.VISITOR, F.array_join(_collapse(F.col("names")), ARROW).alias("path")
     )
 

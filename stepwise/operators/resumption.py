@@ -52,6 +52,17 @@ def resumption_rate(status: DataFrame) -> DataFrame:
     )
 
 
+def _with_followed(reminders: DataFrame, log: DataFrame, horizon_hours: int, roles: Roles) -> DataFrame:
+    """``reminders`` plus ``_followed``: did the account resume within the horizon after it?"""
+    resumes = log.filter(
+        (F.col(C.STEP) == roles.resume) & F.col(C.ACCOUNT).isNotNull() & F.col(C.TS).isNotNull()
+    ).select(F.col(C.ACCOUNT).alias("_acct"), C.TS)
+    return flag_match_within(
+        reminders, C.ACCOUNT, F.col("sent_at"), dt.timedelta(hours=horizon_hours), resumes, "_acct", C.TS,
+        "_followed", include_start=False,
+    )
+
+
 def reminder_effect(
     reminders: DataFrame, log: DataFrame, horizon_hours: int = 48, roles: Roles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -63,15 +74,9 @@ def reminder_effect(
     resumes and many reminders never pairs them all.
     """
     rem = load_reminders(reminders).select("reminder_id", C.ACCOUNT, "variant", "channel", "sent_at")
-    resumes = log.filter(
-        (F.col(C.STEP) == roles.resume) & F.col(C.ACCOUNT).isNotNull() & F.col(C.TS).isNotNull()
-    ).select(F.col(C.ACCOUNT).alias("_acct"), C.TS)
-    marked = flag_match_within(
-        rem, C.ACCOUNT, F.col("sent_at"), dt.timedelta(hours=horizon_hours), resumes, "_acct", C.TS,
-        "_followed", include_start=False,
-    )
     return (
-        marked.groupBy("variant", "channel")
+        _with_followed(rem, log, horizon_hours, roles)
+        .groupBy("variant", "channel")
         .agg(
             F.count_distinct(C.ACCOUNT).alias("exposed"),
             F.count_distinct(F.when(F.col("_followed"), F.col(C.ACCOUNT))).alias("resumed"),
@@ -80,6 +85,39 @@ def reminder_effect(
     )
 
 
+def reminder_channel_lift(
+    reminders: DataFrame, log: DataFrame, horizon_hours: int = 48, roles: Roles = DEFAULT_ROLES
+) -> DataFrame:
+    """What a reminder adds per channel: resume rate of reminded accounts less that of accounts
+    whose message was held out (variant ``control``).
+
+    Each account counts once, by its earliest reminder.  A row covers one drop-off stage of a
+    channel, or all of them where ``dropoff_stage`` is NULL.
+    """
+    picked = F.min_by(F.struct("variant", "channel", "dropoff_stage", "sent_at"), F.struct("sent_at", "reminder_id"))
+    first = load_reminders(reminders).groupBy(C.ACCOUNT).agg(picked.alias("r")).select(C.ACCOUNT, "r.*")
+    stages = F.array_distinct(F.array(F.col("dropoff_stage"), F.lit(None).cast("string")))
+    held_out, followed = F.col("variant") == "control", F.col("_followed")
+    counts = (
+        _with_followed(first, log, horizon_hours, roles)
+        .withColumn("dropoff_stage", F.explode(stages))
+        .groupBy("channel", "dropoff_stage")
+        .agg(
+            F.count_if(~held_out).alias("reminded"),
+            F.count_if(held_out).alias("control"),
+            F.count_if(~held_out & followed).alias("_r"),
+            F.count_if(held_out & followed).alias("_c"),
+        )
+    )
+    r, c = F.col("reminded_rate"), F.col("control_rate")
+    variance = F.try_divide(r * (1 - r), F.col("reminded")) + F.try_divide(c * (1 - c), F.col("control"))
+    return (
+        counts.withColumns({"reminded_rate": ratio("_r", "reminded"), "control_rate": ratio("_c", "control")})
+        .drop("_r", "_c")
+        .withColumns({"lift": r - c, "std_error": F.sqrt(variance)})
+    )
+
+
 def reengagement_audience(
     log: DataFrame,
     as_of: dt.datetime,

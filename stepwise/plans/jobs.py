@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stepwise.operators.events import CORE_COLUMNS
 from stepwise.operators import (
     activity,
+    attribution,
     cleaning,
     cohorts,
     engagement,
@@ -45,10 +46,9 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_from(prepare(spark), folder, "track_events")
 
 
-def _summary(spark: SparkSession, folder: str, labels: bool = False) -> DataFrame:
-    """Clean visitor summaries; ``labels`` adds first referrer, agent, reason and last question."""
-    columns = CORE_COLUMNS + (cleaning.LABEL_COLUMNS if labels else [])
-    return cleaning.clean_summary(_events(spark, folder), columns=columns)
+def _summary(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
+    """Clean visitor summaries; ``labels`` are the columns behind the visitor labels that a query reads."""
+    return cleaning.clean_summary(_events(spark, folder), columns=CORE_COLUMNS + list(labels))
 
 
 def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -56,10 +56,9 @@ def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return cleaning.clean_log(_events(spark, folder), columns=CORE_COLUMNS + list(columns))
 
 
-def _clean(spark: SparkSession, folder: str, *columns: str, labels: bool = False) -> tuple[DataFrame, DataFrame]:
+def _clean(spark: SparkSession, folder: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """Clean log and clean summaries sharing one de-duplication of the raw log."""
-    wanted = CORE_COLUMNS + list(columns) + (cleaning.LABEL_COLUMNS if labels else [])
-    return cleaning.clean_tables(_events(spark, folder), columns=list(dict.fromkeys(wanted)))
+    return cleaning.clean_tables(_events(spark, folder), columns=CORE_COLUMNS + list(columns))
 
 
 # Cleaning.
@@ -82,12 +81,9 @@ def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _numbered(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_events(_events(spark, folder))
-
-
 def event_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.event_detail(_numbered(spark, folder))
+    columns = [c for c in cleaning.EVENT_DETAIL_COLUMNS if c != "event_order"]
+    return cleaning.event_detail(cleaning.clean_events(_events(spark, folder), columns=columns))
 
 
 # Visitor facts.
@@ -132,19 +128,24 @@ def dropoff_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_by_referrer(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_referrer(_summary(spark, folder, labels=True))
+    return funnels.funnel_by_referrer(_summary(spark, folder, "context_page_initial_referring_domain"))
 
 
 def funnel_by_user_agent(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_user_agent(_summary(spark, folder, labels=True))
+    return funnels.funnel_by_user_agent(_summary(spark, folder, "context_user_agent"))
 
 
 def funnel_by_join_reason(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_join_reason(_summary(spark, folder, labels=True))
+    return funnels.funnel_by_join_reason(_summary(spark, folder, "candidate_reason_to_join"))
 
 
 def funnel_by_locale(spark: SparkSession, folder: str) -> DataFrame:
-    return funnels.funnel_by_locale(_summary(spark, folder, labels=True))
+    return funnels.funnel_by_locale(_summary(spark, folder, "context_locale"))
+
+
+def funnel_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion from week to week and month to month."""
+    return funnels.funnel_trend(_events(spark, folder))
 
 
 def account_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +170,7 @@ def time_to_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abandoned_events(spark: SparkSession, folder: str) -> DataFrame:
-    return timing.abandoned_events(_numbered(spark, folder), _summary(spark, folder))
+    return timing.abandoned_events(cleaning.clean_events(_events(spark, folder)), _summary(spark, folder))
 
 
 def abandon_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +233,7 @@ def interaction_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_dropoff(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement.question_dropoff(_summary(spark, folder, labels=True), read_from(spark, folder, "questions"))
+    return engagement.question_dropoff(_summary(spark, folder, "question_sequence"), read_from(spark, folder, "questions"))
 
 
 def question_timing(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,6 +290,16 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_retention(log, cohorts.action_cohorts(summary))
 
 
+def cohort_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """How long weekly and monthly start cohorts stay active, and how many finish."""
+    return cohorts.cohort_completion(*_clean(spark, folder))
+
+
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Starts and finishes credited to marketing campaigns."""
+    return attribution.campaign_attribution(*_clean(spark, folder, "context_page_url"))
+
+
 def daily_step_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.daily_step_activity(_events(spark, folder))
 
@@ -319,6 +330,11 @@ def reminder_effect(spark: SparkSession, folder: str) -> DataFrame:
     return resumption.reminder_effect(reminders, _log(spark, folder), horizon_hours=48)
 
 
+def reminder_channel_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """What reminders add to the resume rate, per channel and drop-off stage."""
+    return resumption.reminder_channel_lift(read_from(spark, folder, "reminders"), _log(spark, folder), horizon_hours=48)
+
+
 def reengagement_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Compute who to remind now and store the audience for the messaging team."""
     path = table_path(spark, "reengagement_audience", folder)
@@ -337,11 +353,11 @@ def top_journeys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def step_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.step_transitions(_numbered(spark, folder))
+    return paths.step_transitions(cleaning.clean_steps(_events(spark, folder)))
 
 
 def finish_probability_by_step(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.finish_probability_by_step(_numbered(spark, folder))
+    return paths.finish_probability_by_step(cleaning.clean_steps(_events(spark, folder)))
 
 
 # Loading and merging.

@@ -50,6 +50,7 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "funnel_by_referrer": funnels.funnel_by_referrer(summary),
         "funnel_by_user_agent": funnels.funnel_by_user_agent(summary),
         "funnel_by_join_reason": funnels.funnel_by_join_reason(summary),
+        "funnel_by_locale": funnels.funnel_by_locale(summary),
         "resumed_finished": resumption.resumed_finished(status),
         "resumed_unfinished": resumption.resumed_unfinished(status),
         "resumption_rate": resumption.resumption_rate(status),
@@ -61,9 +62,11 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "answer_buckets_finishers": engagement.answer_buckets(summary, 1),
         "answer_buckets_nonfinishers": engagement.answer_buckets(summary, 0),
         "answer_depth_detail": engagement.answer_depth_detail(summary),
+        "answer_depth_mean": engagement.answer_depth_mean(engagement.answer_depth_population(summary, 1, 55)),
         "milestone_completion": engagement.milestone_completion(log, summary),
         "section_completion": engagement.section_completion(log, summary, questions),
         "question_timing": engagement.question_timing(log, questions),
+        "time_between_questions": engagement.time_between_questions(log, questions),
         "question_dropoff": engagement.question_dropoff(summary, questions),
         "bounce_visitors": bounces,
         "bounce_histogram": engagement.bounce_histogram(bounces),

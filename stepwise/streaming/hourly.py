@@ -78,11 +78,12 @@ def run_hourly_counts(
             .select(F.to_date(F.date_trunc("hour", C.TS)).alias("d"))
             .distinct()
         )
-        arrived = stored.select(F.max(C.RECEIVED)).scalar()
-        accepted = accepted_rows(events_up_to(batch_id), lateness_hours)
-        closed = accepted.filter(F.col("_close") <= F.lit(arrived)).join(
-            touched, F.to_date("window_start") == F.col("d"), "left_semi"
-        )
+        latest = stored.agg(F.max(C.RECEIVED).alias("now"), F.max(F.when(F.col("batch_id") < batch_id, F.col(C.RECEIVED))).alias("before")).first()
+        accepted = accepted_rows(events_up_to(batch_id), lateness_hours).filter(F.col("_close") <= F.lit(latest["now"]))
+        # Hours that closed since the last batch are due even if this one holds none of their events.
+        due = accepted if latest["before"] is None else accepted.filter(F.col("_close") > F.lit(latest["before"]))
+        days = touched.union(due.select(F.to_date("window_start").alias("d"))).distinct()
+        closed = accepted.join(days, F.to_date("window_start") == F.col("d"), "left_semi")
         _write_days(closed, out)
 
     run_until_done(
