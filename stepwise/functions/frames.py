@@ -77,76 +77,37 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return joined if how in ("left_semi", "left_anti") else joined.drop(*tags)
 
 
-def exact_median(
-    values: DataFrame, groups: list[str], value: str, accuracy: int = 100_000, margin: float | None = None
-) -> DataFrame:
-    """Exact median of ``value`` per group (Spark's ``percentile(value, 0.5)``), in
-    memory bounded by the sketch accuracy rather than by the group's size.
+def exact_median(values: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Exact median of ``value`` per group (Spark's ``percentile(value, 0.5)``).
 
     One row per group with at least one non-NULL value: ``groups`` and ``median``.
-    A mergeable quantile sketch brackets the two middle ranks of each group; values
-    below the bracket are only counted, and the distinct values inside it (about
-    ``4 n / accuracy`` of them, however often each repeats) are ranked exactly.  A
-    group whose bracket misses a middle rank falls back to ``percentile`` for that
-    group alone, so the answer is exact in every case.  ``margin`` widens the
-    bracket on each side, as a fraction of the group (default twice the sketch's
-    rank error).
+    Equal values are counted first.  The counts of whole units tell which unit holds
+    the middle ranks, and only the distinct values of that unit (or those two) are
+    ranked, so a group's size never meets one task.
     """
-    v = F.col(value)
-    eps = 2.0 / accuracy if margin is None else margin
-    vals = values.filter(v.isNotNull()).select(*groups, v.cast("double").alias("_v"))
-    sketch = (
-        vals.groupBy(*groups)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-        )
-        .select(
-            *groups,
-            "_n",
-            F.col("_b")[0].alias("_lo"),
-            F.col("_b")[1].alias("_hi"),
-            F.floor((F.col("_n") - 1) * F.lit(0.5)).cast("long").alias("_r0"),
-            F.ceil((F.col("_n") - 1) * F.lit(0.5)).cast("long").alias("_r1"),
-        )
-    )
-    placed = join_on_keys(vals, sketch, groups)
-    # One pass: each value is below, inside or above its group's bracket; values
-    # inside keep their identity, the others are only counted.
-    side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
-    counted = (
-        placed.withColumn("_side", side)
-        .groupBy(*groups, "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_vin"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    bounds = counted.groupBy(*groups).agg(
-        F.sum(F.when(F.col("_side") < 0, F.col("_c")).otherwise(F.lit(0))).alias("_below"),
-        F.sum(F.when(F.col("_side") <= 0, F.col("_c")).otherwise(F.lit(0))).alias("_upto"),
+    v = F.col("_v")
+    counts = (
+        values.filter(F.col(value).isNotNull())
+        .groupBy(*groups, F.col(value).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        # NaN sorts after every number, so it gets the last unit.
+        .withColumn("_unit", F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(F.floor(v)))
     )
-    checked = join_on_keys(sketch, bounds, groups).withColumn(
-        "_ok", (F.col("_below") <= F.col("_r0")) & (F.col("_upto") > F.col("_r1"))
+    whole = Window.partitionBy(*groups)
+    units = (
+        counts.groupBy(*groups, "_unit")
+        .agg(F.sum("_n").alias("_in"))
+        .withColumn("_before", F.sum("_in").over(whole.orderBy("_unit")) - F.col("_in"))
+        .withColumn("_last", F.sum("_in").over(whole) - 1)
+        .withColumn("_low", F.floor(F.col("_last") / 2))
+        .withColumn("_high", F.ceil(F.col("_last") / 2))
+        .filter((F.col("_before") <= F.col("_high")) & (F.col("_before") + F.col("_in") > F.col("_low")))
+        .drop("_in", "_last")
     )
-    ok = checked.filter("_ok")
-    # Distinct values inside the bracket with their multiplicities, ranked by a
-    # running total over a bounded number of rows per group.
-    running = Window.partitionBy(*groups).orderBy("_vin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = counted.filter(F.col("_side") == 0)
-    ranked = join_on_keys(inside, ok.select(*groups, "_below", "_r0", "_r1"), groups).withColumn(
-        "_end", F.col("_below") + F.sum("_c").over(running)
-    )
-    start = F.col("_end") - F.col("_c")
+    running = Window.partitionBy(*groups, "_unit").orderBy("_v")
+    ranked = join_on_keys(counts, units, [*groups, "_unit"]).withColumn("_end", F.col("_before") + F.sum("_n").over(running))
 
     def at(rank: str) -> Column:
-        return F.max(F.when((start <= F.col(rank)) & (F.col(rank) < F.col("_end")), F.col("_vin")))
+        return F.max(F.when((F.col("_end") - F.col("_n") <= F.col(rank)) & (F.col(rank) < F.col("_end")), v))
 
-    picked = ranked.groupBy(*groups).agg(at("_r0").alias("_x0"), at("_r1").alias("_x1"))
-    position = (F.col("_n") - 1) * F.lit(0.5)
-    blend = F.when(F.col("_r0") == F.col("_r1"), F.col("_x0")).otherwise(
-        (F.col("_r1") - position) * F.col("_x0") + (position - F.col("_r0")) * F.col("_x1")
-    )
-    exact = join_on_keys(picked, ok.select(*groups, "_n", "_r0", "_r1"), groups).select(*groups, blend.alias("median"))
-    # Groups whose bracket missed; when there are none, adaptive execution sees the
-    # empty side and skips the fallback's scan.
-    missed = checked.filter(~F.col("_ok")).select(*groups)
-    fallback = join_on_keys(vals, missed, groups, "left_semi").groupBy(*groups).agg(F.percentile("_v", 0.5).alias("median"))
-    return exact.unionByName(fallback)
+    return ranked.groupBy(*groups).agg((at("_low") * 0.5 + at("_high") * 0.5).alias("median"))

@@ -1,4 +1,4 @@
-"""Start cohorts and their day-by-day activity."""
+"""Start cohorts and their activity by day, week or month."""
 
 from __future__ import annotations
 
@@ -11,24 +11,38 @@ from stepwise.functions.columns import ratio, utc_date
 from stepwise.operators.profile import with_visitor_tables
 
 
-def action_cohorts(summary: DataFrame, role: str = "start") -> DataFrame:
-    """Each clean visitor with a timed ``role`` event joins the UTC day of the first one."""
+def _period_number(grain: str, day: Column) -> Column:
+    """Running number of the day, week (from Monday) or month that holds ``day``."""
+    if grain == "day":
+        return F.datediff(day, F.lit("1970-01-01").cast("date"))
+    if grain == "week":
+        return (F.datediff(F.trunc(day, "week"), F.lit("1970-01-05").cast("date")) / 7).cast("int")
+    return F.year(day) * 12 + F.month(day)
+
+
+def action_cohorts(summary: DataFrame, role: str = "start", grain: str = "day") -> DataFrame:
+    """Each clean visitor with a timed ``role`` event joins the UTC period of the first one.
+
+    ``grain`` is day, week or month; a cohort is named by the first day of its period.
+    """
     first = F.col(f"{role}_first")
+    day = utc_date(first)
     return summary.filter(first.isNotNull()).select(
-        C.VISITOR, utc_date(first).alias("cohort"), first.alias("entered_at")
+        C.VISITOR, (day if grain == "day" else F.trunc(day, grain)).alias("cohort"), first.alias("entered_at")
     )
 
 
-def cohort_retention(log: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Share of each cohort with any clean event n days after entering, n from 0.
+def cohort_retention(log: DataFrame, cohorts: DataFrame, grain: str = "day") -> DataFrame:
+    """Share of each cohort with any clean event n periods after entering, n from 0.
 
-    Activity is reduced to distinct (visitor, day) before joining the cohorts, so a
-    visitor with thousands of events contributes at most one row per day.
+    ``cohorts`` must have the same ``grain``.  Activity is reduced to distinct (visitor,
+    period) before joining the cohorts, so a visitor with thousands of events contributes
+    at most one row per period.
     """
-    days = log.filter(F.col(C.TS).isNotNull()).select(C.VISITOR, utc_date(C.TS).alias("day")).distinct()
+    periods = log.filter(F.col(C.TS).isNotNull()).select(C.VISITOR, _period_number(grain, utc_date(C.TS)).alias("period")).distinct()
     active = (
-        days.join(cohorts.select(C.VISITOR, "cohort"), C.VISITOR)
-        .withColumn("period_no", F.datediff("day", "cohort"))
+        periods.join(cohorts.select(C.VISITOR, "cohort"), C.VISITOR)
+        .withColumn("period_no", F.col("period") - _period_number(grain, F.col("cohort")))
         .filter(F.col("period_no") >= 0)
         .groupBy("cohort", "period_no")
         .agg(F.count(F.lit(1)).alias("active"))
@@ -43,13 +57,6 @@ def cohort_retention(log: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
 
 
-def _period_number(grain: str, day: Column) -> Column:
-    """Running number of the week (from Monday) or month that holds ``day``."""
-    if grain == "week":
-        return (F.datediff(F.trunc(day, "week"), F.lit("1970-01-05").cast("date")) / 7).cast("int")
-    return F.year(day) * 12 + F.month(day)
-
-
 def cohort_completion(log: DataFrame, summary: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Weekly and monthly start cohorts: members active in each later period, and finished by then.
 

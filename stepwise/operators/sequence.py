@@ -37,6 +37,9 @@ _LOCAL = "_seq_local"
 _KIND = "_seq_kind"  # 0 data row, 1 first key of a partition, 2 last key of a partition
 _DATA, _FIRST, _LAST = 0, 1, 2
 
+# Bytes of input files whose rows one range partition takes.
+PARTITION_BYTES = 512 * 2**20
+
 
 def _run_numberer(key_index: int, names: list[str], schema: pa.Schema):
     """Build the per-partition function for ``mapInArrow``."""
@@ -97,6 +100,18 @@ def _run_numberer(key_index: int, names: list[str], schema: pa.Schema):
     return number
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for ``df``: one per ``PARTITION_BYTES`` of its largest input table.
+
+    Never fewer than ``spark.sql.shuffle.partitions``, which also serves inputs that
+    are not read from files.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    largest = max((int(scan.stats().sizeInBytes()) for scan in scans), default=0)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-largest // PARTITION_BYTES))
+
+
 def number_rows(
     df: DataFrame,
     key: str,
@@ -108,11 +123,11 @@ def number_rows(
 
     ``order`` must be a total order within a key (end it with a unique column).
     NULL keys form one group of their own.  ``partitions`` sets the number of range
-    partitions (default: ``spark.sql.shuffle.partitions``).
+    partitions (default: as many as the input's size asks for).
     """
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints go to the session's shared folder
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     sort = [F.col(key).asc_nulls_first(), *order]
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
 

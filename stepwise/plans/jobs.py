@@ -281,13 +281,13 @@ def cross_device_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Cohorts and activity.
-def action_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.action_cohorts(_summary(spark, folder))
+def action_cohorts(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    return cohorts.action_cohorts(_summary(spark, folder), grain=grain)
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     log, summary = _clean(spark, folder)
-    return cohorts.cohort_retention(log, cohorts.action_cohorts(summary))
+    return cohorts.cohort_retention(log, cohorts.action_cohorts(summary, grain=grain), grain)
 
 
 def cohort_completion(spark: SparkSession, folder: str) -> DataFrame:

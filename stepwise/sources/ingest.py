@@ -1,7 +1,7 @@
 """Loading raw deliveries into stored tables: validation, quarantine, de-duplication.
 
 Writes are idempotent.  The event table is partitioned by event date and only the
-dates present in a run are replaced (dynamic partition overwrite); the rows of a
+dates that a run touches are replaced (dynamic partition overwrite); the rows of a
 replaced date are the union of what was stored and what arrived, reduced to one
 row per event id, so re-running a load, or loading input that is already stored,
 adds nothing.
@@ -72,24 +72,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def merge_partitions(spark: SparkSession, incoming: DataFrame, table: str, partition: str, dedup) -> None:
-    """Replace the partitions of ``table`` that ``incoming`` touches with the merged rows.
+def merge_partitions(spark: SparkSession, incoming: DataFrame, table: str, partition: str, key: str, dedup) -> None:
+    """Merge ``incoming`` into ``table``, replacing only the partitions that it touches.
 
-    The merged rows are staged first (a table cannot be overwritten while it is
-    being read), then written over the touched partitions only.
+    These are the partitions of the incoming rows and those that already hold a copy of
+    an incoming ``key``, as copies can differ in partition.  The merged rows are staged
+    first (a table cannot be overwritten while it is being read).  Rows are rebalanced
+    by partition before they are written, so files follow the data's size.
     """
+    merged, touched = incoming, None
     if _exists(spark, table):
-        stored = spark.read.parquet(table)
-        touched = incoming.select(partition).distinct()
+        stored = spark.read.schema(incoming.schema).parquet(table)
+        held = stored.select(key, partition).join(incoming.select(key), key, "left_semi")
+        touched = incoming.select(partition).union(held.select(partition)).distinct()
         current = stored.join(touched, partition, "left_semi").select(*incoming.columns)
         merged = dedup(incoming.unionByName(current))
-    else:
-        merged = incoming
+        touched = [row[0] for row in touched.collect()]  # one value per partition
     staging = f"{table.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.parquet(staging)
+    merged.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(staging)
+    staged = spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns)
     with _dynamic_overwrite(spark):
-        staged.select(*incoming.columns).write.mode("overwrite").partitionBy(partition).parquet(table)
+        staged.write.mode("overwrite").partitionBy(partition).parquet(table)
+    if touched:
+        # A partition whose last row moved elsewhere has nothing to overwrite it with.
+        filled = {row[0] for row in staged.select(partition).distinct().collect()}
+        for value in set(touched) - filled:
+            staged.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table}/{partition}={value}")
     _remove(spark, staging)
 
 
@@ -125,8 +133,9 @@ def ingest_track_events(spark: SparkSession, raw: DataFrame, event_table: str, q
     rejected = rejected.withColumn("delivery", F.lit(f"d{delivery}")).withColumn("received_date", utc_date(C.RECEIVED))
     with _dynamic_overwrite(spark):
         rejected.write.mode("overwrite").partitionBy("received_date", "delivery").parquet(quarantine_table)
-    merge_partitions(spark, valid_events(raw), event_table, "event_date", first_copies)
-    return spark.read.parquet(event_table)
+    valid = valid_events(raw)
+    merge_partitions(spark, valid, event_table, "event_date", C.EVENT_ID, first_copies)
+    return spark.read.schema(valid.schema).parquet(event_table)
 
 
 def load_reminders(reminders: DataFrame) -> DataFrame:

@@ -49,6 +49,19 @@ def test_second_delivery_keeps_earlier_rejected_rows(spark, tmp_path):
     assert sorted(r.event_id for r in spark.read.parquet(rejected).collect()) == [1, 3]
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_ingest_keeps_one_copy_whatever_its_date(spark, tmp_path, order):
+    # Made-up rows: the two copies of event 1 carry different dates; the first-arrived one counts.
+    day = 86400
+    parts = [
+        frame(spark, [event_row(1, "a", None, 2 * day, "start", received_delay=1.0)]),
+        frame(spark, [event_row(1, "a", None, day, "start", received_delay=3.0 * day), event_row(2, "b", None, 0, "land")]),
+    ]
+    for part in order:
+        stored = ingest.ingest_track_events(spark, parts[part], str(tmp_path / "events"), str(tmp_path / "rejected"))
+    assert sorted((r.event_id, r.event_date.day) for r in stored.collect()) == [(1, 3), (2, 1)]
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_live_results_ignore_the_order_of_arrival(spark, tmp_path, order):
     # Made-up rows: event 1's first-arrived copy belongs to another visitor than its later copy.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from stepwise.operators import cleaning, funnels, profile, segments
@@ -130,12 +131,17 @@ def test_exact_median_equals_percentile(spark):
     rows += [("wide", rng.uniform(-100, 100)) for _ in range(501)]
     rows += [("even", float(i)) for i in range(10)]
     rows += [("one", 3.5), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 2.0), (None, 9.0), (None, 1.0)]
-    rows += [("only_null", None)]
+    rows += [("only_null", None), ("edge", float("inf")), ("edge", 1e300), ("edge", float("nan")), ("apart", 0.0), ("apart", 1e9)]
     df = spark.createDataFrame(rows, "g string, v double")
     want = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("v", 0.5).alias("m")).collect() if r.m is not None}
-    # A zero margin leaves one middle rank of even groups outside the bracket, which
-    # exercises the per-group fallback.
-    for accuracy, margin in ((100, None), (10_000, None), (10_000, 0.0)):
-        got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy, margin).collect()}
-        assert got.keys() == want.keys()
-        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    assert got == pytest.approx(want)
+
+
+def test_numbering_partitions_follow_the_input(spark, sf001, monkeypatch):
+    from stepwise.operators import sequence
+
+    log = spark.read.parquet(f"{sf001}/track_events.parquet").select("event_id").distinct()
+    assert sequence.range_partitions(log) == 4
+    monkeypatch.setattr(sequence, "PARTITION_BYTES", 10_000)
+    assert sequence.range_partitions(log) > 4
