@@ -3,7 +3,8 @@
 Pages of one host are merged into a tree of style nodes: element paths with their classes.
 A node whose content and layout hardly differ between the site's pages (low entropy) is a
 template part, and its branch is removed from every page.  Elements that name themselves as
-something other than the article -- navigation, adverts, forms -- have no importance at all.
+something other than the article -- navigation, adverts, forms -- lose their importance too,
+unless they wrap the article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -45,19 +46,26 @@ def read_blocks(page: str) -> list[tuple[str, str]]:
     Only the article is read where the page marks one.  Markup may be broken: open
     elements end with their parent, stray end tags are ignored.
     """
-    blocks: list[tuple[str, str, bool]] = []
-    # Open elements: name, path, outside the article's content, inside a marked article.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Path, text, characters outside links, and the elements around it: those named as
+    # something else than the article, and those that mark one.
+    blocks: list[tuple[str, str, int, tuple[int, ...], tuple[int, ...]]] = []
+    # Open elements: name, path, hidden, named and marking elements from the root down to here.
+    stack: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = [("", "", False, (), ())]
+    # Named elements around each element that marks an article.
+    around: dict[int, tuple[int, ...]] = {}
+    mains: list[int] = []
     pieces: list[str] = []
-    at, end = 0, len(page)
+    at, end, opened, linked, link = 0, len(page), 0, 0, False
 
     def flush() -> None:
+        nonlocal linked
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
-            _, path, outside, inside = stack[-1]
-            if text and not outside:
-                blocks.append((path, text, inside))
+            _, path, hidden, named, marking = stack[-1]
+            if text and not hidden:
+                blocks.append((path, text, max(0, len(text) - linked), named, marking))
             pieces.clear()
+        linked = 0
 
     while at < end:
         tag = TAG.search(page, at)
@@ -66,10 +74,13 @@ def read_blocks(page: str) -> list[tuple[str, str]]:
             break
         if tag.start() > at:
             pieces.append(page[at:tag.start()])
+            linked += link * (tag.start() - at)
         at = tag.end()
         if tag[2] is None:
             continue
         name = tag[2].lower()
+        if name == "a":
+            link = not tag[1] and "href" in tag[3].lower()
         if name in INLINE and not (name != "br" and OUTSIDE & _marks(tag[3])):
             if name == "br":
                 pieces.append(" ")
@@ -89,14 +100,38 @@ def read_blocks(page: str) -> list[tuple[str, str]]:
         last = stack[-1][0]
         if last in CLOSED_BY and (CLOSED_BY[last] is None or name in CLOSED_BY[last]):
             stack.pop()
-        _, path, outside, inside = stack[-1]
+        _, path, hidden, named, marking = stack[-1]
         marks = _marks(tag[3])
-        outside = outside or name in HIDDEN or name in APART or (name == "header" and not inside) or bool(marks & OUTSIDE and name not in ("html", "body"))
+        opened += 1
+        if name in MAIN:
+            around[opened] = named
+            marking = (*marking, opened)
+            if name == "main":
+                mains.append(opened)
+        elif name in APART or (name == "header" and not marking) or (marks & OUTSIDE and name not in ("html", "body")):
+            named = (*named, opened)
         style = ".".join([name, *sorted(m for m in marks if m.isalpha())])
-        stack.append((name, f"{path}/{style}", outside, inside or (name in MAIN and not outside)))
+        stack.append((name, f"{path}/{style}", hidden or name in HIDDEN, named, marking))
     flush()
-    marked = any(inside for _, _, inside in blocks)
-    return [(path, text) for path, text, inside in blocks if inside or not marked]
+    wrappers = _wrappers(blocks, around, mains)
+    shown = [(path, text, marking) for path, text, _, named, marking in blocks if wrappers.issuperset(named)]
+    marked = any(marking for _, _, marking in shown)
+    return [(path, text) for path, text, marking in shown if marking or not marked]
+
+
+def _wrappers(blocks: list, around: dict[int, tuple[int, ...]], mains: list[int]) -> set[int]:
+    """Named elements that hold a main element, the longest article or most of the text.
+
+    Text in links does not count, so a long menu is no wrapper.
+    """
+    sizes: dict[int, int] = defaultdict(int)
+    for _, _, size, named, marking in blocks:
+        for element in (*named, *marking):
+            sizes[element] += size
+    half = sum(size for _, _, size, _, _ in blocks) / 2
+    longest = max((e for e in around if e not in mains), key=lambda e: sizes[e], default=None)
+    found = {e for e in sizes if sizes[e] > half}
+    return found.union(*(around[e] for e in mains), around.get(longest, ()))
 
 
 def _marks(attributes: str) -> set[str]:
