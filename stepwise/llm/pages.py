@@ -36,8 +36,9 @@ OUTSIDE = set(
 )
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 MAIN = {"article", "main"}
-# A style node is judged once this many different pages of its site have it.
-LEAST_PAGES = 20
+# Pages' worth of doubt about a style node: so many are taken to differ in it by the share of
+# the page's text that it holds.  Few pages thus condemn small parts only.
+DOUBT = 2
 
 
 def read_blocks(page: str) -> list[tuple[str, str]]:
@@ -147,8 +148,8 @@ def _close(stack: list, name: str) -> None:
             return
 
 
-def style_nodes(blocks: list[tuple[str, str]]) -> dict[str, tuple[int, int]]:
-    """Layout and content hashes of every style node above or at a block."""
+def style_nodes(blocks: list[tuple[str, str]]) -> dict[str, tuple[int, int, float]]:
+    """Layout and content hashes of every style node above or at a block, and its share of the text."""
     texts, layouts = defaultdict(list), defaultdict(list)
     for path, text in blocks:
         parts = path.split("/")
@@ -156,7 +157,8 @@ def style_nodes(blocks: list[tuple[str, str]]) -> dict[str, tuple[int, int]]:
             node = "/".join(parts[:depth])
             texts[node].append(text)
             layouts[node].append("/".join(parts[depth:]))
-    return {node: (_hash("\n".join(layouts[node])), _hash("\n".join(texts[node]))) for node in texts}
+    total = sum(len(text) for _, text in blocks)
+    return {node: (_hash("\n".join(layouts[node])), _hash("\n".join(held)), sum(map(len, held)) / total) for node, held in texts.items()}
 
 
 def _hash(text: str) -> int:
@@ -168,8 +170,9 @@ def site_templates(pages: DataFrame, threshold: float) -> DataFrame:
     """``host`` and ``removed``: the style nodes of little importance on each site.
 
     A node's importance is the larger of its content and layout entropies over the site's
-    different pages, scaled to 0..1.  Identical pages count once.  Whole documents and
-    articles, and main headings, are never template parts.
+    different pages, scaled to 0..1 and smoothed for small counts: two pages are enough to
+    tell a short notice, a part that holds much of the text takes more.  Identical pages
+    count once.  Whole documents and articles, and main headings, are never template parts.
     """
     def make():
         def apply(hosts, texts):
@@ -177,20 +180,23 @@ def site_templates(pages: DataFrame, threshold: float) -> DataFrame:
             for host, text in zip(hosts, texts, strict=True):
                 blocks = read_blocks(text)
                 page = _hash("\n".join(t for _, t in blocks))
-                for node, (layout, content) in style_nodes(blocks).items():
+                for node, (layout, content, share) in style_nodes(blocks).items():
                     if node.rpartition("/")[2].split(".")[0] not in ("html", "body", "article", "main", "h1"):
-                        rows.append((host, node, page, layout, content))
-            return [list(c) for c in zip(*rows, strict=True)] or [[]] * 5
+                        rows.append((host, node, page, layout, content, share))
+            return [list(c) for c in zip(*rows, strict=True)] or [[]] * 6
 
         return apply
 
-    nodes = map_slices(pages.select("host", "html"), make, "host string, node string, page long, layout long, content long").distinct()
+    nodes = map_slices(pages.select("host", "html"), make, "host string, node string, page long, layout long, content long, share double").distinct()
     scores = None
     for kind in ("layout", "content"):
-        counted = nodes.groupBy("host", "node", kind).count()
-        spread = counted.groupBy("host", "node").agg(F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("weight"))
+        counted = nodes.groupBy("host", "node", kind).agg(F.count("*").alias("count"), F.sum("share").alias("share"))
+        spread = counted.groupBy("host", "node").agg(
+            F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("weight"), F.sum("share").alias("share")
+        )
         entropy = (F.log("pages") - F.col("weight") / F.col("pages")) / F.log("pages")
-        part = spread.where(F.col("pages") >= LEAST_PAGES).select("host", "node", entropy.alias(kind))
+        smoothed = (F.col("pages") * entropy + DOUBT * F.col("share") / F.col("pages")) / (F.col("pages") + DOUBT)
+        part = spread.where("pages > 1").select("host", "node", smoothed.alias(kind))
         scores = part if scores is None else scores.join(part, ["host", "node"])
     low = scores.where(F.greatest("layout", "content") < threshold)
     return low.groupBy("host").agg(F.collect_set("node").alias("removed"))
