@@ -4,6 +4,7 @@ Every vector is described by its nearest reference points (pivots), in order.  V
 share pivots near the top are candidates: they meet in the inverted list of a pivot pair,
 so any two in one list share at least two pivots.  Candidates are verified by their cosine
 in double precision, inside the list; only link counts and a spanning tree leave it.
+Vectors of different lengths, as different models make them, have pivots and lists of their own.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from stepwise.llm.components import components
 DEPTH = 6
 # Vectors of one list that are compared in one piece; longer lists are cut into blocks.
 BLOCK = 1024
-_LISTED = "pair long, node long, copies long, top array<int>, vector array<float>"
+_LISTED = "size int, pair long, node long, copies long, top array<int>, vector array<float>"
 _FOUND = "node long, links long, other long"
 
 
@@ -39,38 +40,56 @@ def valid(vector) -> F.Column:
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(unique: DataFrame, least: int = 128, most: int = 2048) -> np.ndarray:
-    """Reference points: the square root of the number of vectors, within bounds, picked by hash."""
-    n = unique.count()
-    size = int(min(most, max(least, n**0.5)))
-    rows = unique.orderBy(F.xxhash64("vector"), "node").limit(size).toArrow()
-    return _unit(rows.column("vector").combine_chunks()) if rows.num_rows else np.zeros((0, 1))
+def choose_pivots(unique: DataFrame, least: int = 128, most: int = 2048) -> dict[int, np.ndarray]:
+    """Reference points for each vector length: the square root of the number of such vectors,
+    within bounds, picked by hash.  A length with at most ``least`` vectors needs none.
+    """
+    pivots = {}
+    for row in unique.groupBy(F.size("vector").alias("size")).count().where(F.col("count") > least).collect():
+        number = int(min(most, max(least, row["count"]**0.5)))
+        picked = unique.where(F.size("vector") == row["size"]).orderBy(F.xxhash64("vector"), "node").limit(number).toArrow()
+        pivots[row["size"]] = _unit(picked.column("vector").combine_chunks())
+    return pivots
+
+
+def nearest(unit: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Numbers of the ``DEPTH`` nearest pivots of unit vectors, in ascending order."""
+    depth = min(DEPTH, len(points))
+    return np.sort(np.argpartition(-(unit @ points.T), depth - 1, axis=1)[:, :depth], axis=1)
+
 
+def inverted_lists(unique: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """A row for each vector and each pair among its nearest pivots.
 
-def inverted_lists(unique: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """A row for each vector and each pair among its nearest pivots."""
+    Vectors of a length without pivots all meet in one list.
+    """
     shared = unique.sparkSession.sparkContext.broadcast(pivots)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = shared.value
-        depth = min(DEPTH, len(points))
-        choices = list(combinations(range(depth), 2)) or [(0, 0)]
         for batch in batches:
             for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                likeness = _unit(part.column(2)) @ points.T
-                top = np.sort(np.argpartition(-likeness, depth - 1, axis=1)[:, :depth], axis=1)
-                pairs = np.stack([top[:, a] * len(points) + top[:, b] for a, b in choices], 1)
-                at = pa.array(np.repeat(np.arange(part.num_rows), len(choices)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs.ravel()), part.column(0).take(at), part.column(1).take(at),
-                     pa.array(list(top.astype(np.int32)), pa.list_(pa.int32())).take(at), part.column(2).take(at)],
-                    ["pair", "node", "copies", "top", "vector"],
-                )
+                piece = batch.slice(start, 4096)
+                sizes = piece.column(2).value_lengths().to_numpy()
+                for size in np.unique(sizes).tolist():
+                    part, points = piece.filter(pa.array(sizes == size)), shared.value.get(size)
+                    top = np.tile([0, 1], (part.num_rows, 1)) if points is None else nearest(_unit(part.column(2)), points)
+                    choices = list(combinations(range(top.shape[1]), 2))
+                    pairs = np.stack([top[:, a] * _count(points) + top[:, b] for a, b in choices], 1)
+                    at = pa.array(np.repeat(np.arange(part.num_rows), len(choices)))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(at), size, np.int32)), pa.array(pairs.ravel()), part.column(0).take(at), part.column(1).take(at),
+                         pa.array(list(top.astype(np.int32)), pa.list_(pa.int32())).take(at), part.column(2).take(at)],
+                        ["size", "pair", "node", "copies", "top", "vector"],
+                    )
 
     return unique.select("node", "copies", "vector").mapInArrow(run, _LISTED)
 
 
+def _count(points: np.ndarray | None) -> int:
+    """Number of pivots; where there are none, two imagined ones stand for the only list."""
+    return 2 if points is None else len(points)
+
+
 def _first_common(a: np.ndarray, b: np.ndarray, points: int) -> np.ndarray:
     """The list in which a pair is counted: that of its two first common pivots."""
     common = (a[:, :, None] == b[:, None, :]).any(2)
@@ -81,12 +100,12 @@ def _first_common(a: np.ndarray, b: np.ndarray, points: int) -> np.ndarray:
     return a[rows, first] * points + a[rows, second]
 
 
-def _verify(table: pa.Table, points: int, threshold: float) -> pa.Table:
+def _verify(table: pa.Table, counts: dict[int, int], threshold: float) -> pa.Table:
     """Links among the vectors of one list, or between two blocks of it."""
     unit = _unit(table.column("vector").combine_chunks())
     node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
     top = np.stack(table.column("top").combine_chunks().to_numpy(zero_copy_only=False)).astype(np.int64)
-    pair, low, high = (table.column(c)[0].as_py() for c in ("pair", "low", "high"))
+    size, pair, low, high = (table.column(c)[0].as_py() for c in ("size", "pair", "low", "high"))
     close = unit @ unit.T >= threshold
     np.fill_diagonal(close, False)
     if low != high:
@@ -95,7 +114,7 @@ def _verify(table: pa.Table, points: int, threshold: float) -> pa.Table:
     a, b = np.nonzero(close)
     if not len(a):
         return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-    counted = _first_common(top[a], top[b], points) == pair
+    counted = _first_common(top[a], top[b], counts.get(size, _count(None))) == pair
     links = np.bincount(a[counted], copies[b[counted]], len(node)).astype(np.int64)
     root = node.copy()
     while True:  # smallest node reachable inside this list
@@ -113,29 +132,25 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
 
     ``n_links`` counts the other rows found with a cosine of at least ``threshold``,
     ``component`` is the smallest id reachable through such links.  Equal vectors are
-    linked as one with a count, never pair by pair.  Vectors that are null, zero, of
-    another length than most, or hold null or non-finite components link with nothing.
+    linked as one with a count, never pair by pair.  Vectors of different lengths never
+    link; those that are null, zero or hold null or non-finite components link with nothing.
     Rows without an id are counted as links but name no component; an empty table gives no
     rows.  The index may miss links between vectors that share fewer than two of their
     ``DEPTH`` nearest pivots.
     """
     vector = vectors[vector_col].cast("array<float>")
     rows = cut(vectors.select(vectors[id_col].cast("long").alias("id"), F.when(valid(vector), vector).alias("vector")))
-    sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    usual = F.size("vector") == (sizes[0]["size"] if sizes else 0)
-    unique = rows.where(usual).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    unique = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     unique = cut(unique.withColumn("node", F.monotonically_increasing_id()))
     pivots = choose_pivots(unique)
-    if not len(pivots):
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     listed = cut(inverted_lists(unique, pivots))
-    blocks = listed.groupBy("pair").count().where(F.col("count") > 1).select("pair", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    blocks = listed.groupBy("size", "pair").count().where(F.col("count") > 1).select("size", "pair", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     # Each two blocks of a long list meet in a cell of their own.
-    placed = listed.join(blocks, "pair").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = listed.join(blocks, ["size", "pair"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     cells = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = cells.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("with", "blocks")
-    points = len(pivots)
-    found = cut(cells.groupBy("pair", "low", "high").applyInArrow(lambda t: _verify(t, points, threshold), _FOUND))
+    counts = {size: len(points) for size, points in pivots.items()}
+    found = cut(cells.groupBy("size", "pair", "low", "high").applyInArrow(lambda t: _verify(t, counts, threshold), _FOUND))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("node").alias("u"), F.col("other").alias("v")))
     linked = unique.join(links, "node", "left").join(reached, "node", "left").withColumn("group", F.coalesce("component", "node"))
