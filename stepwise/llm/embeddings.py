@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from stepwise.llm.batches import cut
 from stepwise.llm.components import components
 
-# Nearest pivots that describe a vector.
+# Nearest pivots that describe a vector, among the least number of pivots.
 DEPTH = 6
+LEAST_PIVOTS = 128
 # Vectors of one list that are compared in one piece; longer lists are cut into blocks.
 BLOCK = 1024
 _LISTED = "size int, pair long, node long, copies long, top array<int>, vector array<float>"
@@ -40,7 +42,7 @@ def valid(vector) -> F.Column:
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(unique: DataFrame, least: int = 128, most: int = 2048) -> dict[int, np.ndarray]:
+def choose_pivots(unique: DataFrame, least: int = LEAST_PIVOTS, most: int = 2048) -> dict[int, np.ndarray]:
     """Reference points for each vector length: the square root of the number of such vectors,
     within bounds, picked by hash.  A length with at most ``least`` vectors needs none.
     """
@@ -53,8 +55,12 @@ def choose_pivots(unique: DataFrame, least: int = 128, most: int = 2048) -> dict
 
 
 def nearest(unit: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Numbers of the ``DEPTH`` nearest pivots of unit vectors, in ascending order."""
-    depth = min(DEPTH, len(points))
+    """Numbers of the nearest pivots of unit vectors, in ascending order.
+
+    Among more pivots close vectors share fewer of the first, so three more are taken for
+    every four doublings; that keeps the share of pairs found.
+    """
+    depth = min(len(points), DEPTH + max(0, ceil(0.75 * log2(len(points) / LEAST_PIVOTS))))
     return np.sort(np.argpartition(-(unit @ points.T), depth - 1, axis=1)[:, :depth], axis=1)
 
 
@@ -136,7 +142,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     link; those that are null, zero or hold null or non-finite components link with nothing.
     Rows without an id are counted as links but name no component; an empty table gives no
     rows.  The index may miss links between vectors that share fewer than two of their
-    ``DEPTH`` nearest pivots.
+    nearest pivots.
     """
     vector = vectors[vector_col].cast("array<float>")
     rows = cut(vectors.select(vectors[id_col].cast("long").alias("id"), F.when(valid(vector), vector).alias("vector")))
