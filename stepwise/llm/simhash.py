@@ -200,14 +200,18 @@ def near_duplicates(docs: DataFrame, distance: int = 2, words: int = 3, id_col:
     unless nobody else is in it (then the component is null).  Repeated rows give repeated
     results; an empty table gives none.
     """
-    rows = cut(fingerprints(docs, id_col, text_col, words))
+    return _grouped(cut(fingerprints(docs, id_col, text_col, words)), distance).select("id", "print", "component")
+
+
+def _grouped(rows: DataFrame, distance: int) -> DataFrame:
+    """``rows`` with the ``group`` of their ``print``, and its smallest id as ``component``."""
     prints = cut(rows.groupBy("print").agg(F.min("id").alias("first")))
     edges = cut(close_pairs(prints.select("print"), distance))
     reached = components(edges.select(F.col("a").alias("u"), F.col("b").alias("v")))
     grouped = prints.join(reached, prints["print"] == reached["node"], "left").withColumn("group", F.coalesce("component", "print"))
     smallest = grouped.groupBy("group").agg(F.min("first").alias("smallest"))
-    named = grouped.select("print", "group").join(smallest, "group").select("print", F.col("smallest").alias("component"))
-    return rows.join(named, "print").select("id", "print", "component")
+    named = grouped.select("print", "group").join(smallest, "group").select("print", "group", F.col("smallest").alias("component"))
+    return rows.join(named, "print")
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
@@ -217,9 +221,24 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, distance: int = 2, words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group.
+    """One document of each near-duplicate group: that with the smallest id.
 
-    Rows without an id stay, as no group can name them.
+    A row without an id stays only where its whole group has none.  Among rows of one id
+    the smallest digest of the text decides, and of equal rows one is kept.
     """
-    others = near_duplicates(docs, distance, words, id_col, text_col).where("id <> component").select(F.col("id").alias("_id")).distinct()
-    return docs.join(others, docs[id_col] == others["_id"], "left_anti")
+    key = [docs[id_col].cast("long"), F.md5(text_column(docs, text_col).cast("binary"))]
+
+    def apply(ids, digests, texts):
+        return ids, digests, [_signed(fingerprint(t, words)) for t in texts]
+
+    read = docs.select(key[0].alias("id"), key[1].alias("digest"), text_column(docs, text_col).alias("text"))
+    rows = cut(map_slices(read, lambda: apply, "id long, digest string, print long"))
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "digest")
+    grouped = cut(_grouped(rows, distance).groupBy("group", "id", "digest").agg(F.count("*").alias("copies")))
+    best = grouped.groupBy("group").agg(F.min(order).alias("best"))
+    others = grouped.join(best, "group").where(order != F.col("best")).select(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+    kept = docs.join(others, key[0].eqNullSafe(others["_id"]) & (key[1] == others["_digest"]), "left_anti")
+    if grouped.where("copies > 1").limit(1).count() == 0:
+        return kept
+    names = [f"_{len(docs.columns)}_{name}" for name in ("id", "digest")]
+    return kept.withColumns(dict(zip(names, key, strict=True))).dropDuplicates(names).drop(*names)
