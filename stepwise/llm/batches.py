@@ -16,12 +16,12 @@ from stepwise import session
 SLICE_CHARS = 2_000_000
 
 
-def map_slices(frame: DataFrame, make: Callable, schema: str) -> DataFrame:
+def map_slices(frame: DataFrame, make: Callable, schema: str, chars: int = SLICE_CHARS) -> DataFrame:
     """Apply ``make()`` -- called once per task -- to bounded slices of each partition.
 
     The function it returns takes the slice's columns as Python lists and returns the
     output columns as lists, in the order of ``schema``.  A slice ends after
-    ``SLICE_CHARS`` characters of the last column, so a batch of very long texts never
+    ``chars`` characters of the last column, so a batch of very long texts never
     becomes objects all at once.
     """
     struct: StructType = _parse_datatype_string(schema)
@@ -30,7 +30,7 @@ def map_slices(frame: DataFrame, make: Callable, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, chars):
                 columns = apply(*[c.to_pylist() for c in part.columns])
                 arrays = [pa.array(c, type=f.type) for c, f in zip(columns, target, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=target)
@@ -38,17 +38,17 @@ def map_slices(frame: DataFrame, make: Callable, schema: str) -> DataFrame:
     return frame.mapInArrow(run, schema=struct)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     size = max(1, batch.nbytes // max(1, batch.num_rows))
-    if batch.nbytes <= SLICE_CHARS:
+    if batch.nbytes <= chars:
         yield batch
         return
     # Lengths differ widely between texts, so halve until a slice is small or one row.
-    step = max(1, min(batch.num_rows, SLICE_CHARS // size))
+    step = max(1, min(batch.num_rows, chars // size))
     for start in range(0, batch.num_rows, step):
         part = batch.slice(start, step)
-        if part.num_rows > 1 and part.nbytes > 4 * SLICE_CHARS:
-            yield from _slices(part)
+        if part.num_rows > 1 and part.nbytes > 4 * chars:
+            yield from _slices(part, chars)
         else:
             yield part
 

@@ -2,8 +2,8 @@
 
 A disguised word -- digits and signs for letters, letters set apart or repeated -- is a noisy
 observation of an intended one.  Each observed character opens a few intended letters; a
-Viterbi search under a character model of the corpus picks the likeliest word.  Restored
-words are then scored by word stems that labelled documents tie to toxicity.
+Viterbi search under a character model of the corpus picks the likeliest words, as a sign
+between letters may also part two words.  Restored words are then scored by word stems that labelled documents tie to toxicity.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ DISGUISED = re.compile(
 EDGES = re.compile(r"""^(?:(\W)\1\1+|[!*.,;:?|"'(~^+_-]+)|(?:(\W)\2\2+|[!*.,;:?|"')~^+_-]+)+$""")
 # Lone letters in a row.
 SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
-LONGEST = 60
 _NOTHING: dict[str, float] = {}
 STEMS = (4, 5, 6)
 
@@ -61,28 +60,36 @@ class CharacterModel:
         return np.bincount((raw[:-2] * 27 + raw[1:-1]) * 27 + raw[2:], minlength=27**3)
 
     def restore(self, seen: str) -> str:
-        """The likeliest intended word behind the observed characters."""
-        states = {(0, 0, ""): (0.0, "")}
+        """The likeliest intended words behind the observed characters, parted by spaces."""
+        # Letters chosen so far are linked backwards, so a long run costs no copies.
+        states: dict = {(0, 0, ""): (0.0, None)}
         for sign in seen.lower():
             options = [(c, _SUBSTITUTE) for c in STANDS_FOR.get(sign, "")]
             if sign not in STANDS_FOR and sign not in FILLERS:
                 options.append((sign, 0.0))
-            reached: dict[tuple[int, int, str], tuple[float, str]] = {}
+            reached: dict = {}
 
-            def offer(state, cost, word):
+            def offer(state, cost, chosen, letter=""):
                 if state not in reached or cost > reached[state][0]:
-                    reached[state] = (cost, word)
+                    reached[state] = (cost, (chosen, letter) if letter else chosen)
 
-            for (a, b, last), (cost, word) in states.items():
+            for (a, b, last), (cost, chosen) in states.items():
                 if sign in FILLERS or sign in STANDS_FOR:
-                    offer((a, b, last), cost + (_FILLER if sign in FILLERS else _DROPPED), word)
+                    offer((a, b, last), cost + (_FILLER if sign in FILLERS else _DROPPED), chosen)
+                if sign in FILLERS and last:  # a word ends here
+                    offer((b, 0, ""), cost + _FILLER + self.log[a][b][0], chosen, " ")
                 for letter, price in options:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                    offer((b, code, letter), cost + price + self.log[a][b][code], word + letter)
+                    offer((b, code, letter), cost + price + self.log[a][b][code], chosen, letter)
                     if letter == last:  # the same letter, held down
-                        offer((a, b, last), cost + price + _REPEAT, word)
+                        offer((a, b, last), cost + price + _REPEAT, chosen)
             states = reached
-        return max(((cost + self.log[a][b][0], word) for (a, b, _), (cost, word) in states.items()), default=(0, ""))[1]
+        ends = ((cost + (self.log[a][b][0] if last else 0.0), chosen) for (a, b, last), (cost, chosen) in states.items())
+        chosen, letters = max(ends, key=lambda e: e[0], default=(0.0, None))[1], []
+        while chosen:
+            chosen, letter = chosen
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
 
 class Restorer:
@@ -99,13 +106,17 @@ class Restorer:
 
     def words(self, token: str) -> list[str]:
         """The words in a token, and those restored from its disguises."""
+        found, runs = self.read(token)
+        return found + [w for run in runs for w in run.split()]
+
+    def read(self, token: str) -> tuple[list[str], list[str]]:
+        """The words in a token, and what its disguises stand for: words parted by spaces."""
         found = WORD.findall(token)
         core = EDGES.sub("", token)
         if len(found) == 1 and found[0] == core and not HELD.search(core):
-            return found
+            return found, []
         parts = [m[0] for m in DISGUISED.finditer(core)] if token[1:2] != " " else [token]
-        # No word is longer than LONGEST; a longer run is no disguise of one.
-        return found + [w for p in parts if len(p) <= LONGEST and (w := self.model.restore(p))]
+        return found, [run for p in parts if (run := self.model.restore(p))]
 
 
 def stems(word: str) -> list[str]:
@@ -140,6 +151,34 @@ class Scorer:
 
     def __init__(self, counts: np.ndarray, odds: dict[str, float], weights: np.ndarray):
         self.restorer, self.odds, self.weights, self.known = Restorer(counts), odds, weights, {}
+        self.lengths = sorted({len(s) - 1 for s in odds if s[-1] == "$" and len(s) > STEMS[0]})
+
+    def telling(self, token: str) -> dict[str, float]:
+        """Telling words in a token with their log odds."""
+        found, runs = self.restorer.read(token)
+        odds = {w: max([self.odds.get(s, 0.0) for s in stems(w)]) for w in [*found, *[w for run in runs for w in run.split()]]}
+        for run in runs:
+            odds.update(self.inside(run, odds))
+        return {w: o for w, o in odds.items() if o}
+
+    def inside(self, run: str, odds: dict[str, float]) -> dict[str, float]:
+        """Telling words that start anywhere in a restored run, as its word ends are a guess.
+
+        Only whole words and the longest stems count here: short ones occur in any letters.
+        """
+        letters, told, free = run.replace(" ", ""), {}, []
+        at = 0
+        for word in run.split():
+            if not odds[word]:
+                free += range(at, at + len(word))
+            at += len(word)
+        for k in free:
+            for n in self.lengths:
+                if k + n <= len(letters) and (o := self.odds.get(letters[k:k + n] + "$")):
+                    told[letters[k:k + n]] = o
+            if k + STEMS[-1] <= len(letters) and (o := self.odds.get(letters[k:k + STEMS[-1]])):
+                told.setdefault(letters[k:k + STEMS[-1]], o)
+        return told
 
     def features(self, text: str) -> list[float]:
         tokens, told = self.restorer.tokens(text), {}
@@ -148,8 +187,7 @@ class Scorer:
             if known is None:
                 if len(self.known) > 500_000:
                     self.known = {}
-                known = {w: max([self.odds.get(s, 0.0) for s in stems(w)]) for w in self.restorer.words(token)}
-                known = self.known[token] = {w: o for w, o in known.items() if o} or _NOTHING
+                known = self.known[token] = self.telling(token) or _NOTHING
             if known:
                 told.update(known)
         total = sum(told.values())
@@ -199,7 +237,8 @@ def learn(rows: DataFrame, marks: DataFrame, counts: np.ndarray, sample: int, mo
 
         return apply
 
-    evidence = map_slices(texts, find, "stem string, before int, toxic int").distinct().groupBy("stem").agg(
+    # A text gives several rows a word, so a slice holds less text than elsewhere.
+    evidence = map_slices(texts, find, "stem string, before int, toxic int", 400_000).distinct().groupBy("stem").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     )
     read = {k: min(n, sample) for k, n in sizes.items()}
