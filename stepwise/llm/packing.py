@@ -9,11 +9,9 @@ for another.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,49 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise.llm.batches import _slices, cut, text_column
+from stepwise.llm.tokens import SLICE_CHARS, word_tokenizer
 
-# Words that a worker process remembers, at about 200 bytes each.
-CACHE_WORDS = 1_200_000
 # Queue starts (one per source and task) that are sent to every executor; more are joined.
 BROADCAST_ROWS = 500_000
 _TOKENS = "doc_id long, source string, part int, before long, ids binary"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a vocabulary that never joins words across a space.
-
-    Words are encoded once by the tokenizers library and remembered.
-    """
-
-    def __init__(self, path: str, end_id: int):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text and the end id, as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        new = [w for w in set().union(*split) if w not in self.known]
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-        known = self.known
-        return [b"".join([known[w] for w in words]) + self.end for words in split]
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
-    """The tokenizer of this process, so that later tasks know the words of earlier ones."""
-    return WordTokenizer(path, end_id)
-
-
 class Shares:
     """Closed form of the round robin for one source.
 
@@ -118,13 +81,16 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, queue, part = word_tokenizer(vocabulary, end_id), defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
-            for piece in _slices(batch):
-                ids, before = coder.encode(piece.column(2).to_pylist()), []
-                for source, packed in zip(piece.column(1).to_pylist(), ids, strict=True):
+            for piece in _slices(batch, SLICE_CHARS):
+                ids, bounds = coder.encode(piece.column(2))
+                before = []
+                for source, n in zip(piece.column(1).to_pylist(), np.diff(bounds).tolist(), strict=True):
                     before.append(queue[source])
-                    queue[source] += len(packed) // 4
+                    queue[source] += n
+                ends = pa.py_buffer((bounds * 4).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), len(before), [None, ends, pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column(0), piece.column(1), pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(ids, pa.binary())],
+                    [piece.column(0), piece.column(1), pa.array([part] * len(before), pa.int32()), pa.array(before, pa.int64()), packed],
                     ["doc_id", "source", "part", "before", "ids"],
                 )
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, secrets, simhash, syncmers, toxicity
+from stepwise import session
+from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, secrets, simhash, syncmers, toxicity, wavelet
 from stepwise.llm.batches import table
 
 
@@ -63,3 +65,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.9."""
     return embeddings.vector_report(table(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files in shared storage and list what the files hold."""
+    path = f"{session.shared_dir(spark)}/token_files/{uuid.uuid4().hex}"
+    wavelet.write_token_files(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), path)
+    return wavelet.read_documents(spark, path)
