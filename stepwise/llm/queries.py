@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwise import session
-from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, secrets, simhash, syncmers, toxicity, wavelet
+from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, search, secrets, simhash, syncmers, toxicity, wavelet
 from stepwise.llm.batches import table
 
 
@@ -72,3 +72,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{session.shared_dir(spark)}/token_files/{uuid.uuid4().hex}"
     wavelet.write_token_files(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), path)
     return wavelet.read_documents(spark, path)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

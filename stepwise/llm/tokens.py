@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 CACHE_WORDS = 1_200_000
 # New words are encoded many at a time, each followed by a mark that no other word holds.
 MARK = "\x01"
-BATCH_WORDS = 2_000
+BATCH_WORDS = 200
+CLOSING = tuple(".,;:!?")
 # Characters of text that are encoded at a time: many documents share their words.
 SLICE_CHARS = 8_000_000
 
@@ -34,25 +35,38 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.end = np.array([end_id], "<u4").tobytes()
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.mark = ids(MARK)
+        # What this vocabulary does to an ASCII word: one case only, closing marks apart.
+        self.one_case = ids("Word") == ids("word")
+        self.apart = ids("word,") == ids("word") + ids(",")
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _stem(self, word: str) -> tuple[str, str]:
+        """A word to encode in its place, and the mark that closes it."""
+        if not word.isascii() or "<|" in word:  # these may open a special token
+            return word, ""
+        word = word.lower() if self.one_case else word
+        return (word[:-1], word[-1]) if self.apart and word[-1:] in CLOSING and word[-2:-1].isalnum() else (word, "")
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         if len(self.known) > CACHE_WORDS:
-            self.known = {}
+            self.known = {"": b""}
         known = self.known
-        new = [w for w in words if w not in known]
-        joined = [w for w in new if MARK not in w] if len(self.mark) == 1 else []
+        new = {w: self._stem(w) for w in words if w not in known}
+        stems = [w for w in set().union(*new.values()) if w not in known]
+        joined = [w for w in stems if MARK not in w] if len(self.mark) == 1 else []
         for start in range(0, len(joined), BATCH_WORDS):
             part = joined[start:start + BATCH_WORDS]
-            text = "".join([f"{w} {MARK} " for w in part])
+            text = f" {MARK} ".join([*part, ""])
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.nonzero(ids == self.mark[0])[0]
-            raw, starts = ids.tobytes(), np.concatenate(([0], ends[:-1] + 1)) * 4
-            known.update(zip(part, [raw[a:b] for a, b in zip(starts.tolist(), (ends * 4).tolist())], strict=True))
-        alone = [w for w in new if w not in known]
+            ends = np.nonzero(ids == self.mark[0])[0] * 4
+            raw, starts = ids.tobytes(), [0, *(ends[:-1] + 4).tolist()]
+            known.update(zip(part, [raw[a:b] for a, b in zip(starts, ends.tolist(), strict=True)], strict=True))
+        alone = [w for w in stems if w not in known]
         for word, encoding in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False), strict=True):
             known[word] = np.array(encoding.ids, "<u4").tobytes()
+        known.update({w: known[stem] + known[tail] for w, (stem, tail) in new.items()})
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
