@@ -5,8 +5,8 @@ as one packed string to the minimiser's bucket.  Equal windows have equal minimi
 each bucket sorts its own windows and sees every copy of them.
 
 A minimiser that holds an outsized share of the windows is split: its windows go to buckets
-of their own, and a single window that is itself that common is answered from a small table
-of first holders.  Both lists are bounded, since only so many keys can each hold such a share.
+of their own, and of a window that many documents of a task share, only the smallest document's
+travels.  The list of such minimisers is bounded, since only so many can hold that share.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ GRAM = 8
 # A key is common when it holds over one part in COMMON_SHARE of all super-k-mers.
 COMMON_SHARE = 100_000
 COMMON_LEAST = 500
+# Windows whose first holder a task remembers, at 16 bytes each.
+SEEN_WINDOWS = 2**21
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STREAM = "bucket long, doc long, text_key long, first int, stop int, windows binary"
@@ -115,50 +117,54 @@ def repeated_ranges(rows: DataFrame, words: int) -> DataFrame:
     common = np.sort(np.array([r["key"] for r in counted.where((F.col("n") > limit) & F.col("key").isNotNull()).collect()], np.int64))
     split = spark.sparkContext.broadcast(common)
 
-    def common_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                windows = _Windows(part.column(2).to_pylist(), words)
-                chosen = _lookup(windows.minimiser, split.value) >= 0
-                docs = part.column(0).to_numpy(zero_copy_only=False)[windows.doc[chosen]]
-                order = np.lexsort((docs, windows.hash[chosen]))
-                hashes, docs = windows.hash[chosen][order], docs[order]
-                keys, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                yield _arrow({"key": keys, "n": counts, "doc": docs[first]}, "key long, n long, doc long")
-
-    holders = []
-    if len(common):
-        holders = (
-            texts.mapInArrow(common_windows, "key long, n long, doc long")
-            .groupBy("key").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")).where(F.col("n") > limit).collect()
-        )
-    holders.sort(key=lambda r: r["key"])
-    known = spark.sparkContext.broadcast((np.array([r["key"] for r in holders], np.int64), np.array([r["doc"] for r in holders], np.int64)))
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = _FirstHolders()
         for batch in batches:
             for part in _slices(batch):
-                yield _arrow(_routed(part, words, split.value, *known.value), _STREAM)
+                yield _arrow(_routed(part, words, split.value, first), _STREAM)
 
     packed = texts.mapInArrow(route, _STREAM)
     settled = packed.repartition("bucket").sortWithinPartitions("bucket")
     return settled.mapInArrow(_settle, _RANGES)
 
 
-def _routed(part: pa.RecordBatch, words: int, common: np.ndarray, known: np.ndarray, holder: np.ndarray) -> dict:
-    """Rows for the buckets; ranges that the table of first holders settles have a stop."""
+class _FirstHolders:
+    """The smallest document that a task has seen with each window of a common minimiser.
+
+    Any larger document that holds the window is settled on the spot, so however common a window
+    is, a task sends it on for few documents.
+    """
+
+    def __init__(self):
+        self.windows, self.docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def of(self, windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Add windows with their documents; return the smallest document seen with each."""
+        every, holders = np.concatenate((self.windows, windows)), np.concatenate((self.docs, docs))
+        order = np.lexsort((holders, every))
+        every, holders = every[order], holders[order]
+        first = np.append(True, every[1:] != every[:-1])[: len(every)]
+        self.windows, self.docs = every[first], holders[first]
+        found = self.docs[np.searchsorted(self.windows, windows)]
+        if len(self.windows) > SEEN_WINDOWS:  # what is forgotten is settled in its bucket
+            self.windows, self.docs = self.windows[:0], self.docs[:0]
+        return found
+
+
+def _routed(part: pa.RecordBatch, words: int, common: np.ndarray, first: _FirstHolders) -> dict:
+    """Rows for the buckets; ranges that the task's first holders settle have a stop."""
     windows = _Windows(part.column(2).to_pylist(), words)
     docs = part.column(0).to_numpy(zero_copy_only=False)
     keys = part.column(1).to_numpy(zero_copy_only=False)
     apart = _lookup(windows.minimiser, common) >= 0
     starts, ends = windows.stretches(apart)
-    bucket = np.where(apart[starts], windows.hash[starts], windows.minimiser[starts]) if len(starts) else np.zeros(0, np.int64)
-    found = np.full(len(starts), -1)
-    if len(known) and len(starts):
-        found = np.where(apart[starts], _lookup(windows.hash[starts], known), -1)
-    repeated = (found >= 0) & (docs[windows.doc[starts]] > holder[found]) if len(known) and len(starts) else np.zeros(len(starts), bool)
+    alone = apart[starts] if len(starts) else np.zeros(0, bool)
+    bucket = np.where(alone, windows.hash[starts], windows.minimiser[starts])
+    holds = docs[windows.doc[starts]]
+    repeated = np.zeros(len(starts), bool)
+    repeated[alone] = holds[alone] > first.of(bucket[alone], holds[alone])
     raw = windows.hash.tobytes()
-    rows = [(i, 0, 0) for i in np.nonzero(found < 0)[0].tolist()]
+    rows = [(i, 0, 0) for i in np.nonzero(~repeated)[0].tolist()]
     at = np.nonzero(repeated)[0]
     if len(at):  # neighbouring settled windows become one range
         doc, position = windows.doc[starts[at]], windows.position[starts[at]]
@@ -167,7 +173,7 @@ def _routed(part: pa.RecordBatch, words: int, common: np.ndarray, known: np.ndar
     index = np.array([r[0] for r in rows], np.int64)
     s, e = starts[index].tolist(), ends[index].tolist()
     return {
-        "bucket": bucket[index], "doc": docs[windows.doc[starts[index]]], "text_key": keys[windows.doc[starts[index]]],
+        "bucket": bucket[index], "doc": holds[index], "text_key": keys[windows.doc[starts[index]]],
         "first": windows.position[starts[index]], "stop": [r[1] for r in rows],
         "windows": [b"" if done else raw[8 * a:8 * b] for a, b, (_, _, done) in zip(s, e, rows, strict=True)],
     }
