@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import order_key, sort_columns
 from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed, with_visitor
+from stepwise.operators.history import PIECE, along, earlier, in_pieces, inside
 from stepwise.operators.sequence import number_rows
 
 LOG_COLUMNS = [
@@ -180,32 +181,36 @@ def clean_log(raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[str] |
     return clean_tables(raw, roles, columns)[0]
 
 
-def clean_steps(
-    raw: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int | None = None, period: Period | None = None
-) -> DataFrame:
-    """Id, visitor, name and time of every clean event with ``event_order``, its place in the
-    visitor's history."""
-    log = clean_tables(raw, roles, CORE_COLUMNS, period)[0].select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
-    return number_rows(log, C.VISITOR, sort_columns(), "event_order", partitions)
-
-
 def clean_events(
-    raw: DataFrame,
-    roles: Roles = DEFAULT_ROLES,
-    partitions: int | None = None,
-    period: Period | None = None,
-    columns: list[str] | None = None,
+    raw: DataFrame, roles: Roles = DEFAULT_ROLES, period: Period | None = None, columns: list[str] | None = None
 ) -> DataFrame:
     """The clean log with ``event_order``, each visitor's events numbered in time order.
 
     ``period`` (start, end; the end excluded) cuts the log before visitors are judged and
-    events numbered.  Only narrow rows are numbered; the order is joined back to the other
-    ``columns`` (all by default) on the event id, by which they are already partitioned.
+    events numbered; ``columns`` limits the columns read and returned (all by default).  The raw
+    log is de-duplicated once.  One small row per visitor and quarter hour tells both whether the
+    visitor stays and how many events came before, so busy visitors are spread over tasks.
     """
     columns = columns or LOG_COLUMNS
-    order = clean_steps(raw, roles, partitions, period).select(C.EVENT_ID, "event_order")
-    events = first_copies(narrowed(raw, columns))
-    return events.join(order, C.EVENT_ID).select(*columns, "event_order")
+    events = in_pieces(with_visitor(within(first_copies(narrowed(raw, columns)), period)))
+    step, visitor = F.col(C.STEP), Window.partitionBy(C.VISITOR)
+    pieces = events.groupBy(C.VISITOR, PIECE).agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(step, order_key()).alias("opens"),
+        F.max(step == roles.start).alias("starts"), F.max(step == roles.finish).alias("finishes"),
+    )
+    whole = along().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = pieces.select(
+        C.VISITOR, PIECE, F.coalesce(F.sum("n").over(earlier(along())), F.lit(0)).alias("_before"),
+        F.first("opens").over(whole).isin(*roles.entry).alias("entered"),
+        (F.coalesce(F.max("finishes").over(visitor), F.lit(False)) & ~F.coalesce(F.max("starts").over(visitor), F.lit(False))).alias("carried_over"),
+    ).filter(F.col("entered") & ~F.col("carried_over")).select(C.VISITOR, PIECE, "_before")
+    order = (F.row_number().over(inside()) + F.col("_before")).cast("long")
+    return events.join(kept, [C.VISITOR, PIECE]).select(*columns, order.alias("event_order"))
+
+
+def clean_steps(raw: DataFrame, roles: Roles = DEFAULT_ROLES, period: Period | None = None) -> DataFrame:
+    """Id, visitor, name and time of every clean event with its ``event_order``."""
+    return clean_events(raw, roles, period, [C.EVENT_ID, C.VISITOR, C.STEP, C.TS])
 
 
 def event_sequence(raw: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -15,15 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from stepwise.operators.events import CORE_COLUMNS
 from stepwise.operators import (
     activity,
+    attempts,
     attribution,
     cleaning,
     cohorts,
+    conversion,
     engagement,
     funnels,
+    lift,
     paths,
+    patterns,
+    people,
     profile,
     profile_upsert,
     propensity,
+    reach,
     resumption,
     schedules,
     segments,
@@ -40,6 +46,8 @@ from stepwise.sources.tables import SCHEMAS, read_from
 
 # The audience is computed as of this instant (UTC) unless a caller passes another.
 AUDIENCE_AS_OF = dt.datetime(2026, 3, 31, 0, 0, tzinfo=dt.timezone.utc)
+# The observed month, its end excluded.
+OBSERVED = (dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +122,28 @@ def step_actors(spark: SparkSession, folder: str) -> DataFrame:
     return profile.step_actors(_summary(spark, folder))
 
 
+def _stored(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Write ``table`` under ``name`` and read it back."""
+    path = table_path(spark, name, folder)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def person_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one row per person, joined across devices and late sign-ins."""
+    return _stored(spark, folder, "person_profile", people.person_profile(_events(spark, folder)))
+
+
+def test_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one row per test attempt, from each start to the visitor's next."""
+    return _stored(spark, folder, "test_attempts", attempts.test_attempts(_log(spark, folder, "question_sequence")))
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one row per sitting, split at pauses of half an hour."""
+    return _stored(spark, folder, "visitor_sessions", attempts.visitor_sessions(_log(spark, folder)))
+
+
 # Funnels.
 def funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_totals(profile.stage_flags(_summary(spark, folder)))
@@ -148,6 +178,18 @@ def funnel_trend(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_trend(_events(spark, folder))
 
 
+def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors who pass the stages in order within an hour, a day and a week."""
+    return conversion.ordered_funnel(_log(spark, folder), limit_hours=(1, 24, 168))
+
+
+def completion_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which the share of starters who finish within a day changed."""
+    start, end = OBSERVED
+    # Starters of the last day can't be watched for a day.
+    return conversion.completion_changes(*_clean(spark, folder), start.date(), (end - dt.timedelta(days=2)).date())
+
+
 def account_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.account_funnel_totals(_log(spark, folder))
 
@@ -189,6 +231,11 @@ def completion_delay(spark: SparkSession, folder: str) -> DataFrame:
     return timing.completion_delay(*_clean(spark, folder))
 
 
+def finish_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the month's starters who finish within any given time."""
+    return conversion.finish_curve(*_clean(spark, folder), *OBSERVED)
+
+
 def approx_time_to_start_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return timing.approx_time_to_start_quantiles(_summary(spark, folder))
 
@@ -308,6 +355,11 @@ def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     return activity.approx_daily_visitors(_events(spark, folder))
 
 
+def rolling_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each day; weekly and monthly reach come from these alone."""
+    return reach.rolling_reach(_stored(spark, folder, "daily_reach", reach.daily_reach(_events(spark, folder))), windows=(7, 28))
+
+
 # Resumption.
 def resumed_finished(spark: SparkSession, folder: str) -> DataFrame:
     return resumption.resumed_finished(profile.attempt_status(_summary(spark, folder)))
@@ -335,6 +387,11 @@ def reminder_channel_lift(spark: SparkSession, folder: str) -> DataFrame:
     return resumption.reminder_channel_lift(read_from(spark, folder, "reminders"), _log(spark, folder), horizon_hours=48)
 
 
+def reminder_variant_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Reminder variants compared by resumed and finished tests, with intervals."""
+    return lift.reminder_variant_lift(read_from(spark, folder, "reminders"), _log(spark, folder), horizon_hours=48)
+
+
 def reengagement_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Compute who to remind now and store the audience for the messaging team."""
     path = table_path(spark, "reengagement_audience", folder)
@@ -352,6 +409,11 @@ def top_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return paths.top_journeys(_log(spark, folder), 20)
 
 
+def dropoff_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of steps that are common before people leave the test."""
+    return patterns.dropoff_patterns(_log(spark, folder, "action"), support=0.05)
+
+
 def step_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return paths.step_transitions(cleaning.clean_steps(_events(spark, folder)))
 

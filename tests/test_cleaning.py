@@ -25,7 +25,7 @@ def test_carryover_and_entry(spark):
 
 
 def test_clean_log_rows(spark):
-    log = cleaning.clean_events(edge_log(spark), partitions=3).collect()
+    log = cleaning.clean_events(edge_log(spark)).collect()
     assert len(log) == 25
     assert sorted({r.anonymous_id for r in log}) == sorted(["v1", "v2", "v3", "v4", "v5", "v6", "v7", "v10"])
     v3 = sorted((r.event_order, r.event_id) for r in log if r.anonymous_id == "v3")
