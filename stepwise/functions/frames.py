@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 
 from stepwise.functions.columns import floor_div
 
-# Largest lookup table that an operator marks for broadcast (rows).
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the
-    table's size.  Beyond the bound the join is left to the planner: a shuffle join,
-    which adaptive execution may still turn into a broadcast after measuring it.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def flag_match_within(
     points: DataFrame,
     key: str,

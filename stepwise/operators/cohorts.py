@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio, utc_date
-from stepwise.operators.profile import with_visitor_tables
 
 
 def _period_number(grain: str, day: Column) -> Column:
@@ -90,25 +89,3 @@ def cohort_completion(log: DataFrame, summary: DataFrame, roles: Roles = DEFAULT
         "grain", "cohort", "period_no", F.max(F.when(F.col("period_no") == 0, F.col("active"))).over(cohort).alias("cohort_size"),
         "active", F.sum("_new").over(so_far).alias("finished"),
     ).withColumns({"active_rate": ratio("active", "cohort_size"), "completion_rate": ratio("finished", "cohort_size")})
-
-
-# Reference SQL (DuckDB).
-_COHORT_CTE = """
-cohorts AS (
-  SELECT anonymous_id, CAST(min(original_timestamp) AT TIME ZONE 'UTC' AS DATE) AS cohort,
-    min(original_timestamp) AS entered_at
-  FROM clean WHERE event = 'attempted_starting_test' AND original_timestamp IS NOT NULL
-  GROUP BY anonymous_id
-)"""
-ACTION_COHORTS_SQL = with_visitor_tables("SELECT * FROM cohorts", _COHORT_CTE)
-COHORT_RETENTION_SQL = with_visitor_tables(
-    """SELECT k.cohort, CAST(date_diff('day', k.cohort, CAST(c.original_timestamp AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS period_no,
-  (SELECT count(*) FROM cohorts k2 WHERE k2.cohort = k.cohort) AS cohort_size,
-  count(DISTINCT k.anonymous_id) AS active,
-  count(DISTINCT k.anonymous_id) / (SELECT count(*) FROM cohorts k2 WHERE k2.cohort = k.cohort) AS rate
-FROM cohorts k JOIN clean c ON c.anonymous_id = k.anonymous_id
-WHERE c.original_timestamp IS NOT NULL
-  AND CAST(c.original_timestamp AT TIME ZONE 'UTC' AS DATE) >= k.cohort
-GROUP BY k.cohort, 2""",
-    _COHORT_CTE,
-)

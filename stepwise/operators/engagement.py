@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import ratio, seconds_between, sort_columns
-from stepwise.functions.frames import broadcast_if_small, exact_median
-from stepwise.operators.profile import with_visitor_tables
+from stepwise.functions.frames import exact_median
 from stepwise.operators.sequence import number_rows
-from stepwise.operators.timing import abandoners, epoch_seconds_sql, integer_mean
+from stepwise.operators.timing import abandoners, integer_mean
 
 
 def _has_lifecycle():
@@ -112,14 +111,14 @@ def section_completion(log: DataFrame, summary: DataFrame, questions: DataFrame,
         log.filter(F.col(C.STEP) == roles.answer)
         .select(C.VISITOR, "question_sequence")
         .distinct()
-        .join(broadcast_if_small(catalogue), "question_sequence")
+        .join(catalogue, "question_sequence")
         .groupBy(C.VISITOR, "section")
         .agg(F.count(F.lit(1)).alias("covered"))
     )
     starters = _starters(summary)
     completed = (
         answered.join(starters, C.VISITOR, "left_semi")
-        .join(broadcast_if_small(sizes), "section")
+        .join(sizes, "section")
         .filter(F.col("covered") == F.col("questions"))
         .groupBy("section")
         .agg(F.count(F.lit(1)).alias("completed"))
@@ -155,7 +154,7 @@ def question_dropoff(summary: DataFrame, questions: DataFrame) -> DataFrame:
     sections = questions.select("question_sequence", "section")
     # At most one row per question number remains, so the total is a window over it.
     share = ratio(F.col("visitors"), F.sum("visitors").over(Window.partitionBy()))
-    return last.join(broadcast_if_small(sections), "question_sequence", "left").select(
+    return last.join(sections, "question_sequence", "left").select(
         F.col("question_sequence").cast("int"), F.col("section").cast("int"), "visitors", share.alias("share")
     )
 
@@ -247,7 +246,7 @@ def section_break_dropoff(log: DataFrame, summary: DataFrame, questions: DataFra
     per_visitor = (
         log.filter(F.col(C.STEP) == roles.answer)
         .select(C.VISITOR, "question_sequence")
-        .join(broadcast_if_small(points), "question_sequence")
+        .join(points, "question_sequence")
         .groupBy(C.VISITOR, "section")
         .agg(F.max(F.col("is_last")).alias("reached"), F.max(~F.col("is_last")).alias("continued"))
         .join(starters, C.VISITOR, "left_semi")
@@ -317,99 +316,3 @@ def time_between_questions(log: DataFrame, questions: DataFrame, roles: Roles =
             F.col("mean_gap_seconds").cast("double"),
         )
     )
-
-
-# Reference SQL (DuckDB).
-
-
-_BOUNCE_CTE = """
-bounce AS (
-  SELECT l.* FROM landing_counts l
-  WHERE l.anonymous_id NOT IN (
-    SELECT anonymous_id FROM clean WHERE event IN ('attempted_starting_test', 'viewed_full_report'))
-)"""
-BOUNCE_VISITORS_SQL = with_visitor_tables("SELECT * FROM bounce", _BOUNCE_CTE)
-BOUNCE_HISTOGRAM_SQL = with_visitor_tables(
-    "SELECT visit_count, count(*) AS visit_count_count FROM bounce GROUP BY visit_count", _BOUNCE_CTE
-)
-_STARTERS_CTE = """
-starters AS (SELECT DISTINCT anonymous_id FROM clean WHERE event = 'attempted_starting_test')"""
-MILESTONE_COMPLETION_SQL = with_visitor_tables(
-    """SELECT CAST(m.milestone AS INTEGER) AS milestone,
-  count(p.anonymous_id) FILTER (WHERE p.progress >= m.milestone) AS visitors,
-  CASE WHEN (SELECT count(*) FROM starters) = 0 THEN NULL
-       ELSE count(p.anonymous_id) FILTER (WHERE p.progress >= m.milestone) / (SELECT count(*) FROM starters) END AS rate
-FROM (VALUES (1), (14), (28), (42), (56)) m(milestone)
-LEFT JOIN (
-  SELECT s.anonymous_id,
-    (SELECT count(DISTINCT question_sequence) FROM clean c
-     WHERE c.anonymous_id = s.anonymous_id AND c.event = 'attempted_question'
-       AND c.question_sequence BETWEEN 1 AND 56) AS progress
-  FROM starters s) p ON TRUE
-GROUP BY m.milestone""",
-    _STARTERS_CTE,
-)
-SECTION_COMPLETION_SQL = with_visitor_tables(
-    """SELECT CAST(q.section AS INTEGER) AS section, q.n AS questions,
-  (SELECT count(*) FROM starters) AS starters,
-  count(d.anonymous_id) AS completed,
-  CASE WHEN (SELECT count(*) FROM starters) = 0 THEN NULL
-       ELSE count(d.anonymous_id) / (SELECT count(*) FROM starters) END AS rate
-FROM (SELECT section, count(DISTINCT question_sequence) AS n FROM questions GROUP BY section) q
-LEFT JOIN (
-  SELECT s.anonymous_id, qq.section, count(DISTINCT c.question_sequence) AS covered
-  FROM starters s JOIN clean c ON c.anonymous_id = s.anonymous_id AND c.event = 'attempted_question'
-  JOIN questions qq ON qq.question_sequence = c.question_sequence
-  GROUP BY s.anonymous_id, qq.section) d ON d.section = q.section AND d.covered = q.n
-GROUP BY q.section, q.n""",
-    _STARTERS_CTE,
-)
-INTERACTION_RATES_SQL = with_visitor_tables(
-    """SELECT event, question_type, count(*) AS events, count(DISTINCT anonymous_id) AS visitors,
-  count(DISTINCT anonymous_id) / (SELECT count(DISTINCT anonymous_id) FROM clean) AS visitor_rate
-FROM clean GROUP BY event, question_type"""
-)
-QUESTION_TIMING_SQL = with_visitor_tables(
-    """SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, q.question_type,
-  count(c.event_id) AS answers,
-  CAST(median(c.time_taken) FILTER (WHERE c.time_taken >= 0) AS DOUBLE) AS median_time_taken,
-  CAST(avg(CASE WHEN c.is_retrying THEN 1.0 WHEN NOT c.is_retrying THEN 0.0 END) AS DOUBLE) AS retry_rate
-FROM questions q
-LEFT JOIN clean c ON c.question_sequence = q.question_sequence AND c.event = 'attempted_question'
-GROUP BY q.question_sequence, q.question_type"""
-)
-QUESTION_ABANDON_RATE_SQL = with_visitor_tables(
-    """SELECT *, CASE WHEN answered = 0 THEN NULL ELSE stopped / answered END AS abandon_rate
-FROM (
-  SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, CAST(q.section AS INTEGER) AS section,
-    (SELECT count(DISTINCT c.anonymous_id) FROM clean c
-     WHERE c.event = 'attempted_question' AND c.question_sequence = q.question_sequence) AS answered,
-    (SELECT count(*) FROM last_answer l WHERE l.question_sequence = q.question_sequence) AS stopped
-  FROM questions q)""",
-    """last_answer AS (
-  SELECT a.anonymous_id,
-    (SELECT c.question_sequence FROM clean c
-     WHERE c.anonymous_id = a.anonymous_id AND c.event = 'attempted_question'
-     ORDER BY c.event_order DESC LIMIT 1) AS question_sequence
-  FROM (SELECT DISTINCT anonymous_id FROM clean) a
-  WHERE a.anonymous_id NOT IN (SELECT anonymous_id FROM clean WHERE event = 'attempted_finishing_test')
-)""",
-)
-TIME_BETWEEN_QUESTIONS_SQL = with_visitor_tables(
-    f"""SELECT CAST(q.question_sequence AS INTEGER) AS question_sequence, CAST(q.section AS INTEGER) AS section,
-  count(g.n) AS follow_ups,
-  CAST(median(g.gap) AS DOUBLE) AS median_gap_seconds,
-  CAST(avg(g.gap) AS DOUBLE) AS mean_gap_seconds
-FROM questions q
-LEFT JOIN (
-  SELECT a.question_sequence, a.n,
-    {epoch_seconds_sql("a.original_timestamp")} - {epoch_seconds_sql("p.original_timestamp")} AS gap
-  FROM answers a JOIN answers p ON p.anonymous_id = a.anonymous_id AND p.n = a.n - 1
-) g ON g.question_sequence = q.question_sequence
-GROUP BY q.question_sequence, q.section""",
-    """answers AS (
-  SELECT anonymous_id, original_timestamp, question_sequence,
-    row_number() OVER (PARTITION BY anonymous_id ORDER BY event_order) AS n
-  FROM clean WHERE event = 'attempted_question'
-)""",
-)

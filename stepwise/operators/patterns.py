@@ -100,13 +100,13 @@ def dropoff_patterns(log: DataFrame, support: float = 0.05, size: int = 4, roles
     facts = log.groupBy(C.VISITOR).agg(
         F.min(F.when(step == roles.finish, order_key())).alias("finish"), F.count_if(step == roles.start).alias("starts"),
     ).filter("starts > 0")
-    leavers = facts.filter("finish is null").count()
+    shared_dir(log.sparkSession)
+    steps = _steps_before_finish(log, facts, roles).checkpoint()
+    leavers = steps.filter("leaver").agg(F.count_distinct(C.VISITOR)).first()[0]  # each has a start
     least = math.ceil(Fraction(str(support)) * leavers)
-    steps = _steps_before_finish(log, facts, roles)
     # At most 1 / support times the average number of different steps can be that common.
     holders = steps.filter("leaver").groupBy("item").agg(F.count_distinct(C.VISITOR).alias("n"))
     items = sorted(r["item"] for r in holders.filter(F.col("n") >= least).collect())
-    shared_dir(log.sparkSession)
     histories = _short_histories(steps, items, size).checkpoint()
     pairs = {tuple(r["codes"]) for r in _shown(histories, 2).filter(F.col("leavers") >= least).collect()}
     names = F.array(*[F.lit(i) for i in items]).cast("array<string>")

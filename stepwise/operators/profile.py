@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import flag
-from stepwise.operators.cleaning import CLEAN_LOG_CTES, visitor_summary, with_clean_log
+from stepwise.operators.cleaning import visitor_summary
 from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_sql, narrowed
 
 PROFILE_COLUMNS = ["anonymous_id", "first_event", "first_time", "event_count"] + [
@@ -106,29 +106,3 @@ SELECT f.anonymous_id, f.first_event, f.first_time, a.* EXCLUDE (anonymous_id)
 FROM firsts f JOIN agg a USING (anonymous_id)
 """
 )
-
-ANSWER_COUNTS_BODY = """
-answer_counts AS (
-  SELECT anonymous_id, count(*) AS answer_count FROM clean
-  WHERE event = 'attempted_question' GROUP BY anonymous_id
-)"""
-
-LANDING_COUNTS_BODY = """
-landing_counts AS (
-  SELECT anonymous_id, count(*) AS visit_count FROM clean
-  WHERE event = 'viewed_test_landing_page' GROUP BY anonymous_id
-)"""
-
-
-def with_visitor_tables(body: str, *extra: str) -> str:
-    """Clean-log CTEs, the per-visitor tables and ``extra`` CTEs, then ``body``."""
-    ctes = [CLEAN_LOG_CTES, ANSWER_COUNTS_BODY, LANDING_COUNTS_BODY, *extra]
-    return "WITH " + ",".join(ctes) + "\n" + body
-
-
-ANSWER_COUNTS_SQL = with_visitor_tables("SELECT * FROM answer_counts")
-LANDING_COUNTS_SQL = with_visitor_tables("SELECT * FROM landing_counts")
-STEP_ACTORS_SQL = with_clean_log(
-    """SELECT DISTINCT event AS step, anonymous_id FROM clean
-WHERE event IN ('attempted_starting_test', 'viewed_full_report')"""
-)

@@ -11,8 +11,6 @@ from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import order_key, ratio, seconds_between
 from stepwise.functions.frames import flag_match_within
-from stepwise.operators.profile import with_visitor_tables
-from stepwise.operators.timing import epoch_seconds_sql
 from stepwise.sources.ingest import load_reminders
 
 
@@ -185,53 +183,7 @@ def resume_gap(log: DataFrame, edges: tuple[int, ...] = (3600, 86400, 604800), r
 
 
 # Reference SQL (DuckDB).
-_TOTALS = """SELECT count(*) AS total_users, CAST(sum(started) AS BIGINT) AS started_count,
-  CAST(sum(resumed) AS BIGINT) AS resumed_count, CAST(sum(finished) AS BIGINT) AS finished_count
-FROM attempt_status"""
 LOAD_REMINDERS_SQL = """
 SELECT reminder_id, user_id, anonymous_id, variant, lower(trim(channel)) AS channel, dropoff_stage,
   status, sent_at, delivered_at
 FROM (SELECT DISTINCT * FROM reminders)"""
-REMINDER_EFFECT_SQL = with_visitor_tables(
-    """SELECT r.variant, r.channel, count(DISTINCT r.user_id) AS exposed,
-  count(DISTINCT r.user_id) FILTER (WHERE EXISTS (
-    SELECT 1 FROM clean c WHERE c.user_id = r.user_id AND c.event = 'attempted_resuming_test'
-      AND c.original_timestamp > r.sent_at AND c.original_timestamp <= r.sent_at + INTERVAL 48 HOUR)) AS resumed,
-  count(DISTINCT r.user_id) FILTER (WHERE EXISTS (
-    SELECT 1 FROM clean c WHERE c.user_id = r.user_id AND c.event = 'attempted_resuming_test'
-      AND c.original_timestamp > r.sent_at AND c.original_timestamp <= r.sent_at + INTERVAL 48 HOUR))
-    / count(DISTINCT r.user_id) AS resume_rate
-FROM (""" + LOAD_REMINDERS_SQL + """) r
-GROUP BY r.variant, r.channel"""
-)
-REENGAGEMENT_AUDIENCE_SQL = with_visitor_tables(
-    """SELECT anonymous_id, user_id,
-  CASE WHEN starts = 0 THEN 'start' WHEN answers = 0 THEN 'answer' ELSE 'finish' END AS dropoff_stage,
-  last_seen
-FROM (
-  SELECT anonymous_id,
-    count(*) FILTER (WHERE event = 'attempted_starting_test') AS starts,
-    count(*) FILTER (WHERE event = 'attempted_resuming_test') AS resumes,
-    count(*) FILTER (WHERE event = 'attempted_question') AS answers,
-    count(*) FILTER (WHERE event = 'attempted_finishing_test') AS finishes,
-    max(original_timestamp) AS last_seen,
-    arg_max(user_id, event_order) FILTER (WHERE user_id IS NOT NULL) AS user_id
-  FROM clean WHERE original_timestamp <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
-  GROUP BY anonymous_id)
-WHERE (starts > 0 OR resumes > 0) AND finishes = 0
-  AND last_seen <= TIMESTAMPTZ '2026-03-30 00:00:00+00'"""
-)
-RESUME_GAP_SQL = with_visitor_tables(
-    f"""SELECT f.anonymous_id, r.original_timestamp AS resume_time, p.original_timestamp AS previous_time,
-  {epoch_seconds_sql("r.original_timestamp")} - {epoch_seconds_sql("p.original_timestamp")} AS gap_seconds,
-  CASE WHEN p.event_id IS NULL THEN 'none'
-       WHEN gap_seconds IS NULL THEN 'unknown'
-       WHEN gap_seconds < 3600 THEN '[0,3600)'
-       WHEN gap_seconds < 86400 THEN '[3600,86400)'
-       WHEN gap_seconds < 604800 THEN '[86400,604800)'
-       ELSE '[604800,inf)' END AS gap_band
-FROM (SELECT anonymous_id, min(event_order) AS k FROM clean
-      WHERE event = 'attempted_resuming_test' GROUP BY anonymous_id) f
-JOIN clean r ON r.anonymous_id = f.anonymous_id AND r.event_order = f.k
-LEFT JOIN clean p ON p.anonymous_id = f.anonymous_id AND p.event_order = f.k - 1"""
-)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.functions.columns import device_class as device_class_of
-from stepwise.operators.funnels import with_account_tables
 
 
 def device_class(log: DataFrame) -> DataFrame:
@@ -67,23 +66,3 @@ def cross_device_accounts(log: DataFrame) -> DataFrame:
     return classes.join(visitors, C.ACCOUNT, "left").select(
         C.ACCOUNT, "device_types", F.coalesce("visitors", F.lit(0)).alias("visitors")
     )
-
-
-# Reference SQL (DuckDB).
-DEVICE_CLASS_SQL = with_account_tables("SELECT event_id, user_id, device_type FROM dev")
-SEGMENT_MEMBERS_SQL = with_account_tables(
-    "SELECT DISTINCT user_id, device_type FROM dev WHERE device_type = 'pc' AND user_id IS NOT NULL"
-)
-DEVICE_ACCOUNTS_SQL = with_account_tables(
-    "SELECT device_type, count(DISTINCT user_id) AS accounts FROM dev GROUP BY device_type"
-)
-DEVICE_ACCOUNTS_SINGLE_SQL = with_account_tables(
-    """SELECT device_type, count(DISTINCT user_id) AS accounts FROM dev
-WHERE device_type = 'smart_phone' GROUP BY device_type"""
-)
-CROSS_DEVICE_ACCOUNTS_SQL = with_account_tables(
-    """SELECT user_id, list_sort(list(DISTINCT device_type) FILTER (WHERE device_type IS NOT NULL)) AS device_types,
-  count(DISTINCT anonymous_id) AS visitors
-FROM dev WHERE user_id IS NOT NULL GROUP BY user_id
-HAVING count(DISTINCT device_type) >= 2"""
-)

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stepwise.operators import (
+    attempts,
     cleaning,
     cohorts,
+    conversion,
     engagement,
     funnels,
     paths,
+    patterns,
     profile,
     resumption,
     segments,
@@ -51,9 +54,14 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "funnel_by_user_agent": funnels.funnel_by_user_agent(summary),
         "funnel_by_join_reason": funnels.funnel_by_join_reason(summary),
         "funnel_by_locale": funnels.funnel_by_locale(summary),
+        "funnel_trend": funnels.funnel_trend(raw),
+        "ordered_funnel": conversion.ordered_funnel(log),
         "resumed_finished": resumption.resumed_finished(status),
         "resumed_unfinished": resumption.resumed_unfinished(status),
         "resumption_rate": resumption.resumption_rate(status),
+        "resume_gap": resumption.resume_gap(log),
+        "test_attempts": attempts.test_attempts(log),
+        "visitor_sessions": attempts.visitor_sessions(log),
         "time_to_start": timing.time_to_start(summary),
         "abandon_duration": durations,
         "abandon_duration_mean": timing.abandon_duration_mean(durations),
@@ -65,6 +73,7 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "answer_depth_mean": engagement.answer_depth_mean(engagement.answer_depth_population(summary, 1, 55)),
         "milestone_completion": engagement.milestone_completion(log, summary),
         "section_completion": engagement.section_completion(log, summary, questions),
+        "section_break_dropoff": engagement.section_break_dropoff(log, summary, questions),
         "question_timing": engagement.question_timing(log, questions),
         "time_between_questions": engagement.time_between_questions(log, questions),
         "question_dropoff": engagement.question_dropoff(summary, questions),
@@ -75,6 +84,7 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "cohort_retention": cohorts.cohort_retention(log, cohorts.action_cohorts(summary)),
         "step_transitions": paths.step_transitions(log),
         "top_journeys": paths.top_journeys(log),
+        "dropoff_patterns": patterns.dropoff_patterns(log),
     }
     written = []
     for name, df in results.items():

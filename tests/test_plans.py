@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,13 @@ def test_stored_clean_log_is_read_column_pruned(spark, sf001, tmp_path):
     assert scans and all("context_page_url" not in s and "context_user_agent" not in s for s in scans)
 
 
+def test_clean_events_need_one_copy_of_the_log_and_no_python(spark, sf001):
+    text = plan(cleaning.clean_events(read_from(spark, sf001, "track_events")))
+    assert not any(node in text for node in PYTHON_NODES), text
+    moved = {line.split("Exchange", 1)[1] for line in text.splitlines() if "Exchange hashpartitioning(event_id" in line}
+    assert len({re.sub(r"#\d+L?|plan_id=\d+", "", m) for m in moved}) == 1
+
+
 def test_visitor_summary_pre_aggregates_before_its_shuffle(spark, sf001):
     text = plan(cleaning.clean_summary(read_from(spark, sf001, "track_events")))
     assert "partial_count" in text or "partial_min_by" in text
@@ -60,23 +69,6 @@ def test_account_funnel_keeps_null_group(spark, sf001):
     assert flags.filter(F.col("user_id").isNull()).count() == 1
 
 
-def test_lookup_is_broadcast_only_within_its_bound(spark):
-    from stepwise.functions.frames import broadcast_if_small
-
-    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
-    lookup = spark.range(0, 10).withColumnRenamed("id", "k")
-    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = big.join(broadcast_if_small(lookup, max_rows=10), "k")
-        over = big.join(broadcast_if_small(lookup, max_rows=9), "k")
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(over)
-        assert small.count() == over.count() == 10
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
-
-
 def test_window_match_equals_a_pairwise_check(spark):
     import datetime as dt
     import random

@@ -12,6 +12,7 @@ import pytest
 from stepwise.config import DEFAULT_ROLES as R
 from stepwise.config import PC, PHONE, TABLET
 from stepwise.operators import activity, cleaning, cohorts, engagement, funnels, profile, resumption, schedules, segments, timing
+from stepwise.plans import report
 from stepwise.sources.ingest import load_reminders
 from stepwise.sources.tables import REMINDERS, SCHEMAS
 from tests.fixtures import BASE, event_row, frame
@@ -158,3 +159,64 @@ def test_schedule_attendance(spark):
         SCHEMAS["test_schedules"],
     )
     same(schedules.schedule_attendance(bookings, frame(spark, ROWS)), [(True, 2, 1, 0.5), (False, 1, 0, 0.0)])
+
+
+def test_event_detail_is_sorted_by_visitor_and_time(spark):
+    detail = cleaning.event_detail(cleaning.clean_events(frame(spark, [*ROWS[6:9], ROWS[2], ROWS[0]]))).collect()
+    at = lambda s: BASE.replace(tzinfo=None) + dt.timedelta(seconds=s)
+    nothing, size = (None,) * 7, lambda width, n: (None, width, None, n)
+    assert [tuple(r) for r in detail] == [
+        ("a", at(0), R.start, "\tNew  JOB ", *nothing[:4], *size(360, 1)),
+        ("a", at(20), R.answer, None, True, 2, 6.0, "likert_5", *size(360, 2)),
+        ("b", at(0), R.start, "new job", *nothing[:4], *size(360, 1)),
+        ("b", at(5), R.answer, None, None, 1, 9.0, "likert_5", *size(360, 2)),
+        ("b", at(7), R.answer, None, False, 3, -1.0, "ranking", *size(360, 3)),
+    ]
+
+
+def test_funnels_by_browser_and_locale(spark):
+    def seen(number, visitor, event, agent, locale):
+        return event_row(number, visitor, None, number, event, context_user_agent=agent, context_locale=locale)
+
+    firefox, phone = "Mozilla/5.0 (X11; Linux x86_64) Firefox/124.0", "Mozilla/5.0 (Linux; Android 14) Chrome/122.0 Safari/537.36"
+    summary = cleaning.clean_summary(frame(spark, [
+        seen(1, "a", "start", None, None), seen(2, "a", "finish", firefox, "EN_in"), seen(3, "a", "report", phone, "de-DE"),
+        seen(4, "b", "start", phone, "en-IN"), seen(5, "c", "start", None, "fr"), seen(6, "d", "start", "curl/8.0", None),
+    ]))
+    same(funnels.funnel_by_user_agent(summary), [
+        ("firefox", "linux", 1, 1, 0, 1, 0, 1), ("chrome", "android", 1, 1, 0, 0, 0, 0), ("other", "other", 1, 1, 0, 0, 0, 0), ("bot", "other", 1, 1, 0, 0, 0, 0),
+    ])
+    same(funnels.funnel_by_locale(summary), [("en", "IN", 2, 2, 0, 1, 0, 1), ("fr", "unknown", 1, 1, 0, 0, 0, 0), ("unknown", "unknown", 1, 1, 0, 0, 0, 0)])
+
+
+def test_who_to_remind_now(clean):
+    at = lambda s: BASE.replace(tzinfo=None) + dt.timedelta(seconds=s)
+    audience = lambda seconds: resumption.reengagement_audience(clean[0], BASE + dt.timedelta(seconds=seconds), idle_hours=24)
+    # c stopped 50 s after BASE, b already after 7 s; a and d have finished.
+    same(audience(DAY + 7), [("b", 2, "finish", at(7))])
+    same(audience(DAY + 50), [("b", 2, "finish", at(7)), ("c", None, "answer", at(50))])
+    # Before d's finish only their start is known.
+    same(audience(DAY + 6), [])
+
+
+def test_answers_and_landings(clean, questions):
+    log, summary = clean
+    same(profile.answer_counts(summary), [("a", 2), ("b", 2)])
+    same(profile.landing_counts(summary), [("a", 1)])
+    same(engagement.answer_buckets(summary, 1, low=1, high=1), [(0, 0, 1)])
+    same(engagement.answer_buckets(summary, 0, low=2, high=3), [(0, 1, 0)])
+    same(engagement.answer_depth_mean(engagement.answer_depth_population(summary)), [(2, 2.0)])
+    same(engagement.time_between_questions(log, questions), [(1, 1, 0, None, None), (2, 1, 1, 10.0, 10.0), (3, 2, 1, 2.0, 2.0), (4, 2, 0, None, None)])
+    same(segments.device_accounts_single(log), [(PHONE, 2)])
+
+
+def test_monthly_report_stores_every_result(spark, questions, tmp_path):
+    listing = report.behaviour_report(spark, frame(spark, ROWS), questions, str(tmp_path)).collect()
+    stored = {r.result: spark.read.parquet(r.path) for r in listing}
+    assert len(stored) == len(listing) == 44
+    same(stored["funnel_totals"], [(4, 4, 2, 2, 0, 1)])
+    same(stored["clean_events"].select("event_id", "event_order").filter("anonymous_id = 'd'"), [(11, 1), (12, 2), (13, 3)])
+    same(stored["funnel_trend"].select("grain", "total_users", "completion_rate"), [("week", 4, 0.5), ("week", 0, None), ("month", 4, 0.5)][::2])
+    same(stored["resume_gap"].select("anonymous_id", "gap_seconds", "gap_band"), [("d", 3600, "[3600,86400)")])
+    same(stored["section_break_dropoff"], [(1, 2, 3, 4, 1, 1, 0.25, 1.0)])
+    same(stored["test_attempts"].select("anonymous_id", "attempt_no", "answers", "seconds_to_finish"), [("a", 1, 2, 100), ("b", 1, 2, None), ("c", 1, 0, None), ("d", 1, 0, 3600)])
