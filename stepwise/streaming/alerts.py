@@ -50,8 +50,9 @@ def apply_alert_batch(root: str, batch: DataFrame, batch_id: int, idle_hours: in
     clock = copies.select(F.max(C.RECEIVED)).scalar()
     due = due_alerts(latest_state(spark, states, before=batch_id + 1), clock, idle_hours)
     if batch_id:
-        earlier = spark.read.parquet(alerts).filter(F.col("batch_id") < batch_id).select("anonymous_id", "last_seen")
-        due = due.join(earlier, ["anonymous_id", "last_seen"], "left_anti")
+        # Late events can move ``last_seen`` inside a spell that was already alerted.
+        earlier = spark.read.parquet(alerts).filter(F.col("batch_id") < batch_id).groupBy("anonymous_id").agg(F.max("alert_at").alias("_alerted"))
+        due = due.join(earlier, "anonymous_id", "left").filter(F.col("_alerted").isNull() | (F.col("last_seen") > F.col("_alerted")))
     due.select(ALERT_COLUMNS).write.mode("overwrite").parquet(os.path.join(alerts, f"batch_id={batch_id}"))
 
 

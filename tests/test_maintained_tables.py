@@ -93,6 +93,20 @@ def test_alerts_once_per_idle_spell_and_never_after_a_finish(spark, tmp_path):
     assert [(r.anonymous_id, r.dropoff_stage) for r in found] == [("idle", "answer")]
 
 
+def test_a_late_event_alerts_no_spell_twice(spark, tmp_path):
+    # Made-up visitor: idle for two days but for an hour that is reported late, then back and idle again.
+    hour, root = 3600, str(tmp_path)
+    batches = [
+        [event_row(1, "a", None, 0, "start"), event_row(2, "b", None, 48 * hour, "land")],
+        [event_row(3, "a", None, hour, "answer", received_delay=48 * hour)],
+        [event_row(4, "a", None, 50 * hour, "answer"), event_row(5, "b", None, 90 * hour, "land")],
+    ]
+    for number, rows in enumerate(batches):
+        alerts.apply_alert_batch(root, frame(spark, rows), number)
+    found = spark.read.parquet(os.path.join(root, "alerts")).orderBy("alert_at").collect()
+    assert [(r.anonymous_id, (r.last_seen - dt.datetime(2026, 3, 1)).total_seconds()) for r in found] == [("a", 0), ("a", 50 * hour)]
+
+
 def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
     rows = [event_row(i, f"v{i}", None, i, "start") for i in range(6)]
     frame(spark, rows).repartition(3).write.parquet(str(tmp_path / "in" / "track_events.parquet"))
