@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwise import session
-from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, search, secrets, simhash, syncmers, toxicity, wavelet
+from stepwise.llm import bpe, embeddings, lines, packing, pages, passages, search, secrets, simhash, toxicity, wavelet
 from stepwise.llm.batches import table
 
 
@@ -17,11 +17,6 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of their half-replaced texts, with likeness."""
-    return syncmers.edited_likeness(table(spark, folder, "documents"))
-
-
 def encode_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     return bpe.round_trip_report(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
