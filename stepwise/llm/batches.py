@@ -68,6 +68,13 @@ def text_column(frame: DataFrame, name: str):
     return F.coalesce(frame[name].cast("string"), F.lit(""))
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, or a longer one where the frame has such a column."""
+    while name.lower() in map(str.lower, frame.columns):
+        name += "_"
+    return name
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

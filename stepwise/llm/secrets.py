@@ -15,7 +15,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.llm.batches import cut, map_slices
+from stepwise.llm.batches import cut, map_slices, unused
 
 KINDS = ("assign", "access", "hex", "opaque")
 ASSIGN = re.compile(
@@ -119,19 +119,19 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Copied examples and all other text stay.  Rows that share an id are masked with the
     spans found in each one's own text.
     """
-    spans = scan_secrets(docs.withColumn("_text_key", F.xxhash64(id_col, text_col)), "_text_key", text_col, **options)
+    key, found = unused(docs, "text_key"), unused(docs, "spans")
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
     holders = (
-        spans.withColumn("spans", F.filter("spans", lambda s: s["live"])).where(F.size("spans") > 0)
-        .groupBy(F.col("id").alias("_text_key")).agg(F.first("spans").alias("_spans"))
+        scan_secrets(keyed, key, text_col, **options).withColumn("spans", F.filter("spans", lambda s: s["live"])).where(F.size("spans") > 0)
+        .groupBy(F.col("id").alias(key)).agg(F.first("spans").alias(found))
     )
 
     @F.pandas_udf("string")
     def masked(texts, spans):
         return texts.combine(spans, lambda t, s: t if s is None or t is None else _mask(t, s))
 
-    joined = docs.withColumn("_text_key", F.xxhash64(id_col, text_col)).join(holders, "_text_key", "left")
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(masked(text_col, "_spans"))
-    return joined.withColumn(text_col, text).select(docs.columns)
+    text = F.when(F.col(found).isNull(), F.col(text_col)).otherwise(masked(text_col, found))
+    return keyed.join(holders, key, "left").withColumn(text_col, text).select(docs.columns)
 
 
 def _mask(text: str, spans) -> str:

@@ -200,18 +200,18 @@ def near_duplicates(docs: DataFrame, distance: int = 2, words: int = 3, id_col:
     unless nobody else is in it (then the component is null).  Repeated rows give repeated
     results; an empty table gives none.
     """
-    return _grouped(cut(fingerprints(docs, id_col, text_col, words)), distance).select("id", "print", "component")
+    rows = cut(fingerprints(docs, id_col, text_col, words))
+    grouped = _groups(rows, distance)
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component"))
+    return rows.join(grouped.join(smallest, "group").select("print", "component"), "print").select("id", "print", "component")
 
 
-def _grouped(rows: DataFrame, distance: int) -> DataFrame:
-    """``rows`` with the ``group`` of their ``print``, and its smallest id as ``component``."""
+def _groups(rows: DataFrame, distance: int) -> DataFrame:
+    """``group`` and smallest id (``first``) of every different ``print``."""
     prints = cut(rows.groupBy("print").agg(F.min("id").alias("first")))
     edges = cut(close_pairs(prints.select("print"), distance))
     reached = components(edges.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    grouped = prints.join(reached, prints["print"] == reached["node"], "left").withColumn("group", F.coalesce("component", "print"))
-    smallest = grouped.groupBy("group").agg(F.min("first").alias("smallest"))
-    named = grouped.select("print", "group").join(smallest, "group").select("print", "group", F.col("smallest").alias("component"))
-    return rows.join(named, "print")
+    return prints.join(reached, prints["print"] == reached["node"], "left").select("print", "first", F.coalesce("component", "print").alias("group"))
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:
@@ -234,11 +234,11 @@ def drop_near_duplicates(docs: DataFrame, distance: int = 2, words: int = 3, id_
     read = docs.select(key[0].alias("id"), key[1].alias("digest"), text_column(docs, text_col).alias("text"))
     rows = cut(map_slices(read, lambda: apply, "id long, digest string, print long"))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "digest")
-    grouped = cut(_grouped(rows, distance).groupBy("group", "id", "digest").agg(F.count("*").alias("copies")))
-    best = grouped.groupBy("group").agg(F.min(order).alias("best"))
-    others = grouped.join(best, "group").where(order != F.col("best")).select(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
-    kept = docs.join(others, key[0].eqNullSafe(others["_id"]) & (key[1] == others["_digest"]), "left_anti")
-    if grouped.where("copies > 1").limit(1).count() == 0:
+    best = rows.groupBy("print").agg(F.min(order).alias("best"))
+    best = cut(best.join(_groups(rows, distance), "print").groupBy("group").agg(F.min("best").alias("best")).select("best.id", "best.digest"))
+    copies = rows.join(best, rows["id"].eqNullSafe(best["id"]) & (rows["digest"] == best["digest"]), "left_semi").count() > best.count()
+    kept = docs.join(best, key[0].eqNullSafe(best["id"]) & (key[1] == best["digest"]), "left_semi")
+    if not copies:
         return kept
     names = [f"_{len(docs.columns)}_{name}" for name in ("id", "digest")]
     return kept.withColumns(dict(zip(names, key, strict=True))).dropDuplicates(names).drop(*names)
