@@ -58,10 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; stage results stay in shared storage."""
+    """Apply all stages to the folder's documents.
+
+    The last stage's result stays in shared storage; an earlier one is deleted when the next is written.
+    """
     place = f"{session.shared_dir(spark)}/corpus/{uuid.uuid4().hex}"
     docs = table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{place}/{number}")
         docs = spark.read.parquet(f"{place}/{number}")
+        if number:
+            used, files = session.file_system(spark, f"{place}/{number - 1}")
+            files.delete(used, True)
     return docs
