@@ -48,21 +48,9 @@ def approx_device_accounts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 def cross_device_accounts(log: DataFrame) -> DataFrame:
     """Accounts seen on two or more device classes, with the classes and devices used.
 
-    Pairs are reduced to distinct (account, class) and (account, visitor) before the
-    per-account aggregate, so an account shared by a busy kiosk costs a few rows.
+    Events are reduced to one row per account and device first, so an account shared by a busy
+    kiosk costs a few rows; sets of the three classes stay small however many devices there are.
     """
-    named = log.filter(F.col(C.ACCOUNT).isNotNull())
-    classes = (
-        named.select(C.ACCOUNT, device_class_of().alias("device_type"))
-        .filter(F.col("device_type").isNotNull())
-        .distinct()
-        .groupBy(C.ACCOUNT)
-        .agg(F.sort_array(F.collect_list("device_type")).alias("device_types"))
-        .filter(F.size("device_types") >= 2)
-    )
-    visitors = named.select(C.ACCOUNT, C.VISITOR).distinct().groupBy(C.ACCOUNT).agg(
-        F.count(C.VISITOR).alias("visitors")
-    )
-    return classes.join(visitors, C.ACCOUNT, "left").select(
-        C.ACCOUNT, "device_types", F.coalesce("visitors", F.lit(0)).alias("visitors")
-    )
+    devices = log.filter(F.col(C.ACCOUNT).isNotNull()).groupBy(C.ACCOUNT, C.VISITOR).agg(F.collect_set(device_class_of()).alias("seen"))
+    accounts = devices.groupBy(C.ACCOUNT).agg(F.flatten(F.collect_set("seen")).alias("seen"), F.count(C.VISITOR).alias("visitors"))
+    return accounts.select(C.ACCOUNT, F.sort_array(F.array_distinct("seen")).alias("device_types"), "visitors").filter(F.size("device_types") >= 2)
