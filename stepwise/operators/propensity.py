@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.operators.cohorts import action_cohorts
+from stepwise.session import shared_dir
 
 FEATURES = [
     "events",
@@ -72,8 +73,13 @@ def finish_propensity(
     window_minutes: int = 10,
     seed: int = 7,
 ) -> DataFrame:
-    """Probability of finishing for starters entering at or after ``split_at``."""
-    data = starter_features(log, summary, window_minutes)
+    """Probability of finishing for starters entering at or after ``split_at``.
+
+    Training reads its input many times, so the features (one row per starter) are kept in the
+    session's shared folder and the log is read once.
+    """
+    shared_dir(log.sparkSession)  # checkpoints go to the session's shared folder
+    data = starter_features(log, summary, window_minutes).checkpoint(eager=True)
     train = data.filter(F.col("entered_at") < F.lit(split_at)).withColumn("label", F.col("finished").cast("double"))
     score = data.filter(F.col("entered_at") >= F.lit(split_at))
     model = Pipeline(

@@ -99,6 +99,17 @@ def test_finish_propensity_held_out_auc(spark, sf001):
     assert auc(scored.finished, scored.finish_probability) >= 0.75
 
 
+def test_finish_propensity_does_not_read_the_log_again_for_scoring(spark, tmp_path):
+    # Made-up visitors: one starts every other day of the month, and every second one finishes.
+    rows = []
+    for day in range(0, 30, 2):
+        rows += [event_row(10 * day + i, f"v{day}", None, day * 86400 + i, step) for i, step in enumerate(["start", "answer", "finish"][: 2 + day // 2 % 2])]
+    frame(spark, rows).write.parquet(str(tmp_path / "track_events.parquet"))
+    scored = jobs.finish_propensity(spark, str(tmp_path))
+    assert scored.inputFiles() == []
+    assert {r.anonymous_id: r.finished for r in scored.collect()} == {"v20": 0, "v22": 1, "v24": 0, "v26": 1, "v28": 0}
+
+
 def test_top_journeys_collapse_and_rank(spark):
     rows = []
     eid = 0
