@@ -42,7 +42,7 @@ from stepwise.streaming import hourly as stream_hourly
 from stepwise.streaming import ingest as stream_ingest
 from stepwise.streaming import profile as stream_profile
 from stepwise.sources import ingest
-from stepwise.sources.tables import SCHEMAS, read_from
+from stepwise.sources.tables import SCHEMAS, read_from, table_file
 
 # The audience is computed as of this instant (UTC) unless a caller passes another.
 AUDIENCE_AS_OF = dt.datetime(2026, 3, 31, 0, 0, tzinfo=dt.timezone.utc)
@@ -51,7 +51,7 @@ OBSERVED = (dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 4
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_from(prepare(spark), folder, "track_events")
+    return read_from(prepare(spark, table_file(folder, "track_events")), folder, "track_events")
 
 
 def _summary(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
@@ -465,14 +465,14 @@ def visitor_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_track_events(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the tracking log as a stream into the event and quarantine tables."""
-    prepare(spark)
+    prepare(spark, table_file(folder, "track_events*"))
     root = table_path(spark, "stream_ingest", folder)
     return stream_ingest.stream_ingest(spark, folder, f"{root}/events", f"{root}/quarantine", f"{root}/checkpoint")
 
 
 def stream_visitor_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the visitor profile from the event stream; return it after all input."""
-    prepare(spark)
+    prepare(spark, table_file(folder, "track_events*"))
     root = table_path(spark, "stream_visitor_profile", folder)
     stream_profile.run_profile_stream(spark, folder, root)
     return stream_profile.current_profile(spark, root)
@@ -480,7 +480,7 @@ def stream_visitor_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the funnel totals current from the event stream; return the latest totals."""
-    prepare(spark)
+    prepare(spark, table_file(folder, "track_events*"))
     root = table_path(spark, "stream_funnel_totals", folder)
     stream_profile.run_profile_stream(spark, folder, root, publish_totals=True)
     return stream_profile.published_totals(spark, root)
@@ -488,14 +488,14 @@ def stream_funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts per event name from the stream, closing each hour two hours after it ends."""
-    prepare(spark)
+    prepare(spark, table_file(folder, "track_events*"))
     root = table_path(spark, "stream_hourly_step_counts", folder)
     return stream_hourly.run_hourly_counts(spark, folder, root)
 
 
 def stream_reengagement_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert once an unfinished test taker has been idle for a day (event time)."""
-    prepare(spark)
+    prepare(spark, table_file(folder, "track_events*"))
     root = table_path(spark, "stream_reengagement_alerts", folder)
     return stream_alerts.run_alerts(spark, folder, root)
 

@@ -14,16 +14,30 @@ TABLE_LAYOUT = "layout-3"
 _private_dirs: dict[str, str] = {}
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+# Stored bytes of the log that one task reads, that one shuffle partition stands for, and shuffled
+# bytes that are merged into one task.  The log takes some 15 times its stored size in memory.
+READ_BYTES, PARTITION_BYTES, MERGED_BYTES = 16 * 2**20, 4 * 2**20, 32 * 2**20
+
+
+def prepare(spark: SparkSession, tables: str | None = None) -> SparkSession:
     """Pin the settings the operators rely on.
 
     Dates and hours are UTC calendar units, so the session zone must be UTC.
     Adaptive execution re-plans joins, coalesces small partitions and splits
     skewed join partitions at run time.
+
+    ``tables`` is the path (or pattern) of the log that is about to be read.  Shuffles get as many
+    partitions as its size asks for, so a task sorts its rows in memory however long the log is.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(READ_BYTES))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(MERGED_BYTES))
+    if tables is not None:
+        least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(least, -(-stored_bytes(spark, tables) // PARTITION_BYTES))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions))
     return spark
 
 
@@ -64,3 +78,9 @@ def file_system(spark: SparkSession, path: str):
     """Hadoop's path object and the file system that holds it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """Size of all files and folders that match ``pattern``."""
+    path, files = file_system(spark, pattern)
+    return sum(files.getContentSummary(found.getPath()).getLength() for found in files.globStatus(path) or [])

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stepwise import session
 from stepwise.operators import cleaning, funnels, profile, segments
 from stepwise.operators.events import first_copies
 from stepwise.sources.tables import read_from
@@ -137,3 +138,16 @@ def test_numbering_partitions_follow_the_input(spark, sf001, monkeypatch):
     assert sequence.range_partitions(log) == 4
     monkeypatch.setattr(sequence, "PARTITION_BYTES", 10_000)
     assert sequence.range_partitions(log) > 4
+
+
+def test_shuffle_partitions_follow_the_size_of_the_log(spark, tmp_path, monkeypatch):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    path = str(tmp_path / "track_events.parquet")
+    spark.range(20_000).write.parquet(path)
+    session.prepare(spark, path)
+    assert int(spark.conf.get(key)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(session, "PARTITION_BYTES", 1000)
+    session.prepare(spark, path + "*")
+    partitions = int(spark.conf.get(key))
+    spark.conf.unset(key)
+    assert partitions == -(-session.stored_bytes(spark, path) // 1000) > 20
