@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
 from stepwise.functions.columns import order_key, sort_columns
-from stepwise.operators.events import CORE_COLUMNS, first_copies, narrowed, with_visitor
-from stepwise.operators.history import PIECE, along, earlier, in_pieces, inside
+from stepwise.operators.events import CORE_COLUMNS, first_copies, first_copies_in_pieces, narrowed, with_visitor
+from stepwise.operators.history import PIECE, along, earlier, inside
 from stepwise.operators.sequence import number_rows
 
 LOG_COLUMNS = [
@@ -133,7 +133,7 @@ def clean_summary(raw: DataFrame, roles: Roles = DEFAULT_ROLES, columns: list[st
     labels are not needed, so the scan skips the wide text columns.
     """
     columns = columns if columns is not None else CORE_COLUMNS + LABEL_COLUMNS
-    return visitor_summary(first_copies(narrowed(raw, columns)), roles).filter(is_new_visitor(roles))
+    return visitor_summary(first_copies_in_pieces(narrowed(raw, columns)), roles).filter(is_new_visitor(roles))
 
 
 def entry_cohort(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -168,7 +168,7 @@ def clean_tables(
     shuffles the raw log once (the plan reuses that exchange).  ``columns`` limits
     the raw columns read (all by default); a ``period`` is cleaned as an extract of its own.
     """
-    events = with_visitor(within(first_copies(narrowed(raw, columns) if columns else raw), period))
+    events = with_visitor(within(first_copies_in_pieces(narrowed(raw, columns) if columns else raw), period)).drop(PIECE)
     summary = visitor_summary(events, roles).filter(is_new_visitor(roles))
     return events.join(summary.select(C.VISITOR), C.VISITOR, "left_semi"), summary
 
@@ -192,7 +192,7 @@ def clean_events(
     visitor stays and how many events came before, so busy visitors are spread over tasks.
     """
     columns = columns or LOG_COLUMNS
-    events = in_pieces(with_visitor(within(first_copies(narrowed(raw, columns)), period)))
+    events = with_visitor(within(first_copies_in_pieces(narrowed(raw, columns)), period))
     step, visitor = F.col(C.STEP), Window.partitionBy(C.VISITOR)
     pieces = events.groupBy(C.VISITOR, PIECE).agg(
         F.count(F.lit(1)).alias("n"), F.min_by(step, order_key()).alias("opens"),

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stepwise.operators import cleaning
+from stepwise.operators import cleaning, events
 from stepwise.operators.events import first_copies
 from stepwise.operators.sequence import number_rows
 from stepwise.functions.columns import sort_columns
@@ -84,3 +85,25 @@ def test_numbering_matches_window_with_hot_key(spark, partitions):
 def test_event_sequence_keeps_null_visitor_group(spark):
     seq = cleaning.event_sequence(edge_log(spark)).filter(F.col("anonymous_id").isNull()).collect()
     assert [(r.event_id, r.event_order) for r in seq] == [(31, 1)]
+
+
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_copies_that_differ_in_visitor_or_time_are_reduced_alike(spark, monkeypatch, sent):
+    monkeypatch.setattr(events, "SENT_IDS", sent)
+    rng = random.Random(3)
+    at = lambda minutes: dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    # Made-up copies: of one event, with other visitors, times and arrivals, or missing values.
+    rows = [(rng.randrange(150), rng.choice(["a", "b", None]), rng.choice([None, at(0), at(1), at(40)]), at(rng.randrange(3)), rng.choice("xy")) for _ in range(400)]
+    rows += [(1000 + i, "a", at(i), at(i), "x") for i in range(50)] * 2
+    raw = spark.createDataFrame(rows, "event_id long, anonymous_id string, original_timestamp timestamp, received_at timestamp, event string")
+    placed = events.first_copies_in_pieces(raw).drop("_piece")
+    assert sorted(map(str, placed.collect())) == sorted(map(str, events.first_copies(raw).collect()))
+
+
+def test_a_visitors_events_are_summed_up_before_they_move(spark, tmp_path):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up histories: one visitor does 2000 things within a quarter hour.
+    rows = [(i, "a", at + dt.timedelta(milliseconds=i), at, "x") for i in range(2000)]
+    raw = spark.createDataFrame(rows, "event_id long, anonymous_id string, original_timestamp timestamp, received_at timestamp, event string")
+    placed = events.first_copies_in_pieces(raw)
+    assert placed.select(F.spark_partition_id()).distinct().count() == 1
