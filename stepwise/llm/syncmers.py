@@ -2,8 +2,9 @@
 
 A run of characters is an anchor when the smallest of its inner pieces (by hash) lies at either
 end, and the hash of its first piece ends in zeros.  Both depend on the run alone, never on its
-surroundings, so an edit changes no anchor outside the edit.  Runs start at every character, and
-a text has about one anchor for every 20, each kept with its place.
+surroundings, so an edit moves no anchor outside the edit.  Runs start at every character, and
+a text has about one anchor for every 20 and one at its start.  An anchor is kept with its place
+and a hash of all pieces from there to the next anchor, so no character goes unseen.
 
 Two texts are as like as the anchors that they have in common in the same order: anchors that
 moved by the same distance form a block, and the heaviest chain of blocks in order counts.
@@ -32,46 +33,52 @@ def as_column(value: Column | str) -> Column:
 
 
 def runs(text: Column | str) -> Column:
-    """The anchors of a text that isn't null, by place; a short text can have none."""
-    pieces = F.transform(F.regexp_extract_all(as_column(text), F.lit(f"(?s)(?=(.{{{PIECE}}}))."), F.lit(1)), lambda p: F.xxhash64(p))
+    """The anchors of a text that isn't null, by place; the first is the text's start."""
+    # The last pieces are shorter, down to one character.
+    pieces = F.transform(F.regexp_extract_all(as_column(text), F.lit(f"(?s)(?=(.{{1,{PIECE}}}))."), F.lit(1)), lambda p: F.xxhash64(p))
 
     def chosen(hashes: Column) -> Column:
-        last = F.size(hashes) - PIECES
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        last = F.size(hashes) - (PIECE - 1) - PIECES
+        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
         closed = lambda i: F.array_min(F.slice(hashes, i + 1, PIECES)).isin(F.get(hashes, i), F.get(hashes, i + PIECES - 1))
         found = F.filter(starts, lambda i: (F.get(hashes, i).bitwiseAND(F.lit(ZEROS)) == 0) & closed(i))
-        return F.transform(found, lambda i: _anchor(i, F.xxhash64(F.get(hashes, i), F.get(hashes, i + PIECES - 1))))
+        upto = lambda places, j: F.coalesce(F.get(places, j + 1), F.size(hashes))
+        held = lambda places: F.transform(places, lambda i, j: _anchor(i, F.xxhash64(F.slice(hashes, i + 1, upto(places, j) - i))))
+        return let(F.concat(F.array(F.lit(0)), found), held)
 
     return let(pieces, chosen)
 
 
-def whole(text: Column | str) -> Column:
-    """The anchor that stands for a text without any other: the text itself, at its start."""
-    return _anchor(F.lit(0), F.xxhash64(as_column(text)))
-
-
-def or_whole(found: Column | str, text_anchor: Column | str) -> Column:
-    found = as_column(found)
-    return F.when(F.size(found) > 0, found).otherwise(F.array(as_column(text_anchor)))
-
-
 def anchors(text: Column | str) -> Column:
-    """The fingerprint of a text that isn't null: its anchors, or the text itself."""
-    return let(runs(text), lambda found: or_whole(found, whole(text)))
+    """The fingerprint of a text, null read as empty."""
+    return runs(F.coalesce(as_column(text), F.lit("")))
 
 
 def spliced(text: Column | str, keep: Column | str, before: Column | str, after: Column | str) -> Column:
     """``runs`` of a text made of the first ``keep`` characters of one and the start of another.
 
     ``before`` and ``after`` are the runs of these two.  Anchors don't depend on what surrounds
-    them, so only the characters around the seam are read again.
+    them, so only two stretches are read again: from the last anchor before the seam to the
+    first one after it, and from the last anchor to the end.
     """
     text, keep, run = as_column(text), as_column(keep), PIECE + PIECES - 1
-    begin = F.greatest(keep - (run - 1), F.lit(0))
+    taken = F.length(text) - keep
     moved = lambda found, by: let(F.shiftleft(by.cast("long"), HASH_BITS), lambda n: F.transform(found, lambda x: x + n))
-    upto = lambda found, last: let(last, lambda n: F.filter(as_column(found), lambda x: _place(x) <= n))
-    first, rest = upto(before, keep - run), upto(after, F.length(text) - keep - run)
-    return F.concat(first, moved(runs(F.substring(text, begin + 1, keep - begin + run - 1)), begin), moved(rest, keep))
+    but_last = lambda found: F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))
+    last_place = lambda found: _place(F.element_at(found, -1)).cast("int")
+
+    def seam(first: Column, rest: Column) -> Column:
+        begin, stop = last_place(first), keep + F.coalesce(_place(F.get(rest, F.lit(0))).cast("int"), taken + 1)
+        read = F.filter(runs(F.substring(text, begin + 1, stop + run - begin)), lambda x: _place(x) < stop - begin)
+        return moved(read, begin)
+
+    def end(rest: Column) -> Column:
+        begin = keep + last_place(rest)
+        return F.when(F.size(rest) > 0, moved(runs(F.substring(text, begin + 1, F.length(text))), begin)).otherwise(F.array().cast("array<bigint>"))
+
+    first = let(keep - run, lambda n: F.filter(as_column(before), lambda x: (_place(x) == 0) | (_place(x) <= n)))
+    rest = let(taken - run, lambda n: F.filter(as_column(after), lambda x: (_place(x) > 0) & (_place(x) <= n)))
+    return let(first, lambda a: let(rest, lambda b: F.concat(but_last(a), seam(a, b), moved(but_last(b), keep), end(b))))
 
 
 def _anchor(place: Column, value: Column) -> Column:

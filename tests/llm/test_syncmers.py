@@ -19,15 +19,21 @@ def anchors(text):
     """(place, hash) of every anchor, from the definition."""
     digest = lambda raw: signed(xxhash.xxh64_intdigest(raw, 42))
     top = lambda n: (n % 2**64) >> (64 - syncmers.HASH_BITS)
-    pieces = [digest(text[i:i + syncmers.PIECE].encode()) for i in range(len(text) - syncmers.PIECE + 1)]
-    found = []
-    for i in range(len(pieces) - syncmers.PIECES + 1):
+    pieces = [digest(text[i:i + syncmers.PIECE].encode()) for i in range(len(text))]
+    places = [0]
+    for i in range(1, len(text) - syncmers.PIECE - syncmers.PIECES + 2):
         run = pieces[i:i + syncmers.PIECES]
         if run[0] & syncmers.ZEROS == 0 and min(run) in (run[0], run[-1]):
-            # A hash of two numbers takes the first one's hash as its seed.
-            first = xxhash.xxh64_intdigest((run[0] % 2**64).to_bytes(8, "little"), 42)
-            found.append((i, top(xxhash.xxh64_intdigest((run[-1] % 2**64).to_bytes(8, "little"), first))))
-    return found or [(0, top(digest(text.encode())))]
+            places.append(i)
+
+    def held(start, end):
+        """A hash of several numbers takes the hash of those before as its seed."""
+        value = 42
+        for piece in pieces[start:end]:
+            value = xxhash.xxh64_intdigest((piece % 2**64).to_bytes(8, "little"), value)
+        return top(value)
+
+    return [(i, held(i, j)) for i, j in zip(places, places[1:] + [len(text)], strict=True)]
 
 
 def likeness(a, b):
@@ -68,8 +74,20 @@ def test_anchors_and_likeness_equal_the_definition(spark, pairs):
 def test_an_edit_changes_no_anchor_outside_it(spark, pairs):
     long = pairs[0][0]
     df = spark.createDataFrame([(long,), (long[:1000] + "?" + long[1001:],)], "t string")
-    a, b = (set(r[0]) for r in df.select(syncmers.anchors("t")).collect())
-    assert all(988 < n >> syncmers.HASH_BITS <= 1000 for n in a ^ b)
+    a, b = (r[0] for r in df.select(syncmers.anchors("t")).collect())
+    place = lambda n: n >> syncmers.HASH_BITS
+    # The last anchor out of the edit's reach holds the pieces up to the edit.
+    last = max(place(n) for n in a if place(n) <= 988)
+    assert a != b and all(last <= place(n) <= 1000 for n in set(a) ^ set(b))
+
+
+def test_every_single_edit_shows(spark, pairs):
+    long = pairs[0][0][:300]
+    edited = [long] + [long[:i] + "?" + long[i + 1:] for i in range(len(long))]
+    df = spark.createDataFrame([(t,) for t in edited], "t string").select(syncmers.anchors("t").alias("x"))
+    assert df.distinct().count() == len(edited)
+    near = df.select(syncmers.likeness("x", F.lit(df.first().x)).alias("near")).collect()
+    assert sum(r.near == 1 for r in near) == 1
 
 
 @pytest.mark.parametrize("keep", [0, 1, 5, 11, 12, 13, 200, 399, 400])
