@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from stepwise import config as C
 from stepwise.functions.columns import utc_date
-from stepwise.operators.events import first_copies, first_copies_sql
+from stepwise.operators.events import first_copies, first_copies_in_pieces, first_copies_sql
+from stepwise.operators.history import PIECE
 
 # Validation window: an event may be stamped at most this long before its arrival...
 MAX_AGE_DAYS = 7
@@ -62,7 +63,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 def valid_events(raw: DataFrame) -> DataFrame:
     """Valid rows reduced to one per event id, with the UTC event date."""
     valid = raw.filter(rejection_reason().isNull())
-    return first_copies(valid).withColumn("event_date", utc_date(C.TS))
+    return first_copies_in_pieces(valid).drop(PIECE).withColumn("event_date", utc_date(C.TS))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -77,27 +78,28 @@ def merge_partitions(spark: SparkSession, incoming: DataFrame, table: str, parti
 
     These are the partitions of the incoming rows and those that already hold a copy of
     an incoming ``key``, as copies can differ in partition.  The merged rows are staged
-    first (a table cannot be overwritten while it is being read).  Rows are rebalanced
-    by partition before they are written, so files follow the data's size.
+    first (a table cannot be overwritten while it is being read); a new table is written
+    at once.  Rows are rebalanced by partition before they are written, so files follow
+    the data's size.
     """
-    merged, touched = incoming, None
-    if _exists(spark, table):
-        stored = spark.read.schema(incoming.schema).parquet(table)
-        held = stored.select(key, partition).join(incoming.select(key), key, "left_semi")
-        touched = incoming.select(partition).union(held.select(partition)).distinct()
-        current = stored.join(touched, partition, "left_semi").select(*incoming.columns)
-        merged = dedup(incoming.unionByName(current))
-        touched = [row[0] for row in touched.collect()]  # one value per partition
+    if not _exists(spark, table):
+        incoming.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(table)
+        return
+    stored = spark.read.schema(incoming.schema).parquet(table)
+    held = stored.select(key, partition).join(incoming.select(key), key, "left_semi")
+    touched = incoming.select(partition).union(held.select(partition)).distinct()
+    current = stored.join(touched, partition, "left_semi").select(*incoming.columns)
+    merged = dedup(incoming.unionByName(current))
+    touched = [row[0] for row in touched.collect()]  # one value per partition
     staging = f"{table.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(staging)
     staged = spark.read.schema(incoming.schema).parquet(staging).select(*incoming.columns)
     with _dynamic_overwrite(spark):
         staged.write.mode("overwrite").partitionBy(partition).parquet(table)
-    if touched:
-        # A partition whose last row moved elsewhere has nothing to overwrite it with.
-        filled = {row[0] for row in staged.select(partition).distinct().collect()}
-        for value in set(touched) - filled:
-            staged.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table}/{partition}={value}")
+    # A partition whose last row moved elsewhere has nothing to overwrite it with.
+    filled = {row[0] for row in staged.select(partition).distinct().collect()}
+    for value in set(touched) - filled:
+        staged.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table}/{partition}={value}")
     _remove(spark, staging)
 
 
