@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
-from stepwise.streaming.copies import events_of, store_copies, touched_visitors
+from stepwise.streaming.copies import store_copies, touched_events
 from stepwise.streaming.profile import latest_state
 from stepwise.streaming.source import event_stream, run_until_done
 
@@ -45,7 +45,7 @@ def apply_alert_batch(root: str, batch: DataFrame, batch_id: int, idle_hours: in
     """Refresh the state under ``root`` with one micro-batch and store the alerts now due."""
     spark, states, alerts = batch.sparkSession, os.path.join(root, "state"), os.path.join(root, "alerts")
     copies = store_copies(root, batch, batch_id)
-    changed = visitor_state(events_of(copies, touched_visitors(copies, batch_id)), roles)
+    changed = visitor_state(touched_events(copies, batch_id)[1], roles)
     changed.write.mode("overwrite").parquet(os.path.join(states, f"batch_id={batch_id}"))
     clock = copies.select(F.max(C.RECEIVED)).scalar()
     due = due_alerts(latest_state(spark, states, before=batch_id + 1), clock, idle_hours)

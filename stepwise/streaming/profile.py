@@ -21,7 +21,7 @@ from stepwise.operators.cleaning import is_new_visitor
 from stepwise.operators.funnels import funnel_totals
 from stepwise.operators.profile import VISITOR_PROFILE_SQL, stage_flags
 from stepwise.operators.profile_state import partial_state, state_to_profile
-from stepwise.streaming.copies import events_of, store_copies, touched_visitors
+from stepwise.streaming.copies import store_copies, touched_events
 from stepwise.streaming.source import event_stream, run_until_done
 
 
@@ -37,9 +37,9 @@ def latest_state(spark: SparkSession, changes: str, before: int | None = None) -
 def apply_profile_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, roles: Roles = DEFAULT_ROLES) -> None:
     """Merge one micro-batch of raw arrivals into the change log under ``root``."""
     copies = store_copies(root, batch, batch_id)
-    visitors = touched_visitors(copies, batch_id)
+    visitors, events = touched_events(copies, batch_id)
     # A visitor whose only events turned out to be another's stays in the log with none.
-    update = visitors.join(partial_state(events_of(copies, visitors), roles), C.VISITOR, "left").fillna(0, ["event_count"])
+    update = visitors.join(partial_state(events, roles), C.VISITOR, "left").fillna(0, ["event_count"])
     update.write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch_id={batch_id}"))
 
 
