@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise import config as C
-from stepwise.operators.events import first_copies, first_copies_sql, narrowed
+from stepwise.operators.events import first_copies, first_copies_in_pieces, first_copies_sql, narrowed
+from stepwise.operators.history import PIECE
 from stepwise.streaming.source import event_stream, run_until_done
 
 
@@ -64,10 +65,11 @@ def run_hourly_counts(
 
     def events_up_to(batch_id: int) -> DataFrame:
         stored = spark.read.parquet(copies_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        return first_copies(stored)
+        # The first batch holds one copy of each event already.
+        return first_copies(stored) if batch_id else stored
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_copies(narrowed(batch, [C.VISITOR, C.STEP, C.TS])).write.mode("overwrite").parquet(
+        first_copies_in_pieces(narrowed(batch, [C.VISITOR, C.STEP, C.TS])).drop(PIECE).write.mode("overwrite").parquet(
             os.path.join(copies_dir, f"batch_id={batch_id}")
         )
         stored = spark.read.parquet(copies_dir).filter(F.col("batch_id") <= batch_id)
@@ -92,7 +94,7 @@ def run_hourly_counts(
     )
     # End of the available input: publish every hour, open ones included.
     every = spark.read.parquet(copies_dir).drop("batch_id")
-    _write_days(accepted_rows(first_copies(every), lateness_hours), out, only_days=False)
+    _write_days(accepted_rows(first_copies_in_pieces(every), lateness_hours), out, only_days=False)
     return spark.read.parquet(out).select("window_start", C.STEP, "events", "visitors")
 
 
