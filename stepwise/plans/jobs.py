@@ -212,7 +212,8 @@ def time_to_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abandoned_events(spark: SparkSession, folder: str) -> DataFrame:
-    return timing.abandoned_events(cleaning.clean_events(_events(spark, folder)), _summary(spark, folder))
+    log = cleaning.clean_events(_events(spark, folder))
+    return timing.abandoned_events(log, cleaning.visitor_summary(log))
 
 
 def abandon_duration(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stepwise import session
 from stepwise.operators import cleaning, funnels, profile, segments
 from stepwise.operators.events import first_copies
+from stepwise.plans import jobs
 from stepwise.sources.tables import read_from
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -53,6 +54,11 @@ def test_clean_events_need_one_copy_of_the_log_and_no_python(spark, sf001):
     assert len({re.sub(r"#\d+L?|plan_id=\d+", "", m) for m in moved}) == 1
 
 
+def test_abandoned_events_come_from_one_copy_of_the_log(spark, sf001):
+    read = re.findall(r"FileScan parquet \[(.*?)\]", plan(jobs.abandoned_events(spark, sf001)))
+    assert len({re.sub(r"#\d+L?", "", columns) for columns in read}) == 1
+
+
 def test_visitor_summary_pre_aggregates_before_its_shuffle(spark, sf001):
     text = plan(cleaning.clean_summary(read_from(spark, sf001, "track_events")))
     assert "partial_count" in text or "partial_min_by" in text
