@@ -2,10 +2,14 @@
 
 Layout under the profile folder:
 
-* ``state/v=<n>``: the merged state after ``n`` committed batches;
+* ``state/v=<n>``: the merged state of the last batches up to the ``n``-th, as many as the
+  largest power of two that divides ``n``;
 * ``ids/batch=<key>``: the event ids each batch applied;
 * ``commits/<key>@<n>``: one empty marker per committed batch, naming its state version.
 
+So each batch is merged with the latest few, not with the whole history, and the profile is
+the merge of at most one state per binary digit of the number of batches.
+
 A batch is applied at most once: a replayed batch finds its marker and changes
 nothing.  An event id already applied by an earlier batch is skipped, so a late
 copy counts once.  The marker is written last, so a batch that failed half-way is
@@ -49,12 +53,27 @@ def _write_marker(spark: SparkSession, root: str, key: str, version: int) -> Non
     fs.create(p, True).close()
 
 
-def current_state(spark: SparkSession, root: str) -> DataFrame | None:
+def state_versions(version: int) -> list[int]:
+    """The versions whose states together hold every batch up to ``version`` once."""
+    versions = []
+    while version:
+        versions.append(version)
+        version &= version - 1  # without its lowest binary digit
+    return versions
+
+
+def _states(spark: SparkSession, root: str, versions: list[int]) -> DataFrame:
+    return spark.read.parquet(*[os.path.join(root, "state", f"v={v}") for v in versions])
+
+
+def current_state(spark: SparkSession, root: str, roles: Roles = DEFAULT_ROLES) -> DataFrame | None:
     """The latest committed state, or None before the first batch."""
     commits = _commits(spark, root)
     if not commits:
         return None
-    return spark.read.parquet(os.path.join(root, "state", f"v={max(commits.values())}"))
+    latest, *older = state_versions(max(commits.values()))
+    state = _states(spark, root, [latest])
+    return merge_states(state, _states(spark, root, older), roles) if older else state
 
 
 def apply_batch(spark: SparkSession, root: str, key: str, batch: DataFrame, roles: Roles = DEFAULT_ROLES) -> bool:
@@ -69,8 +88,8 @@ def apply_batch(spark: SparkSession, root: str, key: str, batch: DataFrame, role
         fresh = fresh.join(applied, C.EVENT_ID, "left_anti")
     fresh = fresh.select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS).checkpoint(eager=True)
     update = partial_state(fresh, roles)
-    state = current_state(spark, root)
-    merged = update if state is None else merge_states(state, update, roles)
+    absorbed = [v for v in state_versions(version - 1) if v not in state_versions(version)]
+    merged = merge_states(_states(spark, root, absorbed), update, roles) if absorbed else update
     merged.write.mode("overwrite").parquet(os.path.join(root, "state", f"v={version}"))
     fresh.select(C.EVENT_ID).write.mode("overwrite").parquet(os.path.join(root, "ids", f"batch={key}"))
     _write_marker(spark, root, key, version)
@@ -88,11 +107,11 @@ def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, root: str, roles:
         start = F.lit(d).cast("timestamp")
         within = (F.col(C.RECEIVED) >= start) & (F.col(C.RECEIVED) < start + F.make_dt_interval(days=F.lit(1)))
         apply_batch(spark, root, d.isoformat(), raw.filter(within), roles)
-    return stored_profile(spark, root)
+    return stored_profile(spark, root, roles)
 
 
-def stored_profile(spark: SparkSession, root: str) -> DataFrame:
-    state = current_state(spark, root)
+def stored_profile(spark: SparkSession, root: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    state = current_state(spark, root, roles)
     if state is None:
         raise ValueError(f"no committed batch under {root}")
     return state_to_profile(state)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Version of the folder layout of stored tables; a new layout never reads an old one.
-TABLE_LAYOUT = "layout-3"
+TABLE_LAYOUT = "layout-4"
 _private_dirs: dict[str, str] = {}
 
 

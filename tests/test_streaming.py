@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.operators import cleaning, funnels, profile
@@ -78,6 +80,20 @@ def test_profile_upsert_ignores_replays(spark, sf0001, tmp_path):
     assert sorted_rows(stored) == sorted_rows(profile.visitor_profile(raw))
 
 
+def test_profile_upsert_merges_a_batch_with_the_latest_few(spark, tmp_path):
+    from tests.fixtures import event_row, frame
+
+    # Made-up rows: each batch has a visitor of its own, and one who comes every time.
+    root = str(tmp_path)
+    batches = [frame(spark, [event_row(2 * n, f"v{n}", None, n, "land"), event_row(2 * n + 1, "all", None, n, "answer")]) for n in range(1, 8)]
+    for n, batch in enumerate(batches, 1):
+        assert profile_upsert.apply_batch(spark, root, f"day{n}", batch)
+    held = [spark.read.parquet(f"{root}/state/v={n}").count() - 1 for n in range(1, 8)]
+    assert held == [1, 2, 1, 4, 1, 2, 1]
+    every = reduce(DataFrame.unionByName, batches)
+    assert sorted_rows(profile_upsert.stored_profile(spark, root)) == sorted_rows(profile.visitor_profile(every))
+
+
 def test_alerts_fire_for_idle_unfinished(spark, tmp_path):
     from tests.fixtures import event_row, frame
 
