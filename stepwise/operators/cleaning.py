@@ -193,19 +193,35 @@ def clean_events(
     """
     columns = columns or LOG_COLUMNS
     events = with_visitor(within(first_copies_in_pieces(narrowed(raw, columns)), period))
+    return _numbered(events, _judged_pieces(events, roles).filter("clean")).select(*columns, "event_order")
+
+
+def judged_events(raw: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """All visitors' events, numbered like ``clean_events`` and with their piece; ``clean`` tells whether they belong to it."""
+    events = with_visitor(first_copies_in_pieces(narrowed(raw, LOG_COLUMNS)))
+    return _numbered(events, _judged_pieces(events, roles)).select(*LOG_COLUMNS, "event_order", PIECE, "clean")
+
+
+def _judged_pieces(events: DataFrame, roles: Roles) -> DataFrame:
+    """Per visitor and piece: how many events came before, and whether cleaning keeps the visitor."""
     step, visitor = F.col(C.STEP), Window.partitionBy(C.VISITOR)
     pieces = events.groupBy(C.VISITOR, PIECE).agg(
         F.count(F.lit(1)).alias("n"), F.min_by(step, order_key()).alias("opens"),
         F.max(step == roles.start).alias("starts"), F.max(step == roles.finish).alias("finishes"),
     )
     whole = along().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    kept = pieces.select(
+    judged = pieces.select(
         C.VISITOR, PIECE, F.coalesce(F.sum("n").over(earlier(along())), F.lit(0)).alias("_before"),
         F.first("opens").over(whole).isin(*roles.entry).alias("entered"),
         (F.coalesce(F.max("finishes").over(visitor), F.lit(False)) & ~F.coalesce(F.max("starts").over(visitor), F.lit(False))).alias("carried_over"),
-    ).filter(F.col("entered") & ~F.col("carried_over")).select(C.VISITOR, PIECE, "_before")
+    )
+    clean = F.coalesce(F.col("entered") & ~F.col("carried_over"), F.lit(False))
+    return judged.select(C.VISITOR, PIECE, "_before", clean.alias("clean"))
+
+
+def _numbered(events: DataFrame, judged: DataFrame) -> DataFrame:
     order = (F.row_number().over(inside()) + F.col("_before")).cast("long")
-    return events.join(kept, [C.VISITOR, PIECE]).select(*columns, order.alias("event_order"))
+    return events.join(judged, [C.VISITOR, PIECE]).withColumn("event_order", order)
 
 
 def clean_steps(raw: DataFrame, roles: Roles = DEFAULT_ROLES, period: Period | None = None) -> DataFrame:

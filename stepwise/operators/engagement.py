@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
-from stepwise.functions.columns import ratio, seconds_between, sort_columns
+from stepwise.functions.columns import order_key, ratio, seconds_between
 from stepwise.functions.frames import exact_median
-from stepwise.operators.sequence import number_rows
+from stepwise.operators.history import PIECE, along, carried, in_pieces, inside
 from stepwise.operators.timing import abandoners, integer_mean
 
 
@@ -61,16 +61,6 @@ def _starters(summary: DataFrame) -> DataFrame:
     return summary.filter(F.col("start_count") > 0).select(C.VISITOR)
 
 
-def _answered_questions(log: DataFrame, roles: Roles, max_question: int) -> DataFrame:
-    """Distinct (visitor, question) pairs answered, questions 1..max_question only."""
-    q = F.col("question_sequence")
-    return (
-        log.filter((F.col(C.STEP) == roles.answer) & q.between(1, max_question))
-        .select(C.VISITOR, q)
-        .distinct()
-    )
-
-
 def milestone_completion(
     log: DataFrame,
     summary: DataFrame,
@@ -79,8 +69,10 @@ def milestone_completion(
     roles: Roles = DEFAULT_ROLES,
 ) -> DataFrame:
     """Share of starters whose distinct answered questions reach each milestone."""
-    progress = _answered_questions(log, roles, max_question).groupBy(C.VISITOR).agg(
-        F.count(F.lit(1)).alias("progress")
+    q = F.col("question_sequence")
+    # A visitor's set of questions is small and moves as one row, not as one per question.
+    progress = log.filter((F.col(C.STEP) == roles.answer) & q.between(1, max_question)).groupBy(C.VISITOR).agg(
+        F.size(F.collect_set(q)).alias("progress")
     )
     per_starter = _starters(summary).join(progress, C.VISITOR, "left").select(
         F.coalesce("progress", F.lit(0)).alias("progress")
@@ -103,17 +95,16 @@ def section_completion(log: DataFrame, summary: DataFrame, questions: DataFrame,
     """Starters who answered every question of each section.
 
     The question catalogue is broadcast into the answer scan when its size check
-    passes; per-visitor coverage is pre-aggregated before any join on visitors.
+    passes; a visitor's questions of a section move as one row.
     """
     catalogue = questions.select("question_sequence", "section").distinct()
     sizes = catalogue.groupBy("section").agg(F.count(F.lit(1)).alias("questions"))
     answered = (
         log.filter(F.col(C.STEP) == roles.answer)
         .select(C.VISITOR, "question_sequence")
-        .distinct()
         .join(catalogue, "question_sequence")
         .groupBy(C.VISITOR, "section")
-        .agg(F.count(F.lit(1)).alias("covered"))
+        .agg(F.size(F.collect_set("question_sequence")).alias("covered"))
     )
     starters = _starters(summary)
     completed = (
@@ -276,17 +267,17 @@ def answer_gaps(log: DataFrame, roles: Roles = DEFAULT_ROLES, partitions: int |
     """Each answer that follows an earlier answer of the same visitor, with the whole
     seconds since that previous answer (history order; NULL if either time is missing).
 
-    Answers are numbered per visitor with the skew-safe numbering, and each is paired
-    with its predecessor by a join on (visitor, position), which is unique per
-    answer, so a visitor with thousands of answers is spread over many tasks.
+    The first answer of a piece follows the last one of the pieces before, so a visitor with
+    thousands of answers is spread over many tasks (``partitions`` of them, if given).
     """
-    answers = log.filter(F.col(C.STEP) == roles.answer).select(C.EVENT_ID, C.VISITOR, C.TS, "question_sequence")
-    numbered = number_rows(answers, C.VISITOR, sort_columns(), "_n", partitions)
-    previous = numbered.select(
-        C.VISITOR, (F.col("_n") + 1).alias("_n"), F.col(C.TS).alias("previous_time")
-    )
-    return numbered.join(previous, [C.VISITOR, "_n"]).select(
-        C.EVENT_ID, C.VISITOR, "question_sequence", seconds_between("previous_time", C.TS).alias("gap_seconds")
+    answers = in_pieces(log.filter(F.col(C.STEP) == roles.answer)).select(C.EVENT_ID, C.VISITOR, C.TS, "question_sequence", PIECE)
+    if partitions:
+        answers = answers.repartition(partitions, C.VISITOR, PIECE)
+    time = F.struct(C.TS)  # tells an earlier answer without a time from no earlier answer
+    answers = carried(answers, {"last": F.max_by(time, order_key())}, {"_last": F.lag("last").over(along())})
+    previous = F.coalesce(F.lag(time).over(inside()), "_last")
+    return answers.withColumn("_previous", previous).filter(F.col("_previous").isNotNull()).select(
+        C.EVENT_ID, C.VISITOR, "question_sequence", seconds_between(f"_previous.{C.TS}", C.TS).alias("gap_seconds")
     )
 
 

@@ -19,7 +19,12 @@ PIECE_SECONDS = 900
 
 
 def in_pieces(events: DataFrame, seconds: int = PIECE_SECONDS) -> DataFrame:
-    """``events`` with the number of the piece they fall in; untimed events come first."""
+    """``events`` with the number of the piece they fall in; untimed events come first.
+
+    A log that is stored with its pieces keeps them, so Spark sees that they lie together.
+    """
+    if PIECE in events.columns and seconds == PIECE_SECONDS:
+        return events
     return events.withColumn(PIECE, F.coalesce(floor_div(F.unix_micros(C.TS), seconds * 1_000_000), F.lit(-(2**63))))
 
 

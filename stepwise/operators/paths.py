@@ -1,10 +1,10 @@
 """Paths: journeys as strings, common paths, step-to-step transitions and finish odds.
 
 Per-visitor paths are assembled in two levels so no single task sorts a whole
-busy visitor: events are first gathered per (visitor, hour of the event) in
-parallel, each hour's piece is ordered and, where asked, collapsed; the pieces of
-a visitor (at most one per hour of the extract, plus one for untimed events) are
-then joined in hour order.
+busy visitor: events are first gathered per piece of the visitor's history in
+parallel, each piece is ordered and, where asked, collapsed; the pieces of a visitor
+(at most one per quarter hour of the extract, plus one for untimed events) are then
+joined in time order.
 """
 
 from __future__ import annotations
@@ -16,18 +16,13 @@ from pyspark.sql import types as T
 
 from stepwise import config as C
 from stepwise.config import DEFAULT_ROLES, Roles
-from stepwise.functions.columns import ratio
+from stepwise.functions.columns import order_key, ratio
 from stepwise.operators.events import CORE_COLUMNS, first_copies, narrowed
+from stepwise.operators.history import PIECE, along, carried, in_pieces, inside
 
 ARROW = " → "
 
 
-def _piece_key() -> Column:
-    """Order-preserving piece key: untimed events first, then the UTC hour."""
-    ts = F.col(C.TS)
-    return F.struct(ts.isNotNull().alias("timed"), F.date_trunc("hour", ts).alias("hour"))
-
-
 def _names_in_order(events: DataFrame) -> DataFrame:
     """Per (visitor, piece): event names in history order (NULL names kept) and the count."""
     item = F.struct(
@@ -36,7 +31,7 @@ def _names_in_order(events: DataFrame) -> DataFrame:
         F.col(C.EVENT_ID).alias("id"),
         F.col(C.STEP).alias("name"),
     )
-    return events.groupBy(C.VISITOR, _piece_key().alias("piece")).agg(
+    return in_pieces(events).groupBy(C.VISITOR, PIECE).agg(
         F.transform(F.sort_array(F.collect_list(item)), lambda x: x["name"]).alias("names"),
         F.count(C.VISITOR).alias("n"),
     )
@@ -53,7 +48,7 @@ def _collapse(names: Column) -> Column:
 def _join_pieces(pieces: DataFrame, value: str) -> Column:
     """Concatenate a visitor's per-piece arrays in piece order."""
     return F.flatten(
-        F.transform(F.sort_array(F.collect_list(F.struct("piece", value))), lambda x: x[value])
+        F.transform(F.sort_array(F.collect_list(F.struct(PIECE, value))), lambda x: x[value])
     )
 
 
@@ -77,7 +72,7 @@ def user_journeys(raw: DataFrame) -> DataFrame:
 
 def collapsed_paths(log: DataFrame) -> DataFrame:
     """Per clean visitor with a named event: non-NULL names with consecutive repeats collapsed."""
-    named = log.filter(F.col(C.STEP).isNotNull()).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS)
+    named = in_pieces(log.filter(F.col(C.STEP).isNotNull())).select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS, PIECE)
     pieces = _names_in_order(named).withColumn("names", _collapse(F.col("names")))
     per_visitor = pieces.groupBy(C.VISITOR).agg(_join_pieces(pieces, "names").alias("names"))
     return per_visitor.select(
@@ -88,8 +83,8 @@ def collapsed_paths(log: DataFrame) -> DataFrame:
 def top_journeys(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most common collapsed paths, ties broken by path in binary order."""
     paths = collapsed_paths(log)
-    with_path = paths.select(F.count(F.lit(1))).scalar()
     counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("visitors"))
+    with_path = counts.select(F.sum("visitors")).scalar()
     top = counts.orderBy(F.col("visitors").desc(), F.col("path").asc()).limit(k)
     # ``k`` rows at most: the rank is a window over the already-limited result.
     rank = F.row_number().over(Window.orderBy(F.col("visitors").desc(), F.col("path").asc()))
@@ -101,15 +96,15 @@ def top_journeys(log: DataFrame, k: int = 20) -> DataFrame:
 def _next_events(numbered_log: DataFrame) -> DataFrame:
     """Each clean event with the name of the visitor's next event (NULL after the last).
 
-    The self-join is keyed on (visitor, position), unique per event, so a busy
+    The last event of a piece is followed by the first of the next piece, so a busy
     visitor's events spread over all partitions.
     """
-    cur = numbered_log.select(C.VISITOR, "event_order", F.col(C.STEP).alias("from_event"))
-    nxt = numbered_log.select(
-        C.VISITOR, (F.col("event_order") - 1).alias("event_order"), F.col(C.STEP).alias("to_event"),
-        F.lit(True).alias("_has_next"),
+    name = F.struct(C.STEP)  # tells a next event without a name from no next event
+    events = carried(in_pieces(numbered_log), {"opens": F.min_by(name, order_key())}, {"_opens": F.lead("opens").over(along())})
+    events = events.withColumn("_next", F.coalesce(F.lead(name).over(inside()), "_opens"))
+    return events.select(
+        C.VISITOR, F.col(C.STEP).alias("from_event"), F.col("_next")[C.STEP].alias("to_event"), F.col("_next").isNotNull().alias("_has_next")
     )
-    return cur.join(nxt, [C.VISITOR, "event_order"], "left")
 
 
 def step_transitions(numbered_log: DataFrame) -> DataFrame:

@@ -49,8 +49,10 @@ def _steps_before_finish(log: DataFrame, facts: DataFrame, roles: Roles) -> Data
     """What every starter did before their first finish: name and action, runs of equal ones once."""
     item = F.concat(C.STEP, F.coalesce(F.concat(F.lit(":"), F.col("action")), F.lit("")))
     before = F.col("finish").isNull() | (order_key() < F.col("finish"))
-    events = log.join(facts, C.VISITOR).filter(F.col(C.STEP).isNotNull() & before)
-    events = in_pieces(events.select(C.VISITOR, C.EVENT_ID, C.TS, item.alias("item"), F.col("finish").isNull().alias("leaver")))
+    events = in_pieces(log)
+    pieces = events.select(C.VISITOR, PIECE).distinct().join(facts, C.VISITOR)
+    events = events.join(pieces, [C.VISITOR, PIECE]).filter(F.col(C.STEP).isNotNull() & before)
+    events = events.select(C.VISITOR, PIECE, C.EVENT_ID, C.TS, item.alias("item"), F.col("finish").isNull().alias("leaver"))
     events = carried(events, {"last": F.max_by("item", order_key())}, {"_last": F.lag("last").over(along())})
     previous = F.coalesce(F.lag("item").over(inside()), "_last")
     return events.withColumn("_previous", previous).filter(F.col("_previous").isNull() | (F.col("_previous") != F.col("item")))

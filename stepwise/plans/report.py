@@ -1,18 +1,20 @@
 """The monthly end-to-end run: clean the raw extract once, then write every result.
 
-The clean log and the visitor summary are stored first, so the one
-de-duplication and the one history sort are paid once; every analysis then reads
-the stored tables, where Parquet column pruning and filter push-down apply.
+The events, split into the clean log and the rest, and the visitor summary are stored
+first, so the one de-duplication and the one history sort are paid once; every analysis
+then reads the stored tables, where Parquet column pruning and filter push-down apply.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stepwise import config as C
 from stepwise.operators import (
     attempts,
     cleaning,
@@ -27,13 +29,28 @@ from stepwise.operators import (
     segments,
     timing,
 )
+from stepwise.operators.history import PIECE
+
+
+def store_events(spark: SparkSession, events: DataFrame, path: str, name: str) -> DataFrame:
+    """Store judged events in buckets that hold whole pieces of visitors' histories, and read them back.
+
+    Analyses that work through a history then find its pieces in place and don't move the log.
+    Spark knows buckets of tables only, so the files at ``path`` get a name in the session's catalog.
+    """
+    least = spark.conf.get("spark.sql.shuffle.partitions")
+    buckets = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", least))
+    writer = events.write.mode("overwrite").partitionBy("clean").bucketBy(buckets, C.VISITOR, PIECE)
+    writer.option("path", path).format("parquet").saveAsTable(name)
+    return spark.table(name)
 
 
 def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame, out: str) -> DataFrame:
     """Write the clean log and all standard results under ``out``; return what was written."""
-    clean_path = os.path.join(out, "clean_events")
-    cleaning.clean_events(raw).write.mode("overwrite").parquet(clean_path)
-    log = spark.read.parquet(clean_path)
+    events_path = os.path.join(out, "events")
+    name = f"events_{uuid.uuid4().hex}"
+    events = store_events(spark, cleaning.judged_events(raw), events_path, name)
+    clean_path, log = os.path.join(events_path, "clean=true"), events.filter("clean").drop("clean")
     summary_path = os.path.join(out, "visitor_summary")
     cleaning.visitor_summary(log).write.mode("overwrite").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
@@ -54,7 +71,7 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "funnel_by_user_agent": funnels.funnel_by_user_agent(summary),
         "funnel_by_join_reason": funnels.funnel_by_join_reason(summary),
         "funnel_by_locale": funnels.funnel_by_locale(summary),
-        "funnel_trend": funnels.funnel_trend(raw),
+        "funnel_trend": funnels.period_funnels(events),
         "ordered_funnel": conversion.ordered_funnel(log),
         "resumed_finished": resumption.resumed_finished(status),
         "resumed_unfinished": resumption.resumed_unfinished(status),
@@ -87,10 +104,11 @@ def behaviour_report(spark: SparkSession, raw: DataFrame, questions: DataFrame,
         "dropoff_patterns": patterns.dropoff_patterns(log),
     }
     written = []
-    for name, df in results.items():
-        path = os.path.join(out, name)
+    for result, df in results.items():
+        path = os.path.join(out, result)
         df.write.mode("overwrite").parquet(path)
-        written.append((name, path))
+        written.append((result, path))
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay
     written = [("clean_events", clean_path), ("visitor_summary", summary_path), *written]
     schema = T.StructType([T.StructField("result", T.StringType()), T.StructField("path", T.StringType())])
     listing = spark.createDataFrame(written, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stepwise.operators import cleaning, engagement, funnels, paths, profile, resumption, segments, timing
-from tests.fixtures import edge_log, event_row, frame
+from tests.fixtures import NAMES, edge_log, event_row, frame
 
 
 def one(df):
@@ -122,6 +122,13 @@ def test_step_transitions_law(spark):
     assert total == log.count() - log.select("anonymous_id").distinct().count()
 
 
+def test_step_transitions_cross_pieces_and_keep_events_without_a_name(spark):
+    # Made-up rows: the third event comes an hour after the second, which has no name.
+    rows = [event_row(1, "x", None, 0, "land"), event_row(2, "x", None, 5, None), event_row(3, "x", None, 3605, "start")]
+    got = {(r.from_event, r.to_event, r.transitions) for r in paths.step_transitions(cleaning.clean_events(frame(spark, rows))).collect()}
+    assert got == {(NAMES["land"], None, 1), (None, NAMES["start"], 1)}
+
+
 def test_resume_gap_bands(spark):
     got = {r.anonymous_id: (r.gap_seconds, r.gap_band) for r in resumption.resume_gap(cleaning.clean_log(edge_log(spark))).collect()}
     assert got == {"v5": (100, "[0,3600)"), "v6": (5, "[0,3600)")}

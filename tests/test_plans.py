@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwise import session
-from stepwise.operators import cleaning, funnels, profile, segments
+from stepwise.operators import attempts, cleaning, funnels, paths, profile, segments
 from stepwise.operators.events import first_copies
-from stepwise.plans import jobs
+from stepwise.plans import jobs, report
 from stepwise.sources.tables import read_from
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -157,3 +157,15 @@ def test_shuffle_partitions_follow_the_size_of_the_log(spark, tmp_path, monkeypa
     partitions = int(spark.conf.get(key))
     spark.conf.unset(key)
     assert partitions == -(-session.stored_bytes(spark, path) // 1000) > 20
+
+
+def test_analyses_of_stored_events_leave_them_in_place(spark, sf001, tmp_path):
+    raw = read_from(spark, sf001, "track_events")
+    for name in ("stored_once", "stored_again"):  # a later run replaces the files of an earlier one
+        events = report.store_events(spark, cleaning.judged_events(raw), str(tmp_path / "events"), name)
+    log = events.filter("clean").drop("clean")
+    assert log.count() == cleaning.clean_log(raw).count()
+    for df in (attempts.visitor_sessions(log), attempts.test_attempts(log), paths.step_transitions(log)):
+        assert "Exchange hashpartitioning(anonymous_id, _piece" not in re.sub(r"#\d+L?", "", plan(df))
+    for name in ("stored_once", "stored_again"):
+        spark.sql(f"DROP TABLE {name}")
