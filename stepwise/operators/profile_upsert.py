visitor_profile_upsert: find the new events of all waiting days at once

Symptom: every day of arrivals scanned the raw log again and joined with all event ids applied before, so rows read grew with days times events.
Evidence: over 16.3 million rows the query read 862 million; most were stored event ids, read once per day.
Fix: search all days that are not applied yet for new events in one pass, store these by day, and merge each day from its own part.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 979 s, shuffle 7.88 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.03 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 239 -> 352 MB; at 6 GB of input CPU 6753 -> 3973 s, shuffle 54.48 -> 40.68 GB, spill 0.00 -> 0.00 GB, read 39.75 -> 25.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 1383 -> 884 s, shuffle 7.57 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.83 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 239 -> 352 MB.

@@ -5,7 +5,8 @@ Layout under the profile folder:
 * ``state/v=<n>``: the merged state of the last batches up to the ``n``-th, as many as the
   largest power of two that divides ``n``;
 * ``ids/batch=<key>``: the event ids each batch applied;
-* ``commits/<key>@<n>``: one empty marker per committed batch, naming its state version.
+* ``commits/<key>@<n>``: one empty marker per committed batch, naming its state version;
+* ``arrivals-<id>``: new events by day, only while a run applies several days.
 
 So each batch is merged with the latest few, not with the whole history, and the profile is
 the merge of at most one state per binary digit of the number of batches.
@@ -19,6 +20,7 @@ simply applied again.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ from stepwise.operators.profile import VISITOR_PROFILE_SQL
 from stepwise.operators.profile_state import merge_states, partial_state, state_to_profile
 
 
+# The columns of an event that its visitor's state and the applied ids come from.
+STATE_COLUMNS = [C.EVENT_ID, C.VISITOR, C.STEP, C.TS]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,17 +82,27 @@ def current_state(spark: SparkSession, root: str, roles: Roles = DEFAULT_ROLES)
     return merge_states(state, _states(spark, root, older), roles) if older else state
 
 
-def apply_batch(spark: SparkSession, root: str, key: str, batch: DataFrame, roles: Roles = DEFAULT_ROLES) -> bool:
-    """Merge one batch of raw arrivals into the profile at ``root``; False if already applied."""
+def new_events(spark: SparkSession, root: str, arrivals: DataFrame) -> DataFrame:
+    """The events among raw ``arrivals`` that no batch has applied, each as its first-arrived copy."""
+    fresh = first_copies(narrowed(arrivals, CORE_COLUMNS))
+    if _commits(spark, root):
+        applied = spark.read.parquet(os.path.join(root, "ids")).select(C.EVENT_ID)
+        fresh = fresh.join(applied, C.EVENT_ID, "left_anti")
+    return fresh
+
+
+def apply_batch(
+    spark: SparkSession, root: str, key: str, batch: DataFrame, roles: Roles = DEFAULT_ROLES, searched: bool = False
+) -> bool:
+    """Merge one batch of raw arrivals into the profile at ``root``; False if already applied.
+
+    ``searched`` tells that ``batch`` holds stored ``new_events``, in no other batch, instead of raw arrivals.
+    """
     commits = _commits(spark, root)
     if key in commits:
         return False
     version = max(commits.values(), default=0) + 1
-    fresh = first_copies(narrowed(batch, CORE_COLUMNS))
-    if commits:
-        applied = spark.read.parquet(os.path.join(root, "ids")).select(C.EVENT_ID)
-        fresh = fresh.join(applied, C.EVENT_ID, "left_anti")
-    fresh = fresh.select(C.EVENT_ID, C.VISITOR, C.STEP, C.TS).checkpoint(eager=True)
+    fresh = batch if searched else new_events(spark, root, batch).select(*STATE_COLUMNS).checkpoint(eager=True)
     update = partial_state(fresh, roles)
     absorbed = [v for v in state_versions(version - 1) if v not in state_versions(version)]
     merged = merge_states(_states(spark, root, absorbed), update, roles) if absorbed else update
@@ -99,14 +115,27 @@ def apply_batch(spark: SparkSession, root: str, key: str, batch: DataFrame, role
 def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, root: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Apply ``raw`` as daily batches of arrival (UTC date of received_at), in date order.
 
+    An event belongs to the day on which its first copy arrived.  So the new events of all days are
+    found together and stored by day: the log and the applied ids are read once, not once a day.
     Only the list of arrival days (one per day of the extract) reaches the driver.
     """
     day = F.to_date(C.RECEIVED)
     days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        start = F.lit(d).cast("timestamp")
-        within = (F.col(C.RECEIVED) >= start) & (F.col(C.RECEIVED) < start + F.make_dt_interval(days=F.lit(1)))
-        apply_batch(spark, root, d.isoformat(), raw.filter(within), roles)
+    commits = _commits(spark, root)
+    waiting = [d for d in days if d.isoformat() not in commits]
+    if waiting:
+        start, end = F.lit(waiting[0]).cast("timestamp"), F.lit(waiting[-1]).cast("timestamp")
+        within = (F.col(C.RECEIVED) >= start) & (F.col(C.RECEIVED) < end + F.make_dt_interval(days=F.lit(1)))
+        arrivals = os.path.join(root, f"arrivals-{uuid.uuid4().hex}")
+        try:
+            events = new_events(spark, root, raw.filter(within & day.isin(waiting))).select(*STATE_COLUMNS, day.alias("day"))
+            events.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(arrivals)
+            stored = spark.read.schema(events.schema).parquet(arrivals)
+            for d in waiting:
+                apply_batch(spark, root, d.isoformat(), stored.filter(F.col("day") == d), roles, searched=True)
+        finally:
+            path, fs = _fs(spark, arrivals)
+            fs.delete(path, True)
     return stored_profile(spark, root, roles)
 
 

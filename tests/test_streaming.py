@@ -94,6 +94,30 @@ def test_profile_upsert_merges_a_batch_with_the_latest_few(spark, tmp_path):
     assert sorted_rows(profile_upsert.stored_profile(spark, root)) == sorted_rows(profile.visitor_profile(every))
 
 
+def test_profile_upsert_searches_all_waiting_days_at_once(spark, tmp_path, monkeypatch):
+    from tests.fixtures import event_row, frame
+
+    # Made-up rows: event 1 comes again on the third day under another visitor, event 2 twice on one
+    # day, event 3 has neither visitor, time nor name, event 5 only a visitor; 4 and 6 arrive in the second delivery.
+    day = 86400
+    first = frame(spark, [
+        event_row(1, "a", None, 0, "land"), event_row(1, "b", None, 0, "finish", received_delay=2 * day),
+        event_row(2, "a", None, day, "start"), event_row(2, "a", None, day, "start"),
+        event_row(3, None, None, None, None), event_row(5, "b", None, None, None, received_delay=2 * day),
+    ])
+    second = first.unionByName(frame(spark, [
+        event_row(4, "a", None, 3 * day, "answer"), event_row(1, "c", None, 4 * day, "land"), event_row(6, "b", None, 5 * day, "start"),
+    ]))
+    searches = []
+    monkeypatch.setattr(profile_upsert, "first_copies", lambda rows: searches.append(1) or first_copies(rows))
+    for log, searched in ((first, 1), (first, 1), (second, 2), (second, 2)):
+        stored = profile_upsert.upsert_by_arrival_day(spark, log, str(tmp_path))
+        assert sorted_rows(stored) == sorted_rows(profile.visitor_profile(log))
+        assert len(searches) == searched
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["commits", "ids", "state"]
+    assert len(list((tmp_path / "commits").glob("2026*@*"))) == 6
+
+
 def test_alerts_fire_for_idle_unfinished(spark, tmp_path):
     from tests.fixtures import event_row, frame
 
