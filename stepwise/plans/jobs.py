@@ -36,7 +36,7 @@ from stepwise.operators import (
     timing,
 )
 from stepwise.plans import report
-from stepwise.session import prepare, table_path
+from stepwise.session import merge_less, prepare, table_path
 from stepwise.streaming import alerts as stream_alerts
 from stepwise.streaming import hourly as stream_hourly
 from stepwise.streaming import ingest as stream_ingest
@@ -412,7 +412,9 @@ def top_journeys(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropoff_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Sequences of steps that are common before people leave the test."""
-    return patterns.dropoff_patterns(_log(spark, folder, "action"), support=0.05)
+    log = _log(spark, folder, "action")
+    merge_less(spark)
+    return patterns.dropoff_patterns(log, support=0.05)
 
 
 def step_transitions(spark: SparkSession, folder: str) -> DataFrame:

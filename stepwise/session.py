@@ -17,6 +17,8 @@ _private_dirs: dict[str, str] = {}
 # Stored bytes of the log that one task reads, that one shuffle partition stands for, and shuffled
 # bytes that are merged into one task.  The log takes some 15 times its stored size in memory.
 READ_BYTES, PARTITION_BYTES, MERGED_BYTES = 16 * 2**20, 4 * 2**20, 32 * 2**20
+# Shuffled bytes that are merged into one task if it holds several sorted copies of its events at once.
+SORTED_BYTES = 8 * 2**20
 
 
 def prepare(spark: SparkSession, tables: str | None = None) -> SparkSession:
@@ -41,6 +43,15 @@ def prepare(spark: SparkSession, tables: str | None = None) -> SparkSession:
     return spark
 
 
+def merge_less(spark: SparkSession) -> None:
+    """Let a task merge ``SORTED_BYTES`` at most, until the next ``prepare``.
+
+    For jobs whose tasks sort events for a join, for copies and for their order in one go: each
+    sort holds the task's events, so with fewer of them all sorts stay in memory.
+    """
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SORTED_BYTES))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables, as the session names it.
 

@@ -159,6 +159,18 @@ def test_shuffle_partitions_follow_the_size_of_the_log(spark, tmp_path, monkeypa
     assert partitions == -(-session.stored_bytes(spark, path) // 1000) > 20
 
 
+def merged_bytes(spark) -> int:
+    return int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+
+
+@pytest.mark.parametrize("job", [jobs.dropoff_patterns])
+def test_jobs_that_sort_events_repeatedly_merge_less_into_a_task(spark, sf0001, job):
+    job(spark, sf0001)
+    assert merged_bytes(spark) == session.SORTED_BYTES < session.MERGED_BYTES
+    session.prepare(spark)
+    assert merged_bytes(spark) == session.MERGED_BYTES
+
+
 def test_analyses_of_stored_events_leave_them_in_place(spark, sf001, tmp_path):
     raw = read_from(spark, sf001, "track_events")
     for name in ("stored_once", "stored_again"):  # a later run replaces the files of an earlier one
