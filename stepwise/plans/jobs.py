@@ -212,7 +212,9 @@ def time_to_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def abandoned_events(spark: SparkSession, folder: str) -> DataFrame:
-    log = cleaning.clean_events(_events(spark, folder))
+    events = _events(spark, folder)
+    merge_less(spark)
+    log = cleaning.clean_events(events)
     return timing.abandoned_events(log, cleaning.visitor_summary(log))
 
 

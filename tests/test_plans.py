@@ -163,7 +163,7 @@ def merged_bytes(spark) -> int:
     return int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
 
 
-@pytest.mark.parametrize("job", [jobs.dropoff_patterns])
+@pytest.mark.parametrize("job", [jobs.dropoff_patterns, jobs.abandoned_events])
 def test_jobs_that_sort_events_repeatedly_merge_less_into_a_task(spark, sf0001, job):
     job(spark, sf0001)
     assert merged_bytes(spark) == session.SORTED_BYTES < session.MERGED_BYTES
