@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwise import session
-from stepwise.operators import attempts, cleaning, funnels, paths, profile, segments
+from stepwise.operators import attempts, cleaning, funnels, paths, profile, segments, timing
 from stepwise.operators.events import first_copies
 from stepwise.plans import jobs, report
 from stepwise.sources.tables import read_from
+from tests.fixtures import event_row, frame
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -171,6 +172,15 @@ def test_jobs_that_sort_events_repeatedly_merge_less_into_a_task(spark, sf0001,
     assert merged_bytes(spark) == session.MERGED_BYTES
 
 
+def test_abandoned_events_are_not_sorted_to_find_their_visitors(spark):
+    # Made-up rows: "a" gives up, "b" finishes; event 2 is held twice, and event 5 has no visitor.
+    rows = [(1, "a", "start", 0), (2, "a", "answer", None), (2, "a", "answer", None), (3, "b", "start", 1), (4, "b", "finish", 2), (5, None, "start", 3), (6, "a", None, 4)]
+    log = frame(spark, [event_row(n, visitor, None, at, name) for n, visitor, name, at in rows])
+    found = timing.abandoned_events(log, cleaning.visitor_summary(log))
+    assert sorted(r.event_id for r in found.collect()) == [1, 2, 2]
+    assert "ShuffledHashJoin" in plan(found)
+
+
 def test_analyses_of_stored_events_leave_them_in_place(spark, sf001, tmp_path):
     raw = read_from(spark, sf001, "track_events")
     for name in ("stored_once", "stored_again"):  # a later run replaces the files of an earlier one
