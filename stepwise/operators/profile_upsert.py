visitor_profile_upsert: search a week of arrivals at once, not the whole log

Symptom: with all waiting days searched together, the run held the whole log in shuffle files and stored it by day, so it needed too much disk.
Evidence: over 0.10 GB it took 0.51 GB of disk beside its output (0.20 GB when each day was searched alone), and its largest task took 117 MB (68 MB).
Fix: search seven days together, apply them, remove their stored events, and go on with the next seven.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1399 -> 979 s, shuffle 7.88 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.03 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 239 -> 352 MB; at 6 GB of input CPU 6753 -> 3973 s, shuffle 54.48 -> 40.68 GB, spill 0.00 -> 0.00 GB, read 39.75 -> 25.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 1383 -> 884 s, shuffle 7.57 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 3.83 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 239 -> 352 MB.

@@ -19,6 +19,7 @@ simply applied again.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -34,6 +35,8 @@ from stepwise.operators.profile_state import merge_states, partial_state, state_
 
 # The columns of an event that its visitor's state and the applied ids come from.
 STATE_COLUMNS = [C.EVENT_ID, C.VISITOR, C.STEP, C.TS]
+# Days of arrival that are searched for new events together.
+DAYS_AT_ONCE = 7
 
 
 def _fs(spark: SparkSession, path: str):
@@ -115,30 +118,37 @@ def apply_batch(
 def upsert_by_arrival_day(spark: SparkSession, raw: DataFrame, root: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Apply ``raw`` as daily batches of arrival (UTC date of received_at), in date order.
 
-    An event belongs to the day on which its first copy arrived.  So the new events of all days are
-    found together and stored by day: the log and the applied ids are read once, not once a day.
+    An event belongs to the day on which its first copy arrived.  So the new events of a week are
+    found together and stored by day: the log and the applied ids are read once a week, not once a
+    day, and at most a week of events takes extra space.
     Only the list of arrival days (one per day of the extract) reaches the driver.
     """
     day = F.to_date(C.RECEIVED)
     days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
     commits = _commits(spark, root)
     waiting = [d for d in days if d.isoformat() not in commits]
-    if waiting:
-        start, end = F.lit(waiting[0]).cast("timestamp"), F.lit(waiting[-1]).cast("timestamp")
-        within = (F.col(C.RECEIVED) >= start) & (F.col(C.RECEIVED) < end + F.make_dt_interval(days=F.lit(1)))
-        arrivals = os.path.join(root, f"arrivals-{uuid.uuid4().hex}")
-        try:
-            events = new_events(spark, root, raw.filter(within & day.isin(waiting))).select(*STATE_COLUMNS, day.alias("day"))
-            events.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(arrivals)
-            stored = spark.read.schema(events.schema).parquet(arrivals)
-            for d in waiting:
-                apply_batch(spark, root, d.isoformat(), stored.filter(F.col("day") == d), roles, searched=True)
-        finally:
-            path, fs = _fs(spark, arrivals)
-            fs.delete(path, True)
+    for first in range(0, len(waiting), DAYS_AT_ONCE):
+        _apply_days(spark, root, raw, waiting[first : first + DAYS_AT_ONCE], roles)
     return stored_profile(spark, root, roles)
 
 
+def _apply_days(spark: SparkSession, root: str, raw: DataFrame, days: list[dt.date], roles: Roles) -> None:
+    """Apply the arrivals of ``days``, in date order."""
+    day = F.to_date(C.RECEIVED)
+    start, end = F.lit(days[0]).cast("timestamp"), F.lit(days[-1]).cast("timestamp")
+    within = (F.col(C.RECEIVED) >= start) & (F.col(C.RECEIVED) < end + F.make_dt_interval(days=F.lit(1)))
+    arrivals = os.path.join(root, f"arrivals-{uuid.uuid4().hex}")
+    try:
+        events = new_events(spark, root, raw.filter(within & day.isin(days))).select(*STATE_COLUMNS, day.alias("day"))
+        events.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(arrivals)
+        stored = spark.read.schema(events.schema).parquet(arrivals)
+        for d in days:
+            apply_batch(spark, root, d.isoformat(), stored.filter(F.col("day") == d), roles, searched=True)
+    finally:
+        path, fs = _fs(spark, arrivals)
+        fs.delete(path, True)
+
+
 def stored_profile(spark: SparkSession, root: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     state = current_state(spark, root, roles)
     if state is None:

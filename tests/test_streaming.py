@@ -94,7 +94,7 @@ def test_profile_upsert_merges_a_batch_with_the_latest_few(spark, tmp_path):
     assert sorted_rows(profile_upsert.stored_profile(spark, root)) == sorted_rows(profile.visitor_profile(every))
 
 
-def test_profile_upsert_searches_all_waiting_days_at_once(spark, tmp_path, monkeypatch):
+def test_profile_upsert_searches_waiting_days_together(spark, tmp_path, monkeypatch):
     from tests.fixtures import event_row, frame
 
     # Made-up rows: event 1 comes again on the third day under another visitor, event 2 twice on one
